@@ -19,3 +19,22 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped-map and pandas UDFs defined here then run on executors that do
+    not have the package installed; only pandas, numpy and pyarrow are needed
+    there.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -10,15 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import activity as ac
 from .operators import board as bd
+from .operators import entities as en
 from .operators import hitpoints as hp
+from .operators import lifecycle as lc
 from .operators import membership as mb
+from .operators import rosters as ro
 from .operators import turns as tn
 from .operators.validation import validate_requests as _validate
 from .plans.model import EncounterModel
+from .schemas import REQUEST_LOGS, TABLES
+from .session import scratch_path
 from .sources import rosters as rs
 from .sources import snapshots as sn
-from .sources.requests import distinct_requests, ingest_requests as _ingest
+from .sources import stores as st
+from .sources.requests import distinct_requests
+from .sources.requests import ingest_requests as _ingest
 from .sources.tables import Inputs
 
 
@@ -117,3 +125,280 @@ def attribute_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor and round of every advance while participants come and go."""
     m = _model(spark, data_dir)
     return tn.attribute_turns(m.stays, m.inputs.turn_advances, chunk_bits=m.chunk_bits)
+
+
+def assign_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actor and round of every advance, taking the final participants as fixed."""
+    m = _model(spark, data_dir)
+    return tn.assign_turns(tn.turn_order(m.participants), m.inputs.turn_advances,
+                           chunk_bits=m.chunk_bits)
+
+
+def turn_lookahead(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Who acts ``k`` places after each participant."""
+    return tn.turn_lookahead(tn.turn_order(_model(spark, data_dir).participants), k)
+
+
+def participant_at(spark: SparkSession, data_dir: str, wanted: int = 3) -> DataFrame:
+    """The participant at a wanted position of each turn order, capped at the last."""
+    return tn.participant_at(tn.turn_order(_model(spark, data_dir).participants), wanted)
+
+
+def advance_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restored encounter's marker moved on by one step."""
+    return tn.advance_turn(_model(spark, data_dir).restored)
+
+
+def order_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters whose ordered participants differ from their newest save."""
+    m = _model(spark, data_dir)
+    return tn.order_changed(m.restored, tn.turn_order(m.participants))
+
+
+def rounds_per_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns, rounds and actors per encounter."""
+    return tn.rounds_per_encounter(attribute_turns(spark, data_dir))
+
+
+def turn_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each participant's turns last."""
+    return tn.turn_durations(attribute_turns(spark, data_dir))
+
+
+def export_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board in the saved-sheet layout with tagged ids and the turn marker."""
+    m = _model(spark, data_dir)
+    board = bd.encounter_board(tn.turn_order(m.participants), m.known, m.final_hp)
+    last = tn.last_actors(tn.attribute_turns(m.stays, m.inputs.turn_advances,
+                                             chunk_bits=m.chunk_bits))
+    return bd.export_tagged_table(board, last)
+
+
+# More hit-point views -------------------------------------------------------
+
+def apply_hp_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pending change applied to each restored participant."""
+    m = _model(spark, data_dir)
+    return hp.apply_hp_deltas(m.restored, m.inputs.hp_changes)
+
+
+def resume_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restored participants brought up to date with every later change."""
+    m = _model(spark, data_dir)
+    return hp.resume_from_snapshot(m.restored, m.inputs.hp_changes, chunk_bits=m.chunk_bits)
+
+
+def damage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage, overkill, healing and knockdowns per stay."""
+    m = _model(spark, data_dir)
+    return hp.damage_summary(m.stays, m.history)
+
+
+def knockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that knocked a standing participant down."""
+    return hp.knockouts(_model(spark, data_dir).history)
+
+
+def revivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that brought a downed participant back."""
+    return hp.revivals(_model(spark, data_dir).history)
+
+
+def encounter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing and downed participants per encounter and kind."""
+    return hp.encounter_outcomes(_model(spark, data_dir).final_hp)
+
+
+# Entities -------------------------------------------------------------------
+
+def enroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The participant row of every successful enrolment."""
+    m = _model(spark, data_dir)
+    return en.enroll(m.stays, m.known, m.baseline)
+
+
+def withdraw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawn participants with restored hit points and emptied encounters."""
+    m = _model(spark, data_dir)
+    return en.withdraw(m.stays, m.baseline, hp.stay_totals(m.history),
+                       mb.emptied_by_withdrawal(m.stays))
+
+
+def delete_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creatures deleted for good."""
+    return en.delete_creatures(_model(spark, data_dir).deleted)
+
+
+def available_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities available for enrolment after all requests."""
+    return en.available_roster(_model(spark, data_dir).available)
+
+
+def union_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of all live entities, available or active."""
+    m = _model(spark, data_dir)
+    return en.union_entities(m.available, m.participants)
+
+
+def sort_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available roster ranked by id."""
+    return ro.sort_by_id(_model(spark, data_dir).available)
+
+
+def sort_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available roster ranked by name ignoring case."""
+    return ro.sort_by_name(_model(spark, data_dir).available)
+
+
+def _all_encounters(m: EncounterModel) -> DataFrame:
+    return en.encounter_ids([m.inputs.table(n) for n in TABLES])
+
+
+def encounter_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participants per encounter, zeros included."""
+    m = _model(spark, data_dir)
+    return en.encounter_size(_all_encounters(m), m.participants)
+
+
+def idle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters with nobody active."""
+    m = _model(spark, data_dir)
+    return en.idle_encounters(en.encounter_size(_all_encounters(m), m.participants))
+
+
+def next_entity_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id each encounter's next new creature would receive."""
+    m = _model(spark, data_dir)
+    ids = en.encounter_ids([m.inputs.pool_rows, m.inputs.spawn_requests])
+    return en.next_entity_id(ids, m.known, m.deleted)
+
+
+# Roster views ---------------------------------------------------------------
+
+def list_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names on every current roster, repeats kept."""
+    return ro.list_names(_model(spark, data_dir).roster)
+
+
+def filter_by_name(spark: SparkSession, data_dir: str, name: str | None = "Tharvel") -> DataFrame:
+    """Current roster rows whose name equals ``name`` (all rows for ``None``)."""
+    return ro.filter_by_name(_model(spark, data_dir).roster, name)
+
+
+def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows of entities named by some hit-point change."""
+    m = _model(spark, data_dir)
+    return ro.lookup_entities(m.roster, m.inputs.hp_changes)
+
+
+def roster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, hit points and armor spread per roster."""
+    return ro.roster_summary(_model(spark, data_dir).roster)
+
+
+def roster_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names in one roster that players cannot tell apart."""
+    return ro.roster_name_collisions(_model(spark, data_dir).roster)
+
+
+def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities added, removed or changed between consecutive roster sheets."""
+    return ro.roster_drift(Inputs(spark, data_dir).pool_rows)
+
+
+# Request traffic ------------------------------------------------------------
+
+def encounter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request traffic per encounter."""
+    return ac.encounter_activity(_ingest(Inputs(spark, data_dir)))
+
+
+def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request traffic per client session."""
+    return ac.session_activity(_ingest(Inputs(spark, data_dir)))
+
+
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per encounter and UTC hour."""
+    return ac.hourly_activity(_ingest(Inputs(spark, data_dir)))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late requests per log and UTC day."""
+    return ac.late_arrivals(_ingest(Inputs(spark, data_dir)))
+
+
+def top_encounters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten busiest encounters."""
+    return ac.top_encounters_daily(_ingest(Inputs(spark, data_dir)))
+
+
+def approx_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sessions per UTC day."""
+    i = Inputs(spark, data_dir)
+    return ac.approx_distinct_sessions({n: i.table(n) for n in REQUEST_LOGS})
+
+
+def approx_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 95th percentile of damage per hit."""
+    return ac.approx_damage_quantiles(Inputs(spark, data_dir).hp_changes)
+
+
+# Lifecycle and stores -------------------------------------------------------
+
+def restore_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rosters and active lists of encounters whose last control request is a load."""
+    m = _model(spark, data_dir)
+    return lc.restore_encounters(m.roster, m.restored,
+                                 distinct_requests(m.inputs.control_requests))
+
+
+def reset_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rosters of encounters whose last control request is a reset.
+
+    The saved lists of those encounters are cleared in a new version of the
+    snapshot store under the checkpoint folder.
+    """
+    m = _model(spark, data_dir)
+    control = distinct_requests(m.inputs.control_requests)
+    chosen = lc.chosen_encounters(control, "reset")
+    store = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
+    saves = sn.newest_saves(m.inputs.snapshot_rows)
+    store.write(saves.join(chosen, "encounter_id", "left_anti"))
+    return lc.reset_encounters(m.roster, control)
+
+
+def write_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current rosters as a new version and read them back."""
+    store = st.roster_store(spark, scratch_path(spark, "roster_store"))
+    return st.write_rosters(store, load_rosters(spark, data_dir))
+
+
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all saved lists into a snapshot store; newest save per encounter wins."""
+    store = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
+    store.write(st.merge_saves(store.read(), Inputs(spark, data_dir).snapshot_rows))
+    return store.read()
+
+
+def clear_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply reset requests to the snapshot store."""
+    i = Inputs(spark, data_dir)
+    store = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
+    store.write(st.merge_saves(store.read(), i.snapshot_rows))
+    store.write(st.clear_reset_encounters(store.read(), lc.reset_requests(i.control_requests)))
+    return store.read()
+
+
+def checkpoint_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every encounter's final active list into the snapshot store."""
+    m = _model(spark, data_dir)
+    raw = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
+    raw.write(st.merge_saves(raw.read(), m.inputs.snapshot_rows))
+    saved = raw.read().select(*st.EXPORT_STORE_SCHEMA.fieldNames())
+    exported = export_tagged_table(spark, data_dir)
+    touched = m.stays.select("encounter_id")
+    store = st.snapshot_store(spark, scratch_path(spark, "checkpoint_store"),
+                              st.EXPORT_STORE_SCHEMA)
+    store.write(st.replace_encounters(saved, touched, exported))
+    return store.read()

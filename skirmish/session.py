@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,7 +32,8 @@ def build_session(master: str | None = None, app_name: str = "skirmish",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     active = SparkSession.getActiveSession()
     named = active.conf.get(CHECKPOINT_CONF, None) if active else None
     if checkpoint_dir and not named:
@@ -46,14 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stores, stream checkpoints and intermediate tables of the jobs live below
     it, so that every executor can reach them and they outlive a lost
-    executor. The setting must be present; a job never invents a local path.
+    executor. On a cluster the setting must be present; only a local-mode
+    session without it gets a private temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
+        # In local mode driver and executors share one machine, so a private
+        # temporary folder is reachable by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skirmish-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
 
 
