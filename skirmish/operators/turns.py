@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import bisect
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.time import seconds_between
 from ..plans.scan import DEFAULT_CHUNK_BITS, running_sums
 from ..schemas import KEY
+from ..session import materialize
 
 TURN_ORDER_COLUMNS = ["encounter_id", "kind", "entity_id", "initiative", "entry_seq", "pos", "n"]
 ATTRIBUTED_COLUMNS = ["request_id", "encounter_id", "ts", "turn_no", "round_no", "kind",
@@ -98,7 +99,15 @@ _FOLD_SCHEMA = T.StructType([
 ])
 
 
-def fold_segments(pdf: pd.DataFrame) -> pd.DataFrame:
+_FOLD_ARROW = pa.schema([
+    pa.field("encounter_id", pa.int64()), pa.field("seg_no", pa.int64()),
+    pa.field("adv_before", pa.int64()), pa.field("acting_before", pa.int64()),
+    pa.field("p", pa.int64()), pa.field("r", pa.int64()), pa.field("n", pa.int64()),
+    pa.field("kinds", pa.list_(pa.string())), pa.field("ids", pa.list_(pa.int64())),
+])
+
+
+def fold_segments(table: pa.Table) -> pa.Table:
     """Carry the turn cursor of one encounter across its membership changes.
 
     Input rows are the encounter's membership changes (``op`` enrol or
@@ -109,22 +118,21 @@ def fold_segments(pdf: pd.DataFrame) -> pd.DataFrame:
     ``p``, start round ``r`` and sorted members are needed, and the k-th
     advance of the segment is member ``(p + k - 1) mod n`` in round
     ``r + (p + k - 1) div n``. The fold therefore touches one row per
-    membership change, never one per advance.
+    membership change, never one per advance. It runs on Arrow tables; no
+    pandas frame is built per encounter.
     """
-    encounter = int(pdf["encounter_id"].iloc[0])
-    changes = pdf[pdf["op"].notna()].sort_values("event_no")
-    counts = pdf[pdf["op"].isna()]
-    advances = dict(zip(counts["seg_no"].astype("int64"), counts["advances"].astype("int64")))
+    rows = table.to_pylist()
+    encounter = rows[0]["encounter_id"]
+    changes = sorted((r for r in rows if r["op"] is not None), key=lambda r: r["event_no"])
+    advances = {r["seg_no"]: r["advances"] for r in rows if r["op"] is None}
     keys: list[tuple[int, int]] = []
     who: dict[tuple[int, int], tuple[str, int]] = {}
     cursor = None
     rnd = 1
     adv_before = 0
     acting_before = 0
-    out = []
-    ops = list(zip(changes["op"], changes["initiative"], changes["enrol_request_id"],
-                   changes["kind"], changes["entity_id"]))
-    for seg in range(len(ops) + 1):
+    out: dict[str, list] = {f.name: [] for f in _FOLD_SCHEMA.fields}
+    for seg in range(len(changes) + 1):
         count = advances.get(seg, 0)
         if count:
             n = len(keys)
@@ -133,25 +141,29 @@ def fold_segments(pdf: pd.DataFrame) -> pd.DataFrame:
                     p, r = 0, 1
                 else:
                     p, r = bisect.bisect_right(keys, cursor), rnd
-                out.append((encounter, seg, adv_before, acting_before, p, r, n,
-                            [who[x][0] for x in keys], [who[x][1] for x in keys]))
+                for name, value in (("encounter_id", encounter), ("seg_no", seg),
+                                    ("adv_before", adv_before), ("acting_before", acting_before),
+                                    ("p", p), ("r", r), ("n", n),
+                                    ("kinds", [who[x][0] for x in keys]),
+                                    ("ids", [who[x][1] for x in keys])):
+                    out[name].append(value)
                 last = p + count - 1
                 cursor = keys[last % n]
                 rnd = r + last // n
                 acting_before += count
             adv_before += count
-        if seg < len(ops):
-            op, initiative, enrol_id, kind, entity_id = ops[seg]
-            key = (-int(initiative), int(enrol_id))
-            if op == "enrol":
+        if seg < len(changes):
+            change = changes[seg]
+            key = (-change["initiative"], change["enrol_request_id"])
+            if change["op"] == "enrol":
                 bisect.insort(keys, key)
-                who[key] = (kind, int(entity_id))
+                who[key] = (change["kind"], change["entity_id"])
             else:
                 keys.remove(key)
                 del who[key]
                 if not keys:
                     cursor, rnd = None, 1
-    return pd.DataFrame(out, columns=[f.name for f in _FOLD_SCHEMA.fields])
+    return pa.Table.from_pydict(out, schema=_FOLD_ARROW)
 
 
 def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
@@ -166,7 +178,7 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
 
     Plan: (1) a chunked running count over the encounter's membership changes
     and advances gives each advance its segment and number; (2) advances are
-    counted per segment (partial aggregation); (3) ``fold_segments`` carries
+    counted per segment (partial aggregation); (3) ``fold_segments`` (an Arrow grouped map) carries
     the cursor across one encounter's segments, over membership changes
     only; (4) an equi-join on ``(encounter_id, seg_no)`` and arithmetic
     label every advance in parallel.
@@ -188,9 +200,9 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
                                     F.lit(None).cast("string").alias("kind"),
                                     F.lit(None).cast("bigint").alias("entity_id"))))
     is_change = F.col("op").isNotNull().cast("bigint")
-    scanned = running_sums(both, ["encounter_id"], "request_id",
-                           {"seg_no": is_change, "adv_no": (1 - is_change)},
-                           chunk_bits=chunk_bits, distinct=True)
+    scanned = materialize(running_sums(both, ["encounter_id"], "request_id",
+                                       {"seg_no": is_change, "adv_no": (1 - is_change)},
+                                       chunk_bits=chunk_bits, distinct=True))
     advances = scanned.where(F.col("op").isNull()).select(
         "encounter_id", "request_id", "ts", "seg_no", "adv_no")
     per_segment = advances.groupBy("encounter_id", "seg_no").agg(
@@ -206,7 +218,7 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
                    F.lit(None).cast("bigint").alias("enrol_request_id"),
                    F.lit(None).cast("string").alias("kind"),
                    F.lit(None).cast("bigint").alias("entity_id"), "seg_no", "advances")))
-    segments = fold_in.groupBy("encounter_id").applyInPandas(fold_segments, _FOLD_SCHEMA)
+    segments = fold_in.groupBy("encounter_id").applyInArrow(fold_segments, _FOLD_SCHEMA)
     x = F.col("p") + F.col("k") - 1
     idx = (F.pmod(x, F.col("n")) + 1).cast("int")
     return (advances.join(segments, ["encounter_id", "seg_no"], "inner")

@@ -2,8 +2,10 @@
 
 Jobs share the same chain -- typed rosters, spawned creatures, known
 entities, baselines, the membership replay, hit-point history -- so it is
-built once here as lazy DataFrames. Nothing runs until a job calls an
-action; the planner prunes what a job does not use.
+built once here. Most tables are lazy DataFrames; the three that many
+branches read -- known entities, the membership log and the hit-point
+history -- are written once to the checkpoint folder when first used, so
+no plan recomputes them and a lost executor does not replay their lineage.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from ..operators import spawning as sp
 from ..plans.scan import DEFAULT_CHUNK_BITS
 from ..sources import rosters, snapshots
 from ..sources.requests import distinct_requests
+from ..session import materialize
 from ..sources.tables import Inputs
 
 
@@ -50,7 +53,7 @@ class EncounterModel:
 
     @cached_property
     def known(self) -> DataFrame:
-        return sp.known_entities(self.roster, self.spawned)
+        return materialize(sp.known_entities(self.roster, self.spawned))
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -64,7 +67,7 @@ class EncounterModel:
 
     @cached_property
     def stays(self) -> DataFrame:
-        return mb.membership_log(self.replayed)
+        return materialize(mb.membership_log(self.replayed))
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -81,8 +84,8 @@ class EncounterModel:
     # Hit points -------------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
-        return hp.hp_history(self.stays, self.baseline, self.inputs.hp_changes,
-                             chunk_bits=self.chunk_bits)
+        return materialize(hp.hp_history(self.stays, self.baseline, self.inputs.hp_changes,
+                                         chunk_bits=self.chunk_bits))
 
     @cached_property
     def final_hp(self) -> DataFrame:

@@ -76,7 +76,8 @@ class VersionedStore:
         done = self.versions()
         if not done:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(done[-1]))
+        df = self.spark.read.schema(self.schema).parquet(self._version_path(done[-1]))
+        return df.select(*self.schema.fieldNames())
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version (or as ``version``) and return its number.
