@@ -28,6 +28,8 @@ from .sources import stores as st
 from .sources.requests import distinct_requests
 from .sources.requests import ingest_requests as _ingest
 from .sources.tables import Inputs
+from .streaming import hitpoints as sh
+from .streaming import requests as sr
 
 
 def _model(spark: SparkSession, data_dir: str) -> EncounterModel:
@@ -402,3 +404,47 @@ def checkpoint_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
                               st.EXPORT_STORE_SCHEMA)
     store.write(st.replace_encounters(saved, touched, exported))
     return store.read()
+
+
+# Streams ----------------------------------------------------------------------
+# Each job runs its stream over every request stored so far (an available-now
+# trigger), waits for it, and returns the table the stream wrote, read back.
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request table written by the streaming ingest."""
+    root = scratch_path(spark, "stream_ingest_requests")
+    _run(sr.start_ingest(spark, data_dir, f"{root}/requests", f"{root}/checkpoint"))
+    return sr.read_ingested(spark, f"{root}/requests")
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly request counts maintained by the streaming aggregation."""
+    root = scratch_path(spark, "stream_hourly_activity")
+    _run(sr.start_hourly_activity(spark, data_dir, f"{root}/hourly", f"{root}/checkpoint"))
+    return sr.read_hourly_activity(spark, f"{root}/hourly")
+
+
+def _hitpoint_stream(spark: SparkSession, data_dir: str):
+    m = _model(spark, data_dir)
+    root = scratch_path(spark, "stream_hitpoints")
+    _run(sh.start_hitpoints(spark, data_dir, m.stays, m.baseline, f"{root}/history",
+                            f"{root}/alerts", f"{root}/checkpoint"))
+    return m, root
+
+
+def stream_hitpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final participants' hit points kept by the streaming job."""
+    m, root = _hitpoint_stream(spark, data_dir)
+    return sh.read_final_hitpoints(spark, f"{root}/history", m.participants, m.baseline)
+
+
+def stream_knockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knockout alerts raised by the streaming job."""
+    _, root = _hitpoint_stream(spark, data_dir)
+    return sh.read_alerts(spark, f"{root}/alerts")
