@@ -30,6 +30,7 @@ from .sources.requests import ingest_requests as _ingest
 from .sources.tables import Inputs
 from .streaming import hitpoints as sh
 from .streaming import requests as sr
+from .streaming import turns as st_turns
 
 
 def _model(spark: SparkSession, data_dir: str) -> EncounterModel:
@@ -448,3 +449,11 @@ def stream_knockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Knockout alerts raised by the streaming job."""
     _, root = _hitpoint_stream(spark, data_dir)
     return sh.read_alerts(spark, f"{root}/alerts")
+
+
+def stream_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn attributions emitted by the streaming job."""
+    m = _model(spark, data_dir)
+    root = scratch_path(spark, "stream_turns")
+    _run(st_turns.start_turns(spark, data_dir, m.known, f"{root}/turns", f"{root}/checkpoint"))
+    return st_turns.read_turns(spark, f"{root}/turns")

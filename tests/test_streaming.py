@@ -15,6 +15,7 @@ from skirmish.plans.model import EncounterModel
 from skirmish.schemas import REQUEST_LOGS
 from skirmish.streaming import hitpoints as sh
 from skirmish.streaming import requests as sr
+from skirmish.streaming import turns as st_turns
 
 PARTS = 6
 
@@ -39,12 +40,19 @@ def cut_logs(odd_dir):
 
 
 def _deliver(cut_root: str, live: str, parts: range) -> None:
-    """Move copies of the given parts of every log into the live source folder."""
+    """Copy the given parts of every log into the live source folder.
+
+    The file source takes files in modification-time order, so each part gets
+    a modification time one minute after the one before, as if it had landed
+    then.
+    """
     for name in REQUEST_LOGS:
         os.makedirs(os.path.join(live, name), exist_ok=True)
         for i in parts:
-            shutil.copy(os.path.join(cut_root, name, f"part-{i:03d}.parquet"),
-                        os.path.join(live, name, f"part-{i:03d}.parquet"))
+            target = os.path.join(live, name, f"part-{i:03d}.parquet")
+            shutil.copy(os.path.join(cut_root, name, f"part-{i:03d}.parquet"), target)
+            landed = 1_700_000_000 + 60 * i
+            os.utime(target, (landed, landed))
 
 
 @pytest.fixture
@@ -108,3 +116,15 @@ def test_hitpoints_and_alerts_equal_batch(spark, parts, odd_dir):
     assert spark_rows(sh.read_alerts(spark, f"{run}/alerts")) == \
         spark_rows(jobs.knockouts(spark, odd_dir))
     shutil.rmtree(run)
+
+
+def test_turns_equal_batch_attribution(spark, parts, odd_dir):
+    run = _scratch()
+    m = EncounterModel(spark, odd_dir)
+
+    def start(source, **kw):
+        return st_turns.start_turns(spark, source, m.known, f"{run}/turns", f"{run}/checkpoint",
+                                    max_files_per_trigger=1)
+    _run_twice(start, parts)
+    assert spark_rows(st_turns.read_turns(spark, f"{run}/turns")) == \
+        spark_rows(jobs.attribute_turns(spark, odd_dir))
