@@ -30,6 +30,7 @@ from .sources.requests import ingest_requests as _ingest
 from .sources.tables import Inputs
 from .streaming import hitpoints as sh
 from .streaming import requests as sr
+from .streaming import snapshot as st_snap
 from .streaming import turns as st_turns
 
 
@@ -170,11 +171,7 @@ def turn_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board in the saved-sheet layout with tagged ids and the turn marker."""
-    m = _model(spark, data_dir)
-    board = bd.encounter_board(tn.turn_order(m.participants), m.known, m.final_hp)
-    last = tn.last_actors(tn.attribute_turns(m.stays, m.inputs.turn_advances,
-                                             chunk_bits=m.chunk_bits))
-    return bd.export_tagged_table(board, last)
+    return _model(spark, data_dir).exported
 
 
 # More hit-point views -------------------------------------------------------
@@ -399,11 +396,9 @@ def checkpoint_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
     raw.write(st.merge_saves(raw.read(), m.inputs.snapshot_rows))
     saved = raw.read().select(*st.EXPORT_STORE_SCHEMA.fieldNames())
-    exported = export_tagged_table(spark, data_dir)
-    touched = m.stays.select("encounter_id")
     store = st.snapshot_store(spark, scratch_path(spark, "checkpoint_store"),
                               st.EXPORT_STORE_SCHEMA)
-    store.write(st.replace_encounters(saved, touched, exported))
+    store.write(m.checkpointed(saved))
     return store.read()
 
 
@@ -457,3 +452,11 @@ def stream_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_turns")
     _run(st_turns.start_turns(spark, data_dir, m.known, f"{root}/turns", f"{root}/checkpoint"))
     return st_turns.read_turns(spark, f"{root}/turns")
+
+
+def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot store after the streaming job has saved every request."""
+    root = scratch_path(spark, "stream_snapshot")
+    _run(st_snap.start_snapshot(spark, data_dir, data_dir, root, f"{root}/checkpoint",
+                                trigger={"availableNow": True}))
+    return st_snap.read_snapshot_store(spark, root)

@@ -14,9 +14,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import board as bd
 from ..operators import hitpoints as hp
 from ..operators import membership as mb
 from ..operators import spawning as sp
+from ..operators import turns as tn
 from ..plans.scan import DEFAULT_CHUNK_BITS
 from ..sources import rosters, snapshots
 from ..sources.requests import distinct_requests
@@ -28,9 +30,9 @@ class EncounterModel:
     """Derived tables over the stored sheets and request logs of one folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 chunk_bits: int = DEFAULT_CHUNK_BITS):
+                 chunk_bits: int = DEFAULT_CHUNK_BITS, inputs: Inputs | None = None):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = inputs or Inputs(spark, data_dir)
         self.chunk_bits = chunk_bits
 
     # Stored state -----------------------------------------------------
@@ -90,3 +92,32 @@ class EncounterModel:
     @cached_property
     def final_hp(self) -> DataFrame:
         return hp.final_hitpoints(self.participants, self.baseline, self.history)
+
+    # Turns, board and the saved-sheet layout ----------------------------
+    @cached_property
+    def order(self) -> DataFrame:
+        return tn.turn_order(self.participants)
+
+    @cached_property
+    def board(self) -> DataFrame:
+        return bd.encounter_board(self.order, self.known, self.final_hp)
+
+    @cached_property
+    def attributed(self) -> DataFrame:
+        return tn.attribute_turns(self.stays, self.inputs.turn_advances,
+                                  chunk_bits=self.chunk_bits)
+
+    @cached_property
+    def exported(self) -> DataFrame:
+        return bd.export_tagged_table(self.board, tn.last_actors(self.attributed))
+
+    def checkpointed(self, saved: DataFrame) -> DataFrame:
+        """The snapshot store after saving every encounter's final active list.
+
+        ``saved`` holds the store's current rows in the saved-sheet layout.
+        Encounters with any stay are replaced by their exported rows (none
+        when every stay closed); the others keep what ``saved`` holds.
+        """
+        touched = self.stays.select("encounter_id")
+        kept = saved.join(touched.distinct(), "encounter_id", "left_anti")
+        return kept.unionByName(self.exported)

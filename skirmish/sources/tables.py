@@ -24,12 +24,15 @@ class Inputs:
 
     Each attribute is a DataFrame over the stored file; nothing is read until
     an action runs, and the planner prunes the columns a job does not use.
+    ``overrides`` replaces tables by other DataFrames of the same schema (a
+    stream's landed requests, one encounter's rows).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -15,6 +15,7 @@ from skirmish.plans.model import EncounterModel
 from skirmish.schemas import REQUEST_LOGS
 from skirmish.streaming import hitpoints as sh
 from skirmish.streaming import requests as sr
+from skirmish.streaming import snapshot as st_snap
 from skirmish.streaming import turns as st_turns
 
 PARTS = 6
@@ -128,3 +129,37 @@ def test_turns_equal_batch_attribution(spark, parts, odd_dir):
     _run_twice(start, parts)
     assert spark_rows(st_turns.read_turns(spark, f"{run}/turns")) == \
         spark_rows(jobs.attribute_turns(spark, odd_dir))
+
+
+def test_snapshot_store_after_stream_equals_checkpoint(spark, parts, odd_dir):
+    run = _scratch()
+
+    def start(source, **kw):
+        return st_snap.start_snapshot(spark, source, odd_dir, run, f"{run}/checkpoint",
+                                      trigger={"availableNow": True}, max_files_per_trigger=2)
+    _run_twice(start, parts)
+    assert spark_rows(st_snap.read_snapshot_store(spark, run)) == \
+        spark_rows(jobs.checkpoint_encounters(spark, odd_dir))
+
+
+def test_failed_save_is_retried_next_tick(spark, parts, odd_dir, monkeypatch):
+    run = _scratch()
+    live, deliver = parts
+    calls = {"n": 0}
+    original = st_snap.SnapshotSaver.save
+
+    def flaky(self, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise OSError("store unavailable")
+        return original(self, batch_id)
+
+    monkeypatch.setattr(st_snap.SnapshotSaver, "save", flaky)
+    deliver("first")
+    deliver("rest")
+    query = st_snap.start_snapshot(spark, live, odd_dir, run, f"{run}/checkpoint",
+                                   trigger={"availableNow": True}, max_files_per_trigger=3)
+    query.awaitTermination()
+    assert calls["n"] >= 2
+    assert spark_rows(st_snap.read_snapshot_store(spark, run)) == \
+        spark_rows(jobs.checkpoint_encounters(spark, odd_dir))
