@@ -16,12 +16,13 @@ from .operators import entities as en
 from .operators import hitpoints as hp
 from .operators import lifecycle as lc
 from .operators import membership as mb
+from .operators import risk as rk
 from .operators import rosters as ro
 from .operators import turns as tn
 from .operators.validation import validate_requests as _validate
 from .plans.model import EncounterModel
 from .schemas import REQUEST_LOGS, TABLES
-from .session import scratch_path
+from .session import materialize, scratch_path
 from .sources import rosters as rs
 from .sources import snapshots as sn
 from .sources import stores as st
@@ -460,3 +461,21 @@ def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(st_snap.start_snapshot(spark, data_dir, data_dir, root, f"{root}/checkpoint",
                                 trigger={"availableNow": True}))
     return st_snap.read_snapshot_store(spark, root)
+
+
+def knockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knockdown probability of every stay from a model trained on other encounters."""
+    m = _model(spark, data_dir)
+    examples = materialize(rk.stay_examples(m.stays, m.baseline, m.known,
+                                            hp.damage_summary(m.stays, m.history)))
+    return rk.knockout_risk(examples)
+
+
+def save_rosters_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster rows stored by every accepted save request, read back from the store."""
+    m = _model(spark, data_dir)
+    rows = lc.rosters_at_saves(m.known, m.stays, m.deleted, m.inputs.control_requests,
+                               chunk_bits=m.chunk_bits)
+    path = scratch_path(spark, "saved_rosters")
+    rows.write.partitionBy("kind").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

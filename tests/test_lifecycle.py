@@ -1,0 +1,58 @@
+"""Saves, the risk model and other jobs without reference SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import types as T
+
+from skirmish import jobs
+from skirmish.operators import lifecycle as lc
+from skirmish.schemas import CONTROL_REQUESTS
+
+T0 = dt.datetime(2026, 1, 1)
+
+KNOWN = T.StructType([
+    T.StructField("encounter_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("entity_id", T.LongType()), T.StructField("name", T.StringType()),
+    T.StructField("armor_class", T.IntegerType()), T.StructField("hitpoints", T.LongType()),
+    T.StructField("spawn_request_id", T.LongType())])
+STAYS = T.StructType([
+    T.StructField("encounter_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField("entity_id", T.LongType()), T.StructField("enrol_request_id", T.LongType()),
+    T.StructField("enrol_ts", T.TimestampType()), T.StructField("initiative", T.IntegerType()),
+    T.StructField("withdraw_request_id", T.LongType()),
+    T.StructField("withdraw_ts", T.TimestampType())])
+
+
+def test_saves_store_rosters_only_while_idle(spark):
+    known = spark.createDataFrame([
+        (1, "character", 1, "Ana", 12, 30, None),
+        (1, "creature", 2, "Rat", 10, 5, 15),      # spawned at request 15
+        (1, "creature", 3, "Bat", 10, 4, None),    # deleted at request 25
+    ], KNOWN)
+    stays = spark.createDataFrame([(1, "character", 1, 10, T0, 12, 20, T0)], STAYS)
+    deleted = spark.createDataFrame([(1, 3, 25)], "encounter_id long, entity_id long, request_id long")
+    control = spark.createDataFrame([
+        (12, 1, T0, T0, "save", None),   # someone active: refused
+        (22, 1, T0, T0, "save", None),   # idle: Ana, Rat, Bat
+        (22, 1, T0, T0, "save", None),   # a copy of the same request
+        (30, 1, T0, T0, "save", None),   # idle: Ana, Rat (Bat deleted)
+        (31, 1, T0, T0, "load", None),
+    ], CONTROL_REQUESTS)
+    rows = lc.rosters_at_saves(known, stays, deleted, control, chunk_bits=2).collect()
+    got = sorted((r["save_request_id"], r["kind"], r["entity_id"], r["hitpoints"]) for r in rows)
+    assert got == [(22, "character", 1, 30), (22, "creature", 2, 5), (22, "creature", 3, 4),
+                   (30, "character", 1, 30), (30, "creature", 2, 5)]
+
+
+def test_knockout_risk_beats_chance_on_held_out_encounters(spark, data_root):
+    scored = jobs.knockout_risk_model(spark, os.path.join(data_root, "sf0.01")).cache()
+    held = scored.where("split = 'held_out'")
+    assert held.count() > 100
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk",
+                                        labelCol="knocked_down").evaluate(held)
+    assert auc > 0.6
+    assert scored.where("risk < 0 or risk > 1").count() == 0
