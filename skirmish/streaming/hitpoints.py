@@ -1,7 +1,7 @@
 """Hit points kept current as changes stream in, and knockout alerts.
 
 Changes are applied per stay in ``request_id`` order even when they arrive
-late. The per-stay state is split in two:
+late. State is grouped by encounter; each stay's part is split in two:
 
 * a sealed prefix -- the value and count after every change older than the
   watermark (no earlier change can still arrive), and
@@ -17,6 +17,8 @@ seals a stay that stops receiving changes.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +39,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("delta", T.LongType()), T.StructField("previous", T.LongType()),
     T.StructField("hitpoints", T.LongType()), T.StructField("change_no", T.LongType())])
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("sealed_value", T.LongType()), T.StructField("sealed_count", T.LongType()),
-    T.StructField("sealed_rid", T.LongType()),
-    T.StructField("pending_rid", T.ArrayType(T.LongType())),
-    T.StructField("pending_ts", T.ArrayType(T.LongType())),
-    T.StructField("pending_delta", T.ArrayType(T.LongType()))])
+_STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("encounter_id", T.LongType()),
@@ -54,40 +51,68 @@ def _apply(value: int, delta: int) -> int:
     return max(0, value + delta) if delta < 0 else value + delta
 
 
-def fold_stay(key, frames, state):
-    """Stateful step for one stay; see the module docstring."""
-    if state.exists:
-        value, count, sealed_rid, rids, tss, deltas = state.get
-        pending = list(zip(rids, tss, deltas))
-    else:
-        value, count, sealed_rid, pending = None, 0, None, []
+def _dump(stays: dict) -> str:
+    return json.dumps([[list(k), v["value"], v["count"], v["rid"], v["pending"]]
+                       for k, v in stays.items()])
+
+
+def _load(text: str) -> dict:
+    return {tuple(k): {"value": value, "count": count, "rid": rid, "pending": pending}
+            for k, value, count, rid, pending in json.loads(text)}
+
+
+def fold_encounter(key, frames, state):
+    """Stateful step for the stays of one encounter; see the module docstring.
+
+    State is kept per encounter rather than per stay so that one Python call
+    serves all stays an encounter touches in a batch.
+    """
+    stays = _load(state.get[0]) if state.exists else {}
+    touched = set()
     if not state.hasTimedOut:
-        seen = {p[0] for p in pending}
         for frame in frames:
-            if value is None and len(frame):
-                value = int(frame["start_hitpoints"].iloc[0])
-            for rid, ts, delta in zip(frame["request_id"], frame["ts_us"], frame["delta"]):
+            cols = [frame[c].tolist() for c in ("kind", "entity_id", "enrol_request_id",
+                                                "request_id", "ts_us", "delta",
+                                                "start_hitpoints")]
+            for kind, eid, enrol, rid, ts, delta, start in zip(*cols):
+                stay = (kind, int(eid), int(enrol))
+                entry = stays.get(stay)
+                if entry is None:
+                    entry = stays[stay] = {"value": int(start), "count": 0, "rid": None,
+                                           "pending": []}
                 rid = int(rid)
-                if (sealed_rid is not None and rid <= sealed_rid) or rid in seen:
+                if entry["rid"] is not None and rid <= entry["rid"]:
                     continue
-                seen.add(rid)
-                pending.append((rid, int(ts), int(delta)))
-        pending.sort()
+                entry.setdefault("_seen", {p[0] for p in entry["pending"]})
+                if rid in entry["_seen"]:
+                    continue
+                entry["_seen"].add(rid)
+                entry["pending"].append([rid, int(ts), int(delta)])
+                touched.add(stay)
     out = []
-    if not state.hasTimedOut:
-        current = value
-        for i, (rid, ts, delta) in enumerate(pending):
+    for stay in touched:
+        entry = stays[stay]
+        entry.pop("_seen", None)
+        entry["pending"].sort()
+        current = entry["value"]
+        for i, (rid, ts, delta) in enumerate(entry["pending"]):
             after = _apply(current, delta)
-            out.append((*key, rid, ts, delta, current, after, count + i + 1))
+            out.append((key[0], *stay, rid, ts, delta, current, after, entry["count"] + i + 1))
             current = after
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    while pending and pending[0][1] < watermark_us:
-        rid, _, delta = pending.pop(0)
-        value, count, sealed_rid = _apply(value, delta), count + 1, rid
-    state.update((value, count, sealed_rid, [p[0] for p in pending], [p[1] for p in pending],
-                  [p[2] for p in pending]))
-    if pending:
-        state.setTimeoutTimestamp(max(p[1] for p in pending) // 1000 + 1)
+    latest = 0
+    for entry in stays.values():
+        entry.pop("_seen", None)
+        pending = entry["pending"]
+        while pending and pending[0][1] < watermark_us:
+            rid, _, delta = pending.pop(0)
+            entry["value"], entry["count"], entry["rid"] = \
+                _apply(entry["value"], delta), entry["count"] + 1, rid
+        if pending:
+            latest = max(latest, max(p[1] for p in pending))
+    state.update((_dump(stays),))
+    if latest:
+        state.setTimeoutTimestamp(latest // 1000 + 1)
     yield pd.DataFrame(out, columns=HISTORY_SCHEMA.fieldNames())
 
 
@@ -105,8 +130,8 @@ def history_stream(spark: SparkSession, source_dir: str, stays: DataFrame, basel
         & (F.col("withdraw_request_id").isNull()
            | (F.col("request_id") < F.col("withdraw_request_id"))))
     return (inside.select(*STAY, "request_id", "ts", "ts_us", "delta", "start_hitpoints")
-            .groupBy(*STAY)
-            .applyInPandasWithState(fold_stay, HISTORY_SCHEMA, _STATE_SCHEMA, "update",
+            .groupBy("encounter_id")
+            .applyInPandasWithState(fold_encounter, HISTORY_SCHEMA, _STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
