@@ -166,6 +166,25 @@ def fold_segments(table: pa.Table) -> pa.Table:
     return pa.Table.from_pydict(out, schema=_FOLD_ARROW)
 
 
+def fold_partition(batches):
+    """Run ``fold_segments`` for every encounter of one partition.
+
+    The fold's input is one row per membership change or per segment, so a
+    partition's share fits in memory; folding all its encounters in one
+    Python call avoids a round trip per encounter.
+    """
+    batches = list(batches)
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    if table.num_rows == 0:
+        return
+    ids = table.column("encounter_id").to_numpy()
+    starts = [0] + [i for i in range(1, len(ids)) if ids[i] != ids[i - 1]] + [len(ids)]
+    for a, b in zip(starts, starts[1:]):
+        yield from fold_segments(table.slice(a, b - a)).to_batches()
+
+
 def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
                     chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
     """Actor and round of each advance while participants join and leave.
@@ -178,9 +197,10 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
 
     Plan: (1) a chunked running count over the encounter's membership changes
     and advances gives each advance its segment and number; (2) advances are
-    counted per segment (partial aggregation); (3) ``fold_segments`` (an Arrow grouped map) carries
+    counted per segment (partial aggregation); (3) ``fold_segments`` carries
     the cursor across one encounter's segments, over membership changes
-    only; (4) an equi-join on ``(encounter_id, seg_no)`` and arithmetic
+    only, for all encounters of a partition in one Arrow call after the
+    fold's small input is clustered by encounter; (4) an equi-join on ``(encounter_id, seg_no)`` and arithmetic
     label every advance in parallel.
     """
     enrol = stays.select("encounter_id", F.col("enrol_request_id").alias("request_id"),
@@ -218,7 +238,9 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
                    F.lit(None).cast("bigint").alias("enrol_request_id"),
                    F.lit(None).cast("string").alias("kind"),
                    F.lit(None).cast("bigint").alias("entity_id"), "seg_no", "advances")))
-    segments = fold_in.groupBy("encounter_id").applyInArrow(fold_segments, _FOLD_SCHEMA)
+    segments = (fold_in.repartition("encounter_id")
+                .sortWithinPartitions("encounter_id")
+                .mapInArrow(fold_partition, _FOLD_SCHEMA))
     x = F.col("p") + F.col("k") - 1
     idx = (F.pmod(x, F.col("n")) + 1).cast("int")
     return (advances.join(segments, ["encounter_id", "seg_no"], "inner")
