@@ -222,7 +222,8 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
     is_change = F.col("op").isNotNull().cast("bigint")
     scanned = materialize(running_sums(both, ["encounter_id"], "request_id",
                                        {"seg_no": is_change, "adv_no": (1 - is_change)},
-                                       chunk_bits=chunk_bits, distinct=True))
+                                       chunk_bits=chunk_bits, distinct=True),
+                          "turn_segments")
     advances = scanned.where(F.col("op").isNull()).select(
         "encounter_id", "request_id", "ts", "seg_no", "adv_no")
     per_segment = advances.groupBy("encounter_id", "seg_no").agg(

@@ -4,8 +4,9 @@ Jobs share the same chain -- typed rosters, spawned creatures, known
 entities, baselines, the membership replay, hit-point history -- so it is
 built once here. Most tables are lazy DataFrames; the three that many
 branches read -- known entities, the membership log and the hit-point
-history -- are written once to the checkpoint folder when first used, so
-no plan recomputes them and a lost executor does not replay their lineage.
+history -- are written once as tables in the checkpoint folder when first
+used, so no plan recomputes them and a lost executor does not replay their
+lineage.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class EncounterModel:
 
     @cached_property
     def known(self) -> DataFrame:
-        return materialize(sp.known_entities(self.roster, self.spawned))
+        return materialize(sp.known_entities(self.roster, self.spawned), "known")
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -69,7 +70,7 @@ class EncounterModel:
 
     @cached_property
     def stays(self) -> DataFrame:
-        return materialize(mb.membership_log(self.replayed))
+        return materialize(mb.membership_log(self.replayed), "membership_log")
 
     @cached_property
     def participants(self) -> DataFrame:
@@ -87,7 +88,7 @@ class EncounterModel:
     @cached_property
     def history(self) -> DataFrame:
         return materialize(hp.hp_history(self.stays, self.baseline, self.inputs.hp_changes,
-                                         chunk_bits=self.chunk_bits))
+                                         chunk_bits=self.chunk_bits), "hp_history")
 
     @cached_property
     def final_hp(self) -> DataFrame:

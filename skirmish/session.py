@@ -68,13 +68,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for tables that several branches of a plan read (the membership
-    log, the hit-point history): the copy is computed once, and because it
-    lives in reliable storage a lost executor costs a re-read, not a
-    recomputation of the whole lineage.
+    log, the hit-point history): the table is computed once, and because it
+    lives in reliable shared storage a lost executor costs a re-read, not a
+    recomputation of the whole lineage. A written table is computed in one
+    pass, unlike ``checkpoint()`` on an unpersisted plan, which runs the plan
+    again to write its files, and its readers get column pruning and
+    statistics.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, f"tables/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
