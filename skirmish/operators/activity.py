@@ -15,9 +15,10 @@ from ..schemas import REQUEST_LOGS
 from ..sources.requests import distinct_requests
 
 LATE_AFTER_SECONDS = 300
-# Relative standard deviation of the distinct-session sketch (HyperLogLog++);
-# three deviations stay inside a 2% error.
-SESSION_SKETCH_RSD = 0.005
+# Size of the distinct-session sketch (DataSketches HLL, 2^16 buckets): exact
+# coupon counting while a day has few sessions, then a relative standard
+# error of about 0.4%, so five deviations stay inside a 2% error.
+SESSION_SKETCH_LG_K = 16
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -79,7 +80,8 @@ def approx_distinct_sessions(logs: dict[str, DataFrame]) -> DataFrame:
     """Estimated distinct sessions per UTC day, from a mergeable sketch.
 
     Copies of a request carry the same session, so no deduplication is
-    needed; each map task builds a small sketch per day.
+    needed; each map task builds one sketch per day and the sketches merge
+    after the shuffle, so no day's sessions are ever gathered in one place.
     """
     rows = None
     for name in REQUEST_LOGS:
@@ -87,7 +89,7 @@ def approx_distinct_sessions(logs: dict[str, DataFrame]) -> DataFrame:
         rows = part if rows is None else rows.unionByName(part)
     return (rows.where(F.col("session_id").isNotNull())
             .groupBy(utc_day(F.col("ts")).alias("utc_day"))
-            .agg(F.approx_count_distinct("session_id", SESSION_SKETCH_RSD)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", SESSION_SKETCH_LG_K))
                  .cast("double").alias("sessions")))
 
 
