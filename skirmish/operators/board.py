@@ -11,8 +11,6 @@ from ..sources.snapshots import TURN_MARKER
 
 BOARD_COLUMNS = ["encounter_id", "pos", "kind", "entity_id", "name", "armor_class",
                  "initiative", "hitpoints", "status"]
-EXPORT_COLUMNS = ["encounter_id", "row_pos", "id", "name", "armor_class", "hitpoints",
-                  "initiative", "indicator"]
 
 
 def encounter_board(order: DataFrame, known: DataFrame, final_hp: DataFrame) -> DataFrame:

@@ -53,13 +53,6 @@ def reset_requests(control_requests: DataFrame) -> DataFrame:
             .select("encounter_id", "ts"))
 
 
-def emptied_encounters(stays: DataFrame) -> DataFrame:
-    """Encounters with at least one stay but none open."""
-    return (stays.groupBy("encounter_id")
-            .agg(F.max(F.col("withdraw_request_id").isNull()).alias("_open"))
-            .where(~F.col("_open")).select("encounter_id"))
-
-
 def rosters_at_saves(known: DataFrame, stays: DataFrame, deleted: DataFrame,
                      control_requests: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
     """The roster rows each accepted save request stores.

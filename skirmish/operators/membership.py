@@ -22,16 +22,12 @@ three logs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import CREATURE, KEY
 from .validation import enrol_reject_reason
 
-MEMBERSHIP_COLUMNS = ["encounter_id", "kind", "entity_id", "enrol_request_id", "enrol_ts",
-                      "initiative", "withdraw_request_id", "withdraw_ts"]
 
 
 def membership_requests(enrol: DataFrame, withdraw: DataFrame, delete: DataFrame) -> DataFrame:
@@ -143,16 +139,3 @@ def emptied_by_withdrawal(stays: DataFrame) -> DataFrame:
             .where(F.col("step") == -1)
             .select("encounter_id", F.col("request_id").alias("withdraw_request_id"),
                     (F.col("members_after") == 0).alias("emptied")))
-
-
-@dataclass(frozen=True)
-class Membership:
-    """The replay's products over one set of inputs."""
-
-    replayed: DataFrame
-    stays: DataFrame
-    deleted: DataFrame
-
-    @property
-    def participants(self) -> DataFrame:
-        return open_stays(self.stays)

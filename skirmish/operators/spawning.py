@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from ..schemas import CREATURE
 from .validation import accepted_spawns
 
-SPAWNED_COLUMNS = ["encounter_id", "entity_id", "kind", "name", "armor_class", "hitpoints",
-                   "request_id"]
-KNOWN_COLUMNS = ["encounter_id", "kind", "entity_id", "name", "armor_class", "hitpoints",
-                 "spawn_request_id"]
 
 
 def spawn_creatures(roster: DataFrame, spawn_requests: DataFrame) -> DataFrame:

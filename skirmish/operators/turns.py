@@ -19,9 +19,6 @@ from ..plans.scan import DEFAULT_CHUNK_BITS, running_sums
 from ..schemas import KEY
 from ..session import materialize
 
-TURN_ORDER_COLUMNS = ["encounter_id", "kind", "entity_id", "initiative", "entry_seq", "pos", "n"]
-ATTRIBUTED_COLUMNS = ["request_id", "encounter_id", "ts", "turn_no", "round_no", "kind",
-                      "entity_id"]
 
 
 def turn_order(participants: DataFrame) -> DataFrame:

@@ -43,7 +43,3 @@ def ingest_requests(inputs: Inputs) -> DataFrame:
                  F.min("received_at").alias("received_at"),
                  F.count(F.lit(1)).alias("deliveries"),
                  F.first("session_id").alias("session_id")))
-
-
-INGESTED_COLUMNS = ["request_type", "request_id", "encounter_id", "ts", "received_at",
-                    "deliveries", "session_id"]

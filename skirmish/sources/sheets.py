@@ -1,4 +1,4 @@
-"""Sheets in the layout of the original tracker, as CSV files.
+"""Roster and saved-list sheets as CSV files.
 
 A roster sheet has the header ``ID, Name, Armor Class, Hitpoints``; a saved
 active list adds ``Initiative`` and ``Indicator`` and tags creature ids with
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import parse_number
 
-# Column headers of the original sheets, in sheet order.
+# Column headers of roster and saved-list sheets, in sheet order.
 ROSTER_HEADER = ["ID", "Name", "Armor Class", "Hitpoints"]
 SAVED_HEADER = ["ID", "Name", "Armor Class", "Hitpoints", "Initiative", "Indicator"]
 

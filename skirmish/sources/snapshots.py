@@ -10,8 +10,6 @@ from ..functions.tagged_ids import tagged_kind_and_id
 # The turn marker of a saved sheet.
 TURN_MARKER = "➤"
 
-SNAPSHOT_COLUMNS = ["encounter_id", "saved_at", "row_pos", "id", "name", "armor_class",
-                    "hitpoints", "initiative", "indicator"]
 RESTORED_COLUMNS = ["encounter_id", "saved_at", "kind", "entity_id", "name", "armor_class",
                     "hitpoints", "initiative", "row_pos", "pos", "is_current"]
 

@@ -182,7 +182,7 @@ def read_final_hitpoints(spark: SparkSession, history_path: str, participants: D
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """Standing knockout alerts: the newest verdict per change, where it is an alert."""
+    """Standing knockout alerts: the newest decision per change, where it is an alert."""
     return (BatchLog(spark, alerts_path, ALERT_SCHEMA).latest(["request_id"])
             .where("alert")
             .select("request_id", *KEY, F.timestamp_micros("ts_us").alias("ts")))

@@ -1,4 +1,4 @@
-"""Sheets in the original tracker's CSV layout."""
+"""Roster and saved-list sheets as CSV files."""
 
 from __future__ import annotations
 

@@ -146,13 +146,13 @@ def test_failed_save_is_retried_next_tick(spark, parts, odd_dir, monkeypatch):
     run = _scratch()
     live, deliver = parts
     calls = {"n": 0}
-    original = st_snap.SnapshotSaver.save
+    real_save = st_snap.SnapshotSaver.save
 
     def flaky(self, batch_id):
         calls["n"] += 1
         if calls["n"] == 1:
             raise OSError("store unavailable")
-        return original(self, batch_id)
+        return real_save(self, batch_id)
 
     monkeypatch.setattr(st_snap.SnapshotSaver, "save", flaky)
     deliver("first")
