@@ -28,6 +28,7 @@ STAYS = T.StructType([
 
 
 def test_saves_store_rosters_only_while_idle(spark):
+    # A made-up encounter: one character, one spawned and one deleted creature.
     known = spark.createDataFrame([
         (1, "character", 1, "Ana", 12, 30, None),
         (1, "creature", 2, "Rat", 10, 5, 15),      # spawned at request 15

@@ -20,6 +20,7 @@ def _pool(spark, rows):
 
 
 def test_rejects_and_collapsed_repeats(spark):
+    # Made-up sheet rows, dirty on purpose.
     pool = _pool(spark, [
         ("character", "1", "Rat", "12", "20"),
         ("character", "1", "Rat", "12", "20"),      # exact repeat collapses
