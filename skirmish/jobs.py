@@ -28,15 +28,47 @@ from .sources import snapshots as sn
 from .sources import stores as st
 from .sources.requests import distinct_requests
 from .sources.requests import ingest_requests as _ingest
-from .sources.tables import Inputs
+from .sources.tables import Inputs, table_path
 from .streaming import hitpoints as sh
 from .streaming import requests as sr
 from .streaming import snapshot as st_snap
 from .streaming import turns as st_turns
 
 
+_MODELS: dict[tuple, EncounterModel] = {}
+
+
+def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of every input table, to notice changed inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for name in TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            marks.append((name, None))
+            continue
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        marks.append((name, summary.getLength(), summary.getFileCount(),
+                      status.getModificationTime()))
+    return tuple(marks)
+
+
 def _model(spark: SparkSession, data_dir: str) -> EncounterModel:
-    return EncounterModel(spark, data_dir)
+    """The encounter model of a data folder, shared by the jobs of one session.
+
+    Its written tables (known entities, membership log, hit-point history)
+    are computed by the first job that needs them and read by the others, as
+    long as the input files are unchanged.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, _inputs_fingerprint(spark, data_dir))
+    if key not in _MODELS:
+        for stale in [k for k in _MODELS if k[:2] == key[:2]]:
+            del _MODELS[stale]
+        _MODELS[key] = EncounterModel(spark, data_dir)
+    return _MODELS[key]
 
 
 # Stored sheets --------------------------------------------------------------
