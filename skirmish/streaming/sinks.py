@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
+
 BATCH = "batch_id"
 
 
@@ -31,10 +33,7 @@ class BatchLog:
     def read(self) -> DataFrame:
         """All logged rows with their ``batch_id``; empty when nothing was written."""
         full = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not root.getFileSystem(conf).exists(root):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import REQUEST_LOGS, TABLES
+from ..session import is_directory
 
 
 def stream_log(spark: SparkSession, source_dir: str, name: str,
@@ -21,8 +21,8 @@ def stream_log(spark: SparkSession, source_dir: str, name: str,
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = os.path.join(source_dir, name)
-    if os.path.isdir(folder) and not folder.endswith(".parquet"):
+    folder = f"{source_dir.rstrip('/')}/{name}"
+    if is_directory(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
