@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.model import EncounterModel
@@ -33,13 +34,26 @@ SAVE_EVERY = {"processingTime": "60 seconds"}
 _log = logging.getLogger(__name__)
 
 
+def _wide_columns() -> list[T.StructField]:
+    """Every column of the six logs once, in first-seen order."""
+    seen: dict[str, T.StructField] = {}
+    for name in LOGS:
+        for field in TABLES[name].fields:
+            seen.setdefault(field.name, field)
+    return list(seen.values())
+
+
 def envelope_stream(spark: SparkSession, source_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The six logs as one stream of ``(log, encounter_id, payload)`` rows."""
-    parts = [stream_log(spark, source_dir, name, max_files_per_trigger)
-             .select(F.lit(name).alias("log"), "encounter_id",
-                     F.to_json(F.struct(*TABLES[name].fieldNames())).alias("payload"))
-             for name in LOGS]
+    """The six logs as one stream: a ``log`` tag plus every log's columns (null if absent)."""
+    wide = _wide_columns()
+    parts = []
+    for name in LOGS:
+        own = set(TABLES[name].fieldNames())
+        parts.append(stream_log(spark, source_dir, name, max_files_per_trigger).select(
+            F.lit(name).alias("log"),
+            *[F.col(f.name) if f.name in own else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in wide]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -54,10 +68,11 @@ class SnapshotSaver:
         self.store = st.snapshot_store(spark, f"{root}/store", st.EXPORT_STORE_SCHEMA)
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         for name in LOGS:
-            rows = (batch.where(F.col("log") == name)
-                    .select(F.from_json("payload", TABLES[name]).alias("r")).select("r.*"))
+            rows = batch.where(F.col("log") == name).select(*TABLES[name].fieldNames())
             self.landing[name].write(rows, batch_id)
+        batch.unpersist()
 
     def _initial(self) -> DataFrame:
         saves = read_table(self.spark, self.static_dir, "snapshot_rows")
