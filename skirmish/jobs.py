@@ -16,6 +16,7 @@ from .operators import entities as en
 from .operators import hitpoints as hp
 from .operators import lifecycle as lc
 from .operators import membership as mb
+from .operators import replay as rp
 from .operators import risk as rk
 from .operators import rosters as ro
 from .operators import turns as tn
@@ -511,3 +512,11 @@ def save_rosters_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "saved_rosters")
     rows.write.partitionBy("kind").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replay_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final entities of every encounter after replaying all requests, controls included."""
+    m = _model(spark, data_dir)
+    saves = sn.restore_snapshots(m.inputs.snapshot_rows, newest_only=False)
+    logs = {name: m.inputs.table(name) for name in REQUEST_LOGS}
+    return rp.replay_encounters(m.roster, saves, logs, chunk_bits=m.chunk_bits)

@@ -68,3 +68,99 @@ def floored(start: int, deltas: list[int]) -> list[int]:
         v = max(0, v + d) if d < 0 else v + d
         values.append(v)
     return values
+
+
+def replay(roster, saves, logs) -> list[tuple]:
+    """Every request of every encounter, one at a time, loads, saves and resets included.
+
+    ``roster`` holds typed stored rows, ``saves`` every restored saved list
+    (with ``saved_at``, ``pos``, ``is_current``) and ``logs`` the seven logs
+    as lists of dicts. Returns the final non-deleted entities as
+    ``(encounter_id, kind, entity_id, state, name, armor_class, hitpoints,
+    initiative, is_current, round_no)``.
+    """
+    requests = defaultdict(dict)
+    for name, rows in logs.items():
+        for r in rows:
+            requests[r["encounter_id"]][(name, r["request_id"])] = r
+    stored_by = defaultdict(dict)
+    for r in roster:
+        stored_by[r["encounter_id"]][(r["kind"], r["entity_id"])] = (
+            r["name"], r["armor_class"], r["hitpoints"])
+    saves_by = defaultdict(lambda: defaultdict(list))
+    for r in sorted(saves, key=lambda r: r["pos"]):
+        saves_by[r["encounter_id"]][r["saved_at"]].append(r)
+    out = []
+    for enc in set(requests) | set(stored_by):
+        stored = dict(stored_by[enc])
+        live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
+        cursor, rnd, cleared = None, 1, None
+
+        def active():
+            return {v[5]: k for k, v in live.items() if v[3] == "active"}
+        for (name, rid), r in sorted(requests[enc].items(), key=lambda kv: kv[0][1]):
+            if name == "turn_advances":
+                members = active()
+                if members:
+                    keys = sorted(members)
+                    if cursor is None:
+                        cursor, rnd = keys[0], 1
+                    else:
+                        later = [k for k in keys if k > cursor]
+                        cursor, rnd = (later[0], rnd) if later else (keys[0], rnd + 1)
+            elif name == "hp_changes":
+                e = live.get((r["kind"], r["entity_id"]))
+                if e and e[3] == "active" and r["delta"] is not None:
+                    e[6] = max(0, e[6] + r["delta"]) if r["delta"] < 0 else e[6] + r["delta"]
+            elif name == "spawn_requests":
+                ac = 10 if r["armor_class"] is None else r["armor_class"]
+                hp = 10 if r["hitpoints"] is None else r["hitpoints"]
+                n = 1 if r["amount"] is None else r["amount"]
+                if not (1 <= ac <= 30 and hp >= 0 and n >= 1):
+                    continue
+                top = max((k[1] for k, v in live.items() if v[3] != "deleted"), default=0)
+                base = r["name"] or ""
+                for i in range(1, n + 1):
+                    live[("creature", top + i)] = [base if n == 1 else f"{base} {i}", ac, hp,
+                                                   "available", None, None, None]
+            elif name == "enrol_requests":
+                e = live.get((r["kind"], r["entity_id"]))
+                ok = r["entity_id"] is not None and r["initiative"] is not None \
+                    and 1 <= r["initiative"] <= 30
+                if ok and e and e[3] == "available":
+                    e[3:7] = ["active", r["initiative"], (-r["initiative"], rid, 0), e[2]]
+            elif name == "withdraw_requests":
+                e = live.get((r["kind"], r["entity_id"]))
+                if e and e[3] == "active":
+                    e[3], e[4] = "available", None
+                    if not active():
+                        cursor, rnd = None, 1
+            elif name == "delete_requests":
+                e = live.get(("creature", r["entity_id"]))
+                if e and e[3] == "available":
+                    e[3] = "deleted"
+            elif r["op"] == "save" and not active():
+                stored = {k: (v[0], v[1], v[2]) for k, v in live.items() if v[3] != "deleted"}
+            elif r["op"] == "reset":
+                live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
+                cursor, rnd, cleared = None, 1, r["ts"]
+            elif r["op"] == "load" and not active():
+                live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
+                usable = [s for s in saves_by[enc] if s <= r["ts"] and (cleared is None or s > cleared)]
+                if usable:
+                    for s in saves_by[enc][max(usable)]:
+                        k = (s["kind"], s["entity_id"])
+                        if k not in live:
+                            live[k] = [s["name"], s["armor_class"], s["hitpoints"], "available",
+                                       None, None, None]
+                        key = (-s["initiative"], rid, s["pos"])
+                        live[k][3:7] = ["active", s["initiative"], key, s["hitpoints"]]
+                        if s["is_current"]:
+                            cursor, rnd = key, 1
+        for (kind, eid), v in live.items():
+            if v[3] == "deleted":
+                continue
+            is_active = v[3] == "active"
+            out.append((enc, kind, eid, v[3], v[0], v[1], v[6] if is_active else v[2],
+                        v[4] if is_active else None, is_active and v[5] == cursor, rnd))
+    return out
