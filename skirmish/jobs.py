@@ -461,10 +461,14 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hitpoint_stream(spark: SparkSession, data_dir: str):
+    """Run the hit-point stream once per model; it writes the history and the alerts."""
     m = _model(spark, data_dir)
-    root = scratch_path(spark, "stream_hitpoints")
-    _run(sh.start_hitpoints(spark, data_dir, m.stays, m.baseline, f"{root}/history",
-                            f"{root}/alerts", f"{root}/checkpoint"))
+    root = getattr(m, "hitpoint_stream_root", None)
+    if root is None:
+        root = scratch_path(spark, "stream_hitpoints")
+        _run(sh.start_hitpoints(spark, data_dir, m.stays, m.baseline, f"{root}/history",
+                                f"{root}/alerts", f"{root}/checkpoint"))
+        m.hitpoint_stream_root = root
     return m, root
 
 
