@@ -8,16 +8,17 @@ Every other request changes nothing and gets a reason.
 
 The replay needs no sequential fold. An enrolment always leaves the entity
 active and a withdrawal always leaves it available (whether or not it changed
-anything), so the state before a request is "active" exactly when the latest
-earlier enrol-or-withdraw request was an enrolment. That is a ``last(...,
-ignorenulls)`` window. The first deletion that meets an available entity is a
-``min`` over the entity, and everything after it sees a deleted creature.
-Effective enrolments and withdrawals then strictly alternate, so a stay is an
-enrolment paired with the next effective request (``lead``).
-
-Every window is partitioned by the entity key, and duplicate deliveries are
-dropped inside that same partitioning, so the replay costs one shuffle of the
-three logs.
+anything), so the state before a request is "active" exactly when the nearest
+earlier enrol-or-withdraw request was an enrolment. A request sees a deleted
+creature when an effective deletion precedes it. Effective enrolments and
+withdrawals then strictly alternate, so a stay is an enrolment paired with
+the first effective withdrawal after it.
+
+All three are "nearest non-null value before or after" scans per entity,
+which go through the chunked two-level scan (``plans.scan.nearest_value``),
+so an entity with a huge share of the requests is still split across tasks.
+Duplicate deliveries are dropped by a grouping on the entity key, which the
+join's partitioning already satisfies.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.scan import DEFAULT_CHUNK_BITS, nearest_value
 from ..schemas import CREATURE, KEY
 from .validation import enrol_reject_reason
 
@@ -45,7 +47,7 @@ def membership_requests(enrol: DataFrame, withdraw: DataFrame, delete: DataFrame
 
 
 def replay_membership(known: DataFrame, enrol: DataFrame, withdraw: DataFrame,
-                      delete: DataFrame) -> DataFrame:
+                      delete: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
     """Every distinct membership request with ``reason`` (null when it took effect).
 
     ``known`` holds the known entities with ``spawn_request_id`` (null for
@@ -53,41 +55,46 @@ def replay_membership(known: DataFrame, enrol: DataFrame, withdraw: DataFrame,
     """
     events = membership_requests(enrol, withdraw, delete)
     entities = known.select(*KEY, "spawn_request_id", F.lit(True).alias("_known"))
-    rows = events.join(entities, KEY, "left")
-    copies = Window.partitionBy(*KEY, "request_id", "op").orderBy("ts")
-    rows = rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    rows = events.join(entities, KEY, "left").dropDuplicates([*KEY, "op", "request_id"])
 
     pre_reason = (F.when(F.col("invalid"), F.lit("invalid"))
                   .when(F.col("_known").isNull(), F.lit("unknown_entity"))
                   .when(F.col("request_id") < F.coalesce(F.col("spawn_request_id"), F.lit(0)),
                         F.lit("not_yet_spawned")))
     rows = rows.withColumn("_pre", pre_reason)
-    candidate = F.col("_pre").isNull()
-    by_key = Window.partitionBy(*KEY).orderBy("request_id")
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    switch = F.when(candidate & F.col("op").isin("enrol", "withdraw"), F.col("op"))
-    rows = rows.withColumn("_active_before",
-                           F.coalesce(F.last(switch, ignorenulls=True).over(before) == "enrol",
-                                      F.lit(False)))
-    takes_effect = candidate & (F.col("op") == "delete") & ~F.col("_active_before")
-    first_delete = F.min(F.when(takes_effect, F.col("request_id"))).over(Window.partitionBy(*KEY))
-    reason = (F.when(~candidate, F.col("_pre"))
-              .when(F.col("request_id") > first_delete, F.lit("deleted"))
+    columns = ["encounter_id", "kind", "entity_id", "request_id", "ts", "op", "initiative"]
+    # Invalid, unknown and premature requests change nothing; only the others
+    # (whose keys are never null) go through the scans.
+    settled = rows.where(F.col("_pre").isNotNull()).select(*columns,
+                                                           F.col("_pre").alias("reason"))
+    live = rows.where(F.col("_pre").isNull())
+    switch = F.when(F.col("op").isin("enrol", "withdraw"), F.col("op"))
+    live = nearest_value(live, KEY, "request_id", switch, "_last_switch", chunk_bits=chunk_bits)
+    live = live.withColumn("_active_before",
+                           F.coalesce(F.col("_last_switch") == "enrol", F.lit(False)))
+    takes_effect = (F.col("op") == "delete") & ~F.col("_active_before")
+    live = nearest_value(live, KEY, "request_id", F.when(takes_effect, F.col("request_id")),
+                         "_deleted_at", chunk_bits=chunk_bits)
+    reason = (F.when(F.col("_deleted_at").isNotNull(), F.lit("deleted"))
               .when((F.col("op") == "enrol") & F.col("_active_before"), F.lit("already_active"))
               .when((F.col("op") == "withdraw") & ~F.col("_active_before"), F.lit("not_active"))
               .when((F.col("op") == "delete") & F.col("_active_before"), F.lit("active")))
-    return (rows.withColumn("reason", reason)
-            .select("encounter_id", "kind", "entity_id", "request_id", "ts", "op",
-                    "initiative", "reason"))
+    return live.select(*columns, reason.alias("reason")).unionByName(settled)
 
 
-def membership_log(replayed: DataFrame) -> DataFrame:
-    """One row per stay: its enrolment and, once closed, its withdrawal."""
+def membership_log(replayed: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """One row per stay: its enrolment and, once closed, its withdrawal.
+
+    Effective enrolments and withdrawals alternate, so a stay closes at the
+    first effective withdrawal after its enrolment.
+    """
     switches = replayed.where(F.col("reason").isNull() & F.col("op").isin("enrol", "withdraw"))
-    nxt = Window.partitionBy(*KEY).orderBy("request_id")
-    return (switches
-            .withColumn("withdraw_request_id", F.lead("request_id").over(nxt))
-            .withColumn("withdraw_ts", F.lead("ts").over(nxt))
+    closing = F.when(F.col("op") == "withdraw", F.struct(F.col("request_id").alias("rid"),
+                                                         F.col("ts").alias("at")))
+    return (nearest_value(switches, KEY, "request_id", closing, "_close", after=True,
+                          chunk_bits=chunk_bits)
+            .withColumn("withdraw_request_id", F.col("_close.rid"))
+            .withColumn("withdraw_ts", F.col("_close.at"))
             .where(F.col("op") == "enrol")
             .select("encounter_id", "kind", "entity_id",
                     F.col("request_id").alias("enrol_request_id"),

@@ -66,11 +66,12 @@ class EncounterModel:
     def replayed(self) -> DataFrame:
         i = self.inputs
         return mb.replay_membership(self.known, i.enrol_requests, i.withdraw_requests,
-                                    i.delete_requests)
+                                    i.delete_requests, chunk_bits=self.chunk_bits)
 
     @cached_property
     def stays(self) -> DataFrame:
-        return materialize(mb.membership_log(self.replayed), "membership_log")
+        return materialize(mb.membership_log(self.replayed, chunk_bits=self.chunk_bits),
+                           "membership_log")
 
     @cached_property
     def participants(self) -> DataFrame:

@@ -31,6 +31,15 @@ DEFAULT_CHUNK_BITS = 40
 _CHUNK = "_chunk"
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-chunk values back to the rows (keys must not be null).
+
+    A plain equi-join on ``(keys, chunk)`` lets the row side keep the
+    partitioning it was scanned with, so only the summary table moves.
+    """
+    return rows.join(summary, [*keys, _CHUNK], "inner")
+
+
 def _chunked(df: DataFrame, order: str, chunk_bits: int) -> DataFrame:
     return df.withColumn(_CHUNK, F.shiftright(F.col(order), chunk_bits))
 
@@ -66,7 +75,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: str,
     offsets = totals.select(*keys, _CHUNK, *[
         F.coalesce(F.sum(f"_t_{name}").over(prior), F.lit(0)).alias(f"_o_{name}")
         for name in measures])
-    joined = rows.join(offsets, [*keys, _CHUNK], "inner")
+    joined = _join_back(rows, offsets, keys)
     for name in measures:
         joined = joined.withColumn(name, F.col(f"_o_{name}") + F.col(f"_l_{name}"))
     return joined.drop(_CHUNK, *[f"_l_{n}" for n in measures], *[f"_o_{n}" for n in measures])
@@ -103,7 +112,7 @@ def floored_running_values(df: DataFrame, keys: Sequence[str], order: str, delta
                .withColumn("_prior_min",
                            F.min(F.col("_offset") + F.col("_min")).over(before))
                .select(*keys, _CHUNK, "_offset", "_prior_min"))
-    joined = rows.join(offsets, [*keys, _CHUNK], "inner")
+    joined = _join_back(rows, offsets, keys)
     base = F.col(start) + F.col("_offset")
     prior_floor = F.least(F.lit(0), F.coalesce(F.col(start) + F.col("_prior_min"), F.lit(0)))
     floor_now = F.least(prior_floor, F.coalesce(base + F.col("_negmin"), F.lit(0)))
@@ -112,3 +121,32 @@ def floored_running_values(df: DataFrame, keys: Sequence[str], order: str, delta
     joined = joined.withColumn(
         "previous", F.coalesce(F.lag("value").over(within), value_before_chunk))
     return joined.drop(_CHUNK, "_cum", "_negmin", "_offset", "_prior_min")
+
+
+def nearest_value(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str,
+                  after: bool = False, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """Add ``name``: the nearest non-null ``value`` strictly before (or after) each row.
+
+    "Nearest before" is the last non-null value of the rows that precede a
+    row in ``order`` within its key; with ``after`` it is the first non-null
+    value of the rows that follow. Both are associative (the later, or the
+    earlier, non-null wins), so they go through the same two-level scan as
+    ``running_sums``: inside each chunk a window finds the nearest value,
+    and a window over one summary row per chunk supplies the value from the
+    chunks before (or after) it.
+    """
+    keys = list(keys)
+    rows = _chunked(df.withColumn("_v", value), order, chunk_bits).repartition(
+        *[F.col(k) for k in keys], F.col(_CHUNK))
+    o = F.col(order).desc() if after else F.col(order).asc()
+    local = Window.partitionBy(*keys, _CHUNK).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_local", F.last("_v", ignorenulls=True).over(local))
+    pick = F.min_by if after else F.max_by
+    totals = rows.groupBy(*keys, _CHUNK).agg(
+        pick(F.col("_v"), F.when(F.col("_v").isNotNull(), F.col(order))).alias("_edge"))
+    c = F.col(_CHUNK).desc() if after else F.col(_CHUNK).asc()
+    prior = Window.partitionBy(*keys).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
+    edges = totals.select(*keys, _CHUNK, F.last("_edge", ignorenulls=True).over(prior).alias("_prior"))
+    joined = _join_back(rows, edges, keys)
+    return (joined.withColumn(name, F.coalesce(F.col("_local"), F.col("_prior")))
+            .drop(_CHUNK, "_v", "_local", "_prior"))
