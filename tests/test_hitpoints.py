@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 import brute
-from skirmish.plans.scan import floored_running_values, running_sums
+from skirmish.plans.scan import floored_running_values, nearest_value, running_sums
 from pyspark.sql import functions as F
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("rid", T.LongType()),
@@ -61,3 +61,20 @@ def test_running_sums_drops_copies(spark):
     out = running_sums(spark.createDataFrame(rows, SCHEMA), ["k"], "rid", {"n": F.col("delta")},
                        chunk_bits=1, distinct=True)
     assert sorted((r["rid"], r["n"]) for r in out.collect()) == [(5, 1), (9, 2)]
+
+
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("chunk_bits", [0, 3, 40])
+def test_nearest_value_against_brute_force(spark, after, chunk_bits):
+    import random
+    rng = random.Random(3)
+    rows = [(k, rid, rng.choice([None, None, "a", "b", "c"]))
+            for k in range(3) for rid in rng.sample(range(1, 200), 60)]
+    df = spark.createDataFrame(rows, "k long, rid long, v string")
+    out = nearest_value(df, ["k"], "rid", F.col("v"), "n", after=after, chunk_bits=chunk_bits)
+    got = {(r["k"], r["rid"]): r["n"] for r in out.collect()}
+    for k in range(3):
+        seq = sorted((rid, v) for kk, rid, v in rows if kk == k)
+        for i, (rid, _) in enumerate(seq):
+            others = seq[i + 1:] if after else list(reversed(seq[:i]))
+            assert got[(k, rid)] == next((x for _, x in others if x is not None), None)
