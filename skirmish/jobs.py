@@ -161,8 +161,7 @@ def encounter_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor and round of every advance while participants come and go."""
-    m = _model(spark, data_dir)
-    return tn.attribute_turns(m.stays, m.inputs.turn_advances, chunk_bits=m.chunk_bits)
+    return _model(spark, data_dir).attributed
 
 
 def assign_turns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,12 +194,12 @@ def order_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounds_per_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns, rounds and actors per encounter."""
-    return tn.rounds_per_encounter(attribute_turns(spark, data_dir))
+    return tn.rounds_per_encounter(_model(spark, data_dir).attributed)
 
 
 def turn_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each participant's turns last."""
-    return tn.turn_durations(attribute_turns(spark, data_dir))
+    return tn.turn_durations(_model(spark, data_dir).attributed)
 
 
 def export_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Jobs share the same chain -- typed rosters, spawned creatures, known
 entities, baselines, the membership replay, hit-point history -- so it is
 built once here. Most tables are lazy DataFrames; the three that many
-branches read -- known entities, the membership log and the hit-point
-history -- are written once as tables in the checkpoint folder when first
+branches read -- known entities, the membership log, the hit-point
+history and the attributed turns -- are written once as tables in the checkpoint folder when first
 used, so no plan recomputes them and a lost executor does not replay their
 lineage.
 """
@@ -106,8 +106,8 @@ class EncounterModel:
 
     @cached_property
     def attributed(self) -> DataFrame:
-        return tn.attribute_turns(self.stays, self.inputs.turn_advances,
-                                  chunk_bits=self.chunk_bits)
+        return materialize(tn.attribute_turns(self.stays, self.inputs.turn_advances,
+                                              chunk_bits=self.chunk_bits), "attributed_turns")
 
     @cached_property
     def exported(self) -> DataFrame:
