@@ -57,16 +57,16 @@ spawn_ok AS (
     AND coalesce(hitpoints, 10) >= 0 AND coalesce(amount, 1) >= 1
 ),
 spawn_base AS (
-  SELECT s.*, coalesce(t.top, 0)
+  SELECT s.*, CAST(coalesce(t.top, 0)
            + coalesce(sum(s.amount) OVER (PARTITION BY s.encounter_id ORDER BY s.request_id
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-           AS base
+           AS BIGINT) AS base
   FROM spawn_ok s
   LEFT JOIN (SELECT encounter_id, max(entity_id) AS top FROM roster GROUP BY encounter_id) t
     ON t.encounter_id = s.encounter_id
 ),
 spawned AS (
-  SELECT encounter_id, base + i AS entity_id, 'creature' AS kind,
+  SELECT encounter_id, CAST(base + i AS BIGINT) AS entity_id, 'creature' AS kind,
          CASE WHEN amount = 1 THEN name ELSE name || ' ' || CAST(i AS VARCHAR) END AS name,
          armor_class, hitpoints, request_id
   FROM (SELECT *, unnest(generate_series(1, amount)) AS i FROM spawn_base)
