@@ -115,6 +115,13 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slop: int = 0) -> tuple[
     return materialize(matches, "matches"), lengths
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """``docs`` without the rows that contain a phrase of the benchmark."""
+    matches, _ = phrase_matches(docs, benchmark_phrases(benchmark, length))
+    found = materialize(matches.select("key").distinct(), "matches")
+    return docs.join(found, document_key(docs["doc_id"], docs["text"]) == found["key"], "left_anti")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """Per document, the words and items of ``benchmark`` phrases found in it.
 

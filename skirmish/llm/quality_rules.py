@@ -30,8 +30,8 @@ FEATURES = {
 }
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts the rules are made of; a null text has only zeros.
+def text_statistics(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The column ``carried`` and the counts the rules are made of; a null text has only zeros.
 
     ``n_repeat_words`` counts the words inside three-word windows that stand
     in the text more than once. Everything is computed inside the row.
@@ -39,11 +39,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select(
-        "doc_id", split_words(text, ASCII_SPACE).alias("words"),
+        carried, split_words(text, ASCII_SPACE).alias("words"),
         F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"))
     return rows.select(
-        "doc_id", F.size("words").cast("bigint").alias("n_words"),
+        carried, F.size("words").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"), "n_symbols", "n_dup_lines",
         _once(_windows(F.col("words")), _repeated_words).cast("bigint").alias("n_repeat_words"))
 
@@ -161,22 +161,38 @@ def rejects(rules: list[tuple[Condition, ...]]) -> Column:
     return decision
 
 
+FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
+
+
+def fitted_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Column:
+    """Learn from labelled documents; the result is true where a rule rejects a row of statistics.
+
+    Labels without a quality are ignored; with no usable labels nothing is
+    rejected.
+    """
+    known = materialize(labels.where("quality is not null").select("doc_id", "quality")
+                        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows), "labels")
+    labelled = docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi")
+    rows = (text_statistics(labelled).where(f"not ({FAILED})").join(known, "doc_id")
+            .select(*[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()],
+                    (F.col("quality") == 0).cast("int").alias("bad"), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    return rejects(learn_rules([r.asDict() for r in rows.collect()]))
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """Statistics of every document, ``base_failed`` and ``kept``.
 
     Two fixed limits come first: fewer than 50 words, or more than half of the
-    words repeated, fail a document. The learned list judges the rest. Labels
-    without a quality are ignored; with no usable labels only the limits hold.
+    words repeated, fail a document. The learned list judges the rest.
     """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    known = (labels.where("quality is not null").select("doc_id", "quality")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
-    known = materialize(known, "labels")
-    labelled = (text_statistics(docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi"))
-                .where(~failed).join(known, "doc_id")
-                .select(*[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()],
-                        (F.col("quality") == 0).cast("int").alias("bad"), "doc_id")
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
-    rules = learn_rules([r.asDict() for r in labelled.collect()])
-    return (text_statistics(docs).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & ~rejects(rules)))
+    rejected = fitted_rules(docs, labels, labelled_rows)
+    return (text_statistics(docs).withColumn("base_failed", F.expr(FAILED))
+            .withColumn("kept", ~F.col("base_failed") & ~rejected))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged."""
+    rejected = fitted_rules(docs, labels, labelled_rows)
+    judged = text_statistics(docs.select("text", F.struct("*").alias("document")), "document")
+    return judged.where(~F.expr(FAILED) & ~rejected).select("document.*")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4_000_000
@@ -68,6 +68,19 @@ def count_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def range_block(docs: DataFrame, n_blocks: int) -> Column:
+    """Number the documents' blocks so that a smaller id never has a larger block."""
+    depth = max(1, (n_blocks - 1).bit_length())
+    shares = [i / 2**depth for i in range(1, 2**depth)]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, 20 * 2**depth)).first()[0] or [0] * len(shares)
+    # Binary search for the number of bounds at or below the id.
+    bounds = F.lit(bounds)
+    steps = F.lit([2**i for i in reversed(range(depth))])
+    block = F.aggregate(steps, F.lit(0), lambda low, step: F.when(
+        F.element_at(bounds, low + step) <= F.col("doc_id"), low + step).otherwise(low))
+    return F.coalesce(block, F.lit(0)).cast("int")
+
+
 def shared_strings(blocks: DataFrame, asked: Callable[[pa.Table], np.ndarray],
                    use: Callable[[pa.Table, np.ndarray, pa.Table], pa.Table], schema: str,
                    n_keys: int, earlier: bool = False, notes: DataFrame | None = None) -> DataFrame:

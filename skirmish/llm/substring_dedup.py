@@ -12,28 +12,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.llm.shared_keys import BASE, BLOCK_BYTES, SpanHashes, count_bytes, mixed, shared_strings, texts_of
+from skirmish.llm.shared_keys import (BASE, BLOCK_BYTES, SpanHashes, count_bytes, mixed, range_block,
+                                      shared_strings, texts_of)
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, n_spans bigint, kept_text binary"
 
 
-def _range_block(docs: DataFrame, n_blocks: int) -> Column:
-    """Number the documents' blocks so that a smaller id never has a larger block."""
-    depth = max(1, (n_blocks - 1).bit_length())
-    shares = [i / 2**depth for i in range(1, 2**depth)]
-    bounds = docs.agg(F.percentile_approx("doc_id", shares, 20 * 2**depth)).first()[0] or [0] * len(shares)
-    # Binary search for the number of bounds at or below the id.
-    bounds = F.lit(bounds)
-    steps = F.lit([2**i for i in reversed(range(depth))])
-    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(
-        F.element_at(bounds, low + step) <= F.col("doc_id"), low + step).otherwise(low))
-
-
 def _word_windows(table: pa.Table, width: int) -> tuple[np.ndarray, ...]:
     """First word and hash of every window, and the document of every word."""
     data, bounds = texts_of(table)
@@ -69,8 +58,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """
     total = count_bytes(docs)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    block = _range_block(docs, max(1, total // BLOCK_BYTES))
-    blocks = rows.withColumn("block", F.coalesce(block, F.lit(0)).cast("int"))
+    block = range_block(docs, max(1, total // BLOCK_BYTES))
+    blocks = rows.withColumn("block", block)
 
     def asked(table: pa.Table) -> np.ndarray:
         return np.unique(_word_windows(table, width)[1])
