@@ -41,24 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes or more that occur elsewhere out of the texts.
-
-    Characters that a cut leaves incomplete go too.
-    """
-    keyed = _keyed(docs)
-    texts = suffix_dedup.remove_repeated_strings(_as_documents(keyed)).select(
-        F.col("doc_id").alias("key"), "n_removed",
-        F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept_text").cast("string")),
-                                                 F.lit("�"), F.lit("")))
-        .otherwise(F.col("kept_text").cast("string")).alias("kept"))
-    rest = keyed.select("key", F.col("document.text").isNull().alias("empty"),
-                        *[F.col(f"document.{c}").alias(f"own_{c}") for c in docs.columns if c != "text"])
-    text = F.when(~F.col("empty"), F.col("kept"))
-    changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.char_length(text)).otherwise(
-        F.col("own_n_chars")) if "n_chars" in docs.columns else None}
-    return rest.join(texts, "key").select(*[
-        (changed[c] if c in changed else F.col(f"own_{c}")).cast(docs.schema[c].dataType).alias(c)
-        for c in docs.columns])
+    """Cut strings of 200 bytes or more that occur elsewhere out of the texts."""
+    return suffix_dedup.without_repeated_strings(_keyed(docs).select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

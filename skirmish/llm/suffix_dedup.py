@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.llm.shared_keys import BLOCK_BYTES, SpanHashes, count_bytes, shared_strings, texts_of
+from skirmish.llm.text import document_key
 from skirmish.session import materialize
 
 PERIOD = 133
@@ -52,45 +53,43 @@ def _expanded(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - np.r_[0, np.cumsum(sizes)[:-1]], sizes) if len(sizes) else first
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
-    """Remove every byte covered by a ``length``-byte string that starts anywhere else too.
+def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The documents that lose something: ``key``, ``n_removed``, ``n_spans``, ``kept_text`` (binary).
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
-    removed bytes) and ``kept_text`` (binary: a run may end inside a
-    character). Strings never cross documents and are judged on the input.
-    Null texts are empty; texts shorter than ``length`` are kept; repeated
-    rows are copies of each other, so long ones lose everything.
+    Every byte covered by a ``length``-byte string that starts anywhere else
+    too is removed. ``key`` is the document's ``document_key``.
     """
     if length < PERIOD + 16:
         raise ValueError(f"length must be at least {PERIOD + 16}")
     total = count_bytes(docs)
     n_blocks = max(1, total // BLOCK_BYTES)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
-    long = F.octet_length("text") >= length
+    rows = (docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"),
+                        docs["text"].cast("binary").alias("text"))
+            .where(F.octet_length("text") >= length))
+    block = F.pmod("key", F.lit(n_blocks)).cast("int")
 
     # Whole copies lose everything; only the first of each group is compared further.
     by_text = ["size", "one", "two"]
-    hashed = rows.where(long).select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("one"),
-                                     F.crc32("text").alias("two"))
-    groups = hashed.groupBy(by_text).agg(F.min("doc_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
-    copies = materialize(hashed.join(groups, by_text).select(
-        block.alias("block"), "doc_id", F.coalesce(F.col("doc_id") == F.col("kept"), F.lit(True)).alias("first")),
-        "copies")
+    hashed = rows.select("key", F.octet_length("text").alias("size"), F.xxhash64("text").alias("one"),
+                         F.crc32("text").alias("two"))
+    groups = hashed.groupBy(by_text).agg(F.min("key").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = materialize(hashed.join(materialize(groups, "copies"), by_text).select(
+        block.alias("block"), F.col("key").alias("doc_id"), (F.col("key") == F.col("kept")).alias("first"),
+        F.col("size").cast("bigint").alias("size")).distinct(), "copies")
 
     def names(table: pa.Table) -> np.ndarray:
         return np.unique(_sampled(table, length)[2])
 
     def candidates(table: pa.Table, shared: np.ndarray, notes: pa.Table) -> pa.Table:
-        """Resolve texts without repeated names; of the others, keep the ranges of strings to compare."""
+        """The texts with repeated names, and the ranges of their strings that need comparing."""
         copied = {i: f for i, f in zip(notes["doc_id"].to_pylist(), notes["first"].to_pylist()) if f is not None}
-        ids = table["doc_id"].to_pylist()
-        ranges: list[bytes | None] = [None] * len(ids)
+        ids = table["key"].to_pylist()
+        kept, ranges, least = [], [], []
         if len(ids):
             at, doc, keys = _sampled(table, length)
             _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
             hit = shared[which] | (counts[which] > 1)
-            at, doc = at[hit], doc[hit]
+            at, doc, keys = at[hit], doc[hit], keys[hit].view(np.int64)
             bounds = texts_of(table)[1]
             first = np.maximum(at - PERIOD + 1, bounds[doc]) - bounds[doc]
             last = np.minimum(at + 1, bounds[doc + 1] - length + 1) - bounds[doc]
@@ -98,16 +97,27 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             for i in range(len(ids)):
                 if cuts[i] < cuts[i + 1] and copied.get(ids[i], True):
                     runs = _joined_runs(first[cuts[i]:cuts[i + 1]], last[cuts[i]:cuts[i + 1]])
-                    ranges[i] = np.stack(runs).astype(np.int64).tobytes()
-        return pa.table({"block": table["block"].cast(pa.int32()), "doc_id": table["doc_id"].cast(pa.int64()),
-                         "text": table["text"].cast(pa.binary()),
-                         "ranges": pa.array(ranges, pa.binary()),
-                         "copied": pa.array([i in copied for i in ids], pa.bool_())})
+                    kept.append(i)
+                    ranges.append(np.stack(runs).astype(np.int64).tobytes())
+                    least.append(keys[cuts[i]:cuts[i + 1]].min())
+        table = table.take(pa.array(kept, pa.int64()))
+        return pa.table({"key": table["key"].cast(pa.int64()), "text": table["text"].cast(pa.binary()),
+                         "ranges": pa.array(ranges, pa.binary()), "least": pa.array(least, pa.int64()),
+                         "copied": pa.array([ids[i] in copied for i in kept], pa.bool_())})
 
     judged = materialize(shared_strings(
-        rows.where(long).withColumn("block", block), names, candidates,
-        "block int, doc_id bigint, text binary, ranges binary, copied boolean", n_keys=total // 11, notes=copies),
-        "strings")
+        rows.withColumn("block", block), names, candidates,
+        "key bigint, text binary, ranges binary, least bigint, copied boolean", n_keys=total // 11,
+        notes=copies.drop("size")), "strings")
+
+    # Texts with the same least name are mostly near copies. In one block they send each string once;
+    # groups that exceed a block are spread over several.
+    large = materialize(judged.groupBy("least").agg(F.sum(F.octet_length("text")).alias("bytes"))
+                        .where(F.col("bytes") > BLOCK_BYTES), "strings")
+    share = F.pmod("key", F.coalesce(F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1)))
+    gathered = judged.join(large, "least", "left").select(
+        "key", "text", "ranges", "copied",
+        F.pmod(F.xxhash64("least", share), F.lit(n_blocks)).cast("int").alias("block"))
 
     def compared(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = texts_of(table)
@@ -131,35 +141,55 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                 size = int(bounds[i + 1] - bounds[i])
                 own = at[cuts[i]:cuts[i + 1]]
                 first, last = _joined_runs(own, own + length)
-                if copied:
-                    out.append((size, size, 1, b""))
+                if copied or not len(first):
                     continue
                 text, edges = data[bounds[i]:bounds[i + 1]].tobytes(), [0]
                 for a, b in zip((first - bounds[i]).tolist(), (last - bounds[i]).tolist()):
                     edges += [a, b]
                 edges.append(size)
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                out.append((size, size - len(kept), len(first), kept))
+                out.append((table["key"][i].as_py(), size - len(kept), len(first), kept))
         columns = list(zip(*out)) or [()] * 4
-        return pa.table({"doc_id": table["doc_id"].cast(pa.int64()),
-                         **{name: pa.array(c, pa.int64())
-                            for name, c in zip(("n_bytes", "n_removed", "n_spans"), columns)},
+        return pa.table({**{name: pa.array(c, pa.int64())
+                            for name, c in zip(("key", "n_removed", "n_spans"), columns)},
                          "kept_text": pa.array(columns[3], pa.binary())})
 
-    result = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_text binary"
-    removed = shared_strings(judged.where("ranges is not null"), strings, remove, result, n_keys=total // 5)
-    size = F.octet_length("text").cast("bigint")
-    none = F.lit(0).cast("bigint")
-    alone = judged.where("ranges is null").select(
-        "doc_id", size.alias("n_bytes"), F.when(F.col("copied"), size).otherwise(none).alias("n_removed"),
-        F.col("copied").cast("bigint").alias("n_spans"),
-        F.when(F.col("copied"), F.lit("").cast("binary")).otherwise(F.col("text")).alias("kept_text"))
-    short = rows.where(~long).select("doc_id", size.alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
-                                     F.col("text").alias("kept_text"))
-    return removed.unionByName(alone).unionByName(short)
+    removed = shared_strings(gathered, strings, remove, "key bigint, n_removed bigint, n_spans bigint, "
+                             "kept_text binary", n_keys=total // 5)
+    return removed.unionByName(copies.select(
+        F.col("doc_id").alias("key"), F.col("size").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"),
+        F.lit("").cast("binary").alias("kept_text")))
 
 
 def string_digest(docs: DataFrame, length: int = 200) -> DataFrame:
-    """The counts of ``remove_repeated_strings`` with the kept bytes' SHA-256 in place of the bytes."""
-    return remove_repeated_strings(docs, length).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+    """What every document keeps: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``.
+
+    Strings never cross documents and are judged on the input. Null texts are
+    empty; texts shorter than ``length`` are kept; repeated rows are copies of
+    each other, so long ones lose everything.
+    """
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", document_key(docs["doc_id"], docs["text"]).alias("key"),
+                        F.octet_length(text).cast("bigint").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    changed = materialize(shortened_texts(docs, length).select(
+        "key", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept")), "strings")
+    none = F.lit(0).cast("bigint")
+    return whole.join(changed, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept", "whole").alias("kept_sha256"))
+
+
+def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with the strings that ``string_digest`` counts cut out of ``text``.
+
+    Characters that a cut leaves incomplete go too. A column ``n_chars`` is
+    brought up to date.
+    """
+    keyed = docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"), F.struct("*").alias("document"))
+    whole = F.replace(F.make_valid_utf8(F.col("kept_text").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed").isNull(), F.col("document.text")).otherwise(whole)
+    joined = keyed.join(shortened_texts(docs, length), "key", "left").select("document", "n_removed", text.alias("new"))
+    changed = {"text": F.col("new"), "n_chars": F.when(F.col("n_removed").isNull(), F.col("document.n_chars"))
+               .otherwise(F.char_length("new"))} if "n_chars" in docs.columns else {"text": F.col("new")}
+    return joined.select(*[changed.get(c, F.col(f"document.`{c}`")).cast(docs.schema[c].dataType).alias(c)
+                           for c in docs.columns])
