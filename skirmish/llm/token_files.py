@@ -15,6 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ from skirmish.session import scratch_path
 
 FILE_BYTES = 12_000_000
 SPECIAL = re.compile(r"<\|endoftext\|>|" + UNUSUAL)
+#: Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {chr(b): b for b in PRINTABLE} | {
+    chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\\s0-9{LATIN}]+|\\s+(?!\\S)|\\s+")
 FILE = "block int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
@@ -35,7 +40,11 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = tokenizer(path)
-        self.cache = WordCache(self._merge)
+        # The same merges, by a library that is faster on single words.
+        ranks = {bytes(BYTES[c] for c in token): i for token, i in self.tokenizer.get_vocab().items()
+                 if token != "<|endoftext|>"}
+        merge = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.cache = WordCache(lambda words: map(merge.encode_ordinary, words))
 
     def _merge(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
