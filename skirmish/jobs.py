@@ -8,6 +8,8 @@ under the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import activity as ac
@@ -36,6 +38,8 @@ from .streaming import snapshot as st_snap
 from .streaming import turns as st_turns
 
 
+CURSOR_TABLES = ["pool_rows", "snapshot_rows", *REQUEST_LOGS]
+
 _MODELS: dict[tuple, EncounterModel] = {}
 
 
@@ -102,8 +106,8 @@ def import_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # Requests -------------------------------------------------------------------
 
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per distinct request of the seven logs."""
-    return _ingest(Inputs(spark, data_dir))
+    """Write one typed row per distinct request of the seven logs and read the table back."""
+    return materialize(_ingest(Inputs(spark, data_dir)), "requests")
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,6 +381,13 @@ def approx_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ac.approx_damage_quantiles(Inputs(spark, data_dir).hp_changes)
 
 
+def encounter_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every encounter's round, who acted last and who acts next."""
+    m = _model(spark, data_dir)
+    encounters = reduce(DataFrame.union, [m.inputs.table(name).select("encounter_id") for name in CURSOR_TABLES])
+    return tn.encounter_cursors(encounters.distinct(), m.stays, m.attributed, chunk_bits=m.chunk_bits)
+
+
 # Lifecycle and stores -------------------------------------------------------
 
 def restore_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,18 +397,19 @@ def restore_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
                                  distinct_requests(m.inputs.control_requests))
 
 
-def reset_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_encounters(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Stored rosters of encounters whose last control request is a reset.
 
     The saved lists of those encounters are cleared in a new version of the
-    snapshot store under the checkpoint folder.
+    snapshot store at ``store_path`` (by default a fresh one under the
+    checkpoint folder); a list saved after the reset stays.
     """
     m = _model(spark, data_dir)
     control = distinct_requests(m.inputs.control_requests)
-    chosen = lc.chosen_encounters(control, "reset")
-    store = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
-    saves = sn.newest_saves(m.inputs.snapshot_rows)
-    store.write(saves.join(chosen, "encounter_id", "left_anti"))
+    store = st.snapshot_store(spark, store_path or scratch_path(spark, "snapshot_store"))
+    resets = lc.reset_requests(control).join(lc.chosen_encounters(control, "reset"), "encounter_id", "left_semi")
+    saves = st.merge_saves(store.read(), m.inputs.snapshot_rows)
+    store.write(st.clear_reset_encounters(saves, resets))
     return lc.reset_encounters(m.roster, control)
 
 

@@ -57,7 +57,7 @@ def stay_examples(stays: DataFrame, baseline: DataFrame, known: DataFrame,
 
 def knockout_risk(examples: DataFrame) -> DataFrame:
     """Fit on the training stays and score every stay with a knockdown probability."""
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="skip")
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="error")
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
     model = LogisticRegression(featuresCol="features", labelCol="knocked_down", maxIter=50,
                                regParam=0.01)

@@ -258,6 +258,47 @@ def last_actors(attributed: DataFrame) -> DataFrame:
                     F.col("_a.entity_id").alias("entity_id")))
 
 
+def encounter_cursors(encounters: DataFrame, stays: DataFrame, attributed: DataFrame,
+                      chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """Current round, last actor and next actor of every encounter.
+
+    The last actor is named also after it has left. A withdrawal that leaves
+    nobody active drops the cursor and starts again at round 1. The next
+    actor has the smallest ``(-initiative, enrol_request_id)`` key above the
+    last actor's, else the smallest key in the next round.
+    """
+    last = (attributed.groupBy("encounter_id")
+            .agg(F.max_by(F.struct("request_id", "round_no", "kind", "entity_id"), "request_id").alias("_l"))
+            .select("encounter_id", "_l.*"))
+    enter = stays.select("encounter_id", F.col("enrol_request_id").alias("request_id"), F.lit(1).alias("step"))
+    leave = (stays.where(F.col("withdraw_request_id").isNotNull())
+             .select("encounter_id", F.col("withdraw_request_id").alias("request_id"), F.lit(-1).alias("step")))
+    emptied = (running_sums(enter.unionByName(leave), ["encounter_id"], "request_id",
+                            {"active": F.col("step")}, chunk_bits=chunk_bits)
+               .where((F.col("step") == -1) & (F.col("active") == 0))
+               .groupBy("encounter_id").agg(F.max("request_id").alias("_emptied")))
+    last = (last.join(emptied, "encounter_id", "left")
+            .where(F.col("_emptied").isNull() | (F.col("_emptied") < F.col("request_id"))).drop("_emptied"))
+    place = F.struct((-F.col("initiative")).alias("i"), F.col("enrol_request_id").alias("e"))
+    acted = (stays.join(last, ["encounter_id", "kind", "entity_id"])
+             .where((F.col("enrol_request_id") < F.col("request_id"))
+                    & (F.col("withdraw_request_id").isNull()
+                       | (F.col("withdraw_request_id") > F.col("request_id"))))
+             .select("encounter_id", place.alias("_from")))
+    cursor = last.join(acted, "encounter_id").select(
+        "encounter_id", "round_no", F.col("kind").alias("last_kind"),
+        F.col("entity_id").alias("last_entity_id"), "_from")
+    wraps = F.coalesce(place <= F.col("_from"), F.lit(False))
+    following = (stays.where(F.col("withdraw_request_id").isNull()).join(cursor, "encounter_id", "left")
+                 .groupBy("encounter_id")
+                 .agg(F.min(F.struct(wraps.alias("wraps"), place.alias("place"), "kind", "entity_id")).alias("_n")))
+    round_no = F.coalesce("round_no", F.lit(1).cast("bigint"))
+    return (encounters.join(cursor, "encounter_id", "left").join(following, "encounter_id", "left")
+            .select("encounter_id", round_no.alias("round_no"), "last_kind", "last_entity_id",
+                    F.col("_n.kind").alias("next_kind"), F.col("_n.entity_id").alias("next_entity_id"),
+                    (round_no + F.col("_n.wraps").cast("bigint")).alias("next_round_no")))
+
+
 def advance_turn(restored: DataFrame) -> DataFrame:
     """Move each restored encounter's marker on by one step.
 

@@ -31,15 +31,13 @@ def ingest_requests(inputs: Inputs) -> DataFrame:
     """One typed row per distinct request of all seven logs.
 
     ``received_at`` is the earliest arrival and ``deliveries`` the number of
-    rows of the request. The grouping runs on ``(request_type, request_id)``
-    with partial aggregation, so no group ever holds more than the copies of
-    one request.
+    rows of the request. A repeated delivery repeats the whole request, so the
+    grouping takes all its columns as keys: that plans as a hash aggregate
+    with a partial step before the shuffle.
     """
     logs = [typed_requests(inputs.table(name), rtype) for name, rtype in REQUEST_LOGS.items()]
     rows = reduce(DataFrame.unionByName, logs)
-    return (rows.groupBy("request_type", "request_id")
-            .agg(F.first("encounter_id").alias("encounter_id"),
-                 F.first("ts").alias("ts"),
-                 F.min("received_at").alias("received_at"),
-                 F.count(F.lit(1)).alias("deliveries"),
-                 F.first("session_id").alias("session_id")))
+    return (rows.groupBy("request_type", "request_id", "encounter_id", "ts", "session_id")
+            .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("deliveries"))
+            .select("request_type", "request_id", "encounter_id", "ts", "received_at", "deliveries",
+                    "session_id"))

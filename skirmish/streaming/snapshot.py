@@ -5,14 +5,15 @@ micro-batch's requests in per-log tables keyed by batch id, then saves: the
 encounters with requests since the last successful save are recomputed from
 everything landed so far, and their rows replace theirs in a new version of
 the snapshot store, numbered after the batch. A retried batch therefore
-writes the same version. If a save fails, the stream goes on and the next
-tick saves those encounters too, because the store's newest version still
-marks where the last good save ended.
+writes the same version. A failed save is tried again at the next tick, also
+when no request has arrived since. A save that keeps failing stops the stream
+with its error; a restart from the checkpoint takes the same batch again.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from .sources import stream_log
 LOGS = ["enrol_requests", "withdraw_requests", "spawn_requests", "delete_requests",
         "hp_changes", "turn_advances"]
 SAVE_EVERY = {"processingTime": "60 seconds"}
+TICK_SECONDS = 60.0
+ATTEMPTS = 5
 
 _log = logging.getLogger(__name__)
 
@@ -105,16 +108,24 @@ class SnapshotSaver:
 
 def start_snapshot(spark: SparkSession, source_dir: str, static_dir: str, root: str,
                    checkpoint: str, trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land streamed requests and save the snapshot store at every trigger."""
+                   max_files_per_trigger: int | None = None,
+                   retry_seconds: float = TICK_SECONDS) -> StreamingQuery:
+    """Land streamed requests and save the snapshot store at every trigger.
+
+    ``retry_seconds`` is the wait before a failed save is tried again.
+    """
     saver = SnapshotSaver(spark, static_dir, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         saver.land(batch, batch_id)
-        try:
-            saver.save(batch_id)
-        except Exception:
-            _log.exception("snapshot save of batch %s failed; the next tick retries it", batch_id)
+        for attempt in range(1, ATTEMPTS + 1):
+            try:
+                return saver.save(batch_id)
+            except Exception:
+                if attempt == ATTEMPTS:
+                    raise
+                _log.exception("snapshot save of batch %s failed; the next tick retries it", batch_id)
+                time.sleep(retry_seconds)
 
     return (envelope_stream(spark, source_dir, max_files_per_trigger).writeStream
             .foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -8,22 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import REQUEST_LOGS, TABLES
-from ..session import is_directory
+from ..session import is_directory, path_exists
 
 
 def stream_log(spark: SparkSession, source_dir: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """One log as a stream of its stored rows, in file (arrival) order.
 
-    ``source_dir`` either holds a folder ``<name>/`` of arrival-ordered parts,
-    which new files extend, or a file ``<name>.parquet`` beside other tables.
+    ``source_dir`` holds a folder ``<name>/`` of arrival-ordered parts, which
+    new files extend, or the table ``<name>.parquet``, itself a folder of
+    parts or one file. An absent log is an error, not an empty stream.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = f"{source_dir.rstrip('/')}/{name}"
-    if is_directory(spark, folder):
-        return reader.parquet(folder)
+    for path in (folder, f"{folder}.parquet"):
+        if is_directory(spark, path):
+            return reader.parquet(path)
+    if not path_exists(spark, f"{folder}.parquet"):
+        raise FileNotFoundError(f"{source_dir} holds no request log {name}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 

@@ -158,7 +158,7 @@ def test_failed_save_is_retried_next_tick(spark, parts, odd_dir, monkeypatch):
     deliver("first")
     deliver("rest")
     query = st_snap.start_snapshot(spark, live, odd_dir, run, f"{run}/checkpoint",
-                                   trigger={"availableNow": True}, max_files_per_trigger=3)
+                                   trigger={"availableNow": True}, max_files_per_trigger=100, retry_seconds=0.1)
     query.awaitTermination()
     assert calls["n"] >= 2
     assert spark_rows(st_snap.read_snapshot_store(spark, run)) == \
