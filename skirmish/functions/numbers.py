@@ -22,11 +22,6 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def is_number(text: Column) -> Column:
-    """True when the trimmed text is a sheet number; null text gives false."""
-    return F.coalesce(trim_space(text).rlike(NUMBER_PATTERN), F.lit(False))
-
-
 def parse_number(text: Column, type_name: str = "bigint") -> Column:
     """The truncated integer value of a sheet number, or null if it fails.
 

@@ -8,22 +8,28 @@ under the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import activity as ac
+from .operators import audit as au
 from .operators import board as bd
 from .operators import entities as en
 from .operators import hitpoints as hp
 from .operators import lifecycle as lc
 from .operators import membership as mb
 from .operators import replay as rp
+from .operators import report as re
 from .operators import risk as rk
 from .operators import rosters as ro
 from .operators import turns as tn
 from .operators.validation import validate_requests as _validate
 from .plans.model import EncounterModel
+from .plans.updates import BOARD_STORE_SCHEMA, update_board
 from .schemas import REQUEST_LOGS, TABLES
 from .session import materialize, scratch_path
 from .sources import rosters as rs
@@ -38,7 +44,10 @@ from .streaming import snapshot as st_snap
 from .streaming import turns as st_turns
 
 
-CURSOR_TABLES = ["pool_rows", "snapshot_rows", *REQUEST_LOGS]
+#: Tables whose encounters count as known; restarts alone make none.
+ENCOUNTER_TABLES = ["pool_rows", "snapshot_rows", *REQUEST_LOGS]
+
+BOARD_CUTOFFS = (datetime(2026, 5, 1, tzinfo=timezone.utc), datetime(2026, 9, 1, tzinfo=timezone.utc))
 
 _MODELS: dict[tuple, EncounterModel] = {}
 
@@ -241,6 +250,12 @@ def revivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return hp.revivals(_model(spark, data_dir).history)
 
 
+def participant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns of everyone who took part, what happened in them, and what they suffered."""
+    m = _model(spark, data_dir)
+    return re.participant_report(m.stays, m.attributed, m.history, chunk_bits=m.chunk_bits)
+
+
 def encounter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing and downed participants per encounter and kind."""
     return hp.encounter_outcomes(_model(spark, data_dir).final_hp)
@@ -288,7 +303,7 @@ def sort_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_encounters(m: EncounterModel) -> DataFrame:
-    return en.encounter_ids([m.inputs.table(n) for n in TABLES])
+    return en.encounter_ids([m.inputs.table(n) for n in ENCOUNTER_TABLES])
 
 
 def encounter_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +399,7 @@ def approx_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encounter's round, who acted last and who acts next."""
     m = _model(spark, data_dir)
-    encounters = reduce(DataFrame.union, [m.inputs.table(name).select("encounter_id") for name in CURSOR_TABLES])
+    encounters = reduce(DataFrame.union, [m.inputs.table(name).select("encounter_id") for name in ENCOUNTER_TABLES])
     return tn.encounter_cursors(encounters.distinct(), m.stays, m.attributed, chunk_bits=m.chunk_bits)
 
 
@@ -447,6 +462,26 @@ def checkpoint_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def audit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every saved active list agrees with the requests made until it was saved."""
+    m = _model(spark, data_dir)
+    saved = m.inputs.snapshot_rows
+    return au.audit_snapshots(saved, sn.restore_snapshots(saved, newest_only=False), m.stays, m.baseline, m.history)
+
+
+def update_boards(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = BOARD_CUTOFFS,
+                  store_path: str | None = None) -> DataFrame:
+    """Bring a stored board up to date in successive runs, one up to each cutoff and one for the rest.
+
+    Runs that the store at ``store_path`` (by default a fresh one) already
+    holds are not repeated.
+    """
+    store = st.VersionedStore(spark, store_path or scratch_path(spark, "board_store"), BOARD_STORE_SCHEMA)
+    for run, (since, until) in enumerate(pairwise([None, *cutoffs, None]), 1):
+        update_board(store, data_dir, run, since, until)
+    return store.read()
+
+
 # Streams ----------------------------------------------------------------------
 # Each job runs its stream over every request stored so far (an available-now
 # trigger), waits for it, and returns the table the stream wrote, read back.
@@ -522,16 +557,19 @@ def knockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_rosters_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows stored by every accepted save request, read back from the store."""
     m = _model(spark, data_dir)
-    rows = lc.rosters_at_saves(m.known, m.stays, m.deleted, m.inputs.control_requests,
-                               chunk_bits=m.chunk_bits)
+    rows = rp.rosters_at_saves(m.folded)
     path = scratch_path(spark, "saved_rosters")
     rows.write.partitionBy("kind").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replay_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final entities of every encounter after replaying all requests, controls included."""
+    """Final rosters, active lists, saved lists and cursors after every request, controls included."""
+    m = _model(spark, data_dir)
+    return rp.replay_encounters(m.folded, m.inputs.hp_changes, chunk_bits=m.chunk_bits)
+
+
+def control_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each load, save, reset and restart took effect, and what it left."""
     m = _model(spark, data_dir)
-    saves = sn.restore_snapshots(m.inputs.snapshot_rows, newest_only=False)
-    logs = {name: m.inputs.table(name) for name in REQUEST_LOGS}
-    return rp.replay_encounters(m.roster, saves, logs, chunk_bits=m.chunk_bits)
+    return rp.control_outcomes(m.fold([*rp.MEMBERSHIP_LOGS, "restarts"]))

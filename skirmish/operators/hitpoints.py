@@ -78,14 +78,19 @@ def final_hitpoints(participants: DataFrame, baseline: DataFrame,
                     status_of(hp).alias("status")))
 
 
-def damage_summary(stays: DataFrame, history: DataFrame) -> DataFrame:
-    """Damage asked for and landed, overkill, healing and knockdowns per stay."""
+def damage_sums(history: DataFrame, by: list[str]) -> DataFrame:
+    """Damage asked for and landed, healing and knockdowns of the changes, grouped by ``by``."""
     delta, prev, hp = F.col("delta"), F.col("previous"), F.col("hitpoints")
-    sums = history.groupBy(*STAY).agg(
+    return history.groupBy(*by).agg(
         F.sum(F.when(delta < 0, -delta).otherwise(0)).alias("damage_requested"),
         F.sum(F.when(hp < prev, prev - hp).otherwise(0)).alias("damage_applied"),
         F.sum(F.when(delta > 0, delta).otherwise(0)).alias("healing"),
         F.sum(F.when((prev > 0) & (hp == 0), 1).otherwise(0)).alias("downs"))
+
+
+def damage_summary(stays: DataFrame, history: DataFrame) -> DataFrame:
+    """Damage asked for and landed, overkill, healing and knockdowns per stay."""
+    sums = damage_sums(history, STAY)
     zero = F.lit(0).cast("bigint")
     out = stays.select(*STAY).join(sums, STAY, "left")
     req = F.coalesce(F.col("damage_requested"), zero)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.scan import DEFAULT_CHUNK_BITS, running_sums
 from ..schemas import KEY
 from ..sources.requests import distinct_requests
 
@@ -51,41 +50,3 @@ def reset_requests(control_requests: DataFrame) -> DataFrame:
     """Distinct reset requests (``encounter_id, ts``)."""
     return (distinct_requests(control_requests.where(F.col("op") == "reset"))
             .select("encounter_id", "ts"))
-
-
-def rosters_at_saves(known: DataFrame, stays: DataFrame, deleted: DataFrame,
-                     control_requests: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
-    """The roster rows each accepted save request stores.
-
-    Rosters may only be saved while nobody is active, so a save counts only
-    when the encounter has no open stay at that moment; the number of open
-    stays at each save is a running sum of +1 (enrolment) and -1
-    (withdrawal) over the encounter's requests, taken with the chunked scan.
-    An accepted save stores every entity that exists then -- spawned before
-    it and not yet deleted -- with its baseline hit points: with nobody
-    active, every entity's hit points are its baseline, so refreshing the
-    baselines from the saved rows leaves them as they are.
-    """
-    saves = (distinct_requests(control_requests.where(F.col("op") == "save"))
-             .select("encounter_id", "request_id", "ts"))
-    enter = stays.select("encounter_id", F.col("enrol_request_id").alias("request_id"),
-                         F.lit(1).alias("step"), F.lit(None).cast("timestamp").alias("ts"))
-    leave = (stays.where(F.col("withdraw_request_id").isNotNull())
-             .select("encounter_id", F.col("withdraw_request_id").alias("request_id"),
-                     F.lit(-1).alias("step"), F.lit(None).cast("timestamp").alias("ts")))
-    marks = saves.select("encounter_id", "request_id", F.lit(0).alias("step"), "ts")
-    counted = running_sums(enter.unionByName(leave).unionByName(marks), ["encounter_id"],
-                           "request_id", {"active": F.col("step")}, chunk_bits=chunk_bits)
-    accepted = (counted.where((F.col("step") == 0) & (F.col("active") == 0))
-                .select("encounter_id", F.col("request_id").alias("save_request_id"),
-                        F.col("ts").alias("saved_at")))
-    gone = deleted.select("encounter_id", F.lit("creature").alias("kind"), "entity_id",
-                          F.col("request_id").alias("_deleted_at"))
-    entities = known.join(gone, KEY, "left")
-    return (accepted.join(entities, "encounter_id", "inner")
-            .where((F.col("spawn_request_id").isNull()
-                    | (F.col("spawn_request_id") < F.col("save_request_id")))
-                   & (F.col("_deleted_at").isNull()
-                      | (F.col("_deleted_at") > F.col("save_request_id"))))
-            .select("encounter_id", "save_request_id", "saved_at", *KEY[1:], "name",
-                    "armor_class", "hitpoints"))

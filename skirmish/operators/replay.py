@@ -1,4 +1,4 @@
-"""Replaying every request of an encounter, loads, saves and resets included.
+"""Replaying every request of an encounter, loads, saves, resets and restarts included.
 
 Rules, in ``request_id`` order per encounter:
 
@@ -13,273 +13,256 @@ Rules, in ``request_id`` order per encounter:
   is active, the cursor is dropped and saved lists up to now are cleared;
 * load -- only while nobody is active: the stored rosters come back and the
   newest saved list made before the load (and after the last reset) becomes
-  the active list with its saved hit points, initiatives and marker; saved
-  participants missing from the rosters join with their saved values;
+  the active list with its saved names, armor, hit points, initiatives and
+  marker; a restored participant keeps the saved name and armor when it
+  leaves, and one without a stored baseline leaves with its saved hit points;
+* restart -- as a load that is never refused: open stays close first;
 * hit-point changes apply to the stay open at their request, with the zero
   floor; turn requests follow the successor rule, continuing from a loaded
   marker in round 1.
 
-Only spawns, membership and control requests need to be folded in order:
-one Arrow call per partition folds them for all its encounters, emitting
-the stays and the final entities. Hit-point changes then go through the
-chunked floored scan per stay, and turn requests are counted per segment
-between folded requests, so the large logs are never gathered by encounter.
+Only spawns, membership and control requests need to be folded in order,
+one encounter at a time. Hit-point changes then go through the chunked
+floored scan per stay, and turn requests are counted per segment between
+folded requests, so the large logs are never gathered by encounter.
 """
 
 from __future__ import annotations
 
 import bisect
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..plans.scan import DEFAULT_CHUNK_BITS, floored_running_values, running_sums
 from ..schemas import CREATURE, KEY
 from ..session import materialize
 from .validation import accepted_spawns, enrol_reject_reason
 
-_IN = T.StructType([
-    T.StructField("encounter_id", T.LongType()), T.StructField("row_type", T.StringType()),
-    T.StructField("order_no", T.LongType()), T.StructField("request_id", T.LongType()),
-    T.StructField("ts_us", T.LongType()), T.StructField("op", T.StringType()),
-    T.StructField("kind", T.StringType()), T.StructField("entity_id", T.LongType()),
-    T.StructField("name", T.StringType()), T.StructField("armor_class", T.IntegerType()),
-    T.StructField("hitpoints", T.LongType()), T.StructField("initiative", T.IntegerType()),
-    T.StructField("amount", T.IntegerType()), T.StructField("invalid", T.BooleanType()),
-    T.StructField("is_current", T.BooleanType()), T.StructField("advances", T.LongType())])
-
-OUT = T.StructType([
-    T.StructField("encounter_id", T.LongType()), T.StructField("row_type", T.StringType()),
-    T.StructField("kind", T.StringType()), T.StructField("entity_id", T.LongType()),
-    T.StructField("state", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("armor_class", T.IntegerType()), T.StructField("hitpoints", T.LongType()),
-    T.StructField("initiative", T.IntegerType()), T.StructField("open_rid", T.LongType()),
-    T.StructField("close_rid", T.LongType()), T.StructField("is_current", T.BooleanType()),
-    T.StructField("round_no", T.LongType())])
-_OUT_ARROW = pa.schema([pa.field(f.name, {"LongType": pa.int64(), "StringType": pa.string(),
-                                          "IntegerType": pa.int32(), "BooleanType": pa.bool_()}
-                                 [type(f.dataType).__name__]) for f in OUT.fields])
+#: What the fold writes: stays, entities, cursors, control outcomes and stored roster rows.
+FOLDED = ("encounter_id bigint, row_type string, kind string, entity_id bigint, state string, name string, "
+          "armor_class int, hitpoints bigint, initiative int, open_rid bigint, close_rid bigint, "
+          "is_current boolean, round_no bigint, request_id bigint, op string, applied boolean, "
+          "available bigint, active bigint, ts timestamp")
+ROWS_AT_ONCE = 10_000
+MEMBERSHIP_LOGS = ["spawn_requests", "enrol_requests", "withdraw_requests", "delete_requests", "control_requests"]
 
 
 class _Encounter:
     """Live state of one encounter while its folded requests are applied."""
 
-    def __init__(self, stored: dict):
-        self.stored = dict(stored)
-        self.live: dict = {}
-        self.members: dict = {}
-        self.stays: list = []
+    def __init__(self, stored: dict, saves: dict):
+        self.stored, self.saves = stored, saves
+        self.stays: list[dict] = []
         self.open: dict = {}
-        self.cursor = None
-        self.round = 1
-        self.cleared_us = None
+        self.cleared = None
         self._reload()
 
-    def _reload(self):
-        self.live = {k: {"name": v[0], "ac": v[1], "base": v[2], "state": "available",
-                         "init": None} for k, v in self.stored.items()}
+    def _reload(self, rid: int | None = None) -> None:
+        """Everybody stored is available and nobody is active."""
+        for stay in self.open.values():
+            stay["close_rid"] = rid
+        self.open, self.members = {}, {}
+        self.live = {who: {**values, "state": "available"} for who, values in self.stored.items()}
+        self._forget_turns()
 
-    def _close_all(self, rid):
-        for entity, index in self.open.items():
-            self.stays[index][4] = rid
-        self.open = {}
-        self.members = {}
-        self.cursor, self.round = None, 1
+    def _forget_turns(self) -> None:
+        self.cursor, self.actor, self.round = None, None, 1
 
-    def _open(self, entity, key, start, init, rid):
-        self.members[key] = entity
-        self.open[entity] = len(self.stays)
-        self.stays.append([entity, rid, start, init, None, key])
-        self.live[entity].update(state="active", init=init, key=key)
+    def _enter(self, who: tuple, key: tuple, hitpoints: int, rid: int) -> None:
+        self.members[key] = who
+        self.live[who].update(state="active", initiative=-key[0], key=key)
+        self.open[who] = {"row_type": "stay", "kind": who[0], "entity_id": who[1], "hitpoints": hitpoints,
+                          "initiative": -key[0], "open_rid": rid}
+        self.stays.append(self.open[who])
 
-    def advance(self, count):
+    def saved_list(self, until=None) -> list[dict]:
+        """The newest saved list after the last reset and not after ``until``."""
+        usable = [at for at in self.saves if (until is None or at <= until)
+                  and (self.cleared is None or at > self.cleared)]
+        return self.saves[max(usable)] if usable else []
+
+    def advance(self, count: int) -> None:
         keys = sorted(self.members)
         if not count or not keys:
             return
-        n = len(keys)
-        p, r = (0, 1) if self.cursor is None else (bisect.bisect_right(keys, self.cursor), self.round)
-        last = p + count - 1
-        self.cursor, self.round = keys[last % n], r + last // n
-
-    def apply(self, ev, saves):
-        op, rid, ts = ev["op"], ev["request_id"], ev["ts_us"]
-        entity = (ev["kind"], ev["entity_id"])
-        if op == "spawn":
-            live_ids = [k[1] for k, v in self.live.items() if v["state"] != "deleted"]
-            top = max(live_ids, default=0)
-            amount = ev["amount"]
-            for i in range(1, amount + 1):
-                name = ev["name"] if amount == 1 else f"{ev['name']} {i}"
-                self.live[(CREATURE, top + i)] = {"name": name, "ac": ev["armor_class"],
-                                                  "base": ev["hitpoints"], "state": "available",
-                                                  "init": None}
-        elif op == "enrol":
-            current = self.live.get(entity)
-            if not ev["invalid"] and current and current["state"] == "available":
-                self._open(entity, (-ev["initiative"], rid, 0), current["base"],
-                           ev["initiative"], rid)
-        elif op == "withdraw":
-            current = self.live.get(entity)
-            if current and current["state"] == "active":
-                self.stays[self.open.pop(entity)][4] = rid
-                del self.members[current["key"]]
-                current.update(state="available", init=None)
-                if not self.members:
-                    self.cursor, self.round = None, 1
-        elif op == "delete":
-            current = self.live.get((CREATURE, ev["entity_id"]))
-            if current and current["state"] == "available":
-                current["state"] = "deleted"
-        elif op == "save" and not self.members:
-            self.stored = {k: (v["name"], v["ac"], v["base"]) for k, v in self.live.items()
-                           if v["state"] != "deleted"}
-        elif op == "reset":
-            self._close_all(rid)
-            self._reload()
-            self.cleared_us = ts
-        elif op == "load" and not self.members:
-            self._reload()
-            usable = [s for s in saves if s <= ts and (self.cleared_us is None or s > self.cleared_us)]
-            if usable:
-                for row in saves[max(usable)]:
-                    saved = (row["kind"], row["entity_id"])
-                    if saved not in self.live:
-                        self.live[saved] = {"name": row["name"], "ac": row["armor_class"],
-                                            "base": row["hitpoints"], "state": "available",
-                                            "init": None}
-                    key = (-row["initiative"], rid, row["order_no"])
-                    self._open(saved, key, row["hitpoints"], row["initiative"], rid)
-                    if row["is_current"]:
-                        self.cursor, self.round = key, 1
-
-
-def _fold(rows: list[dict]) -> list[tuple]:
-    encounter = rows[0]["encounter_id"]
-    stored = {(r["kind"], r["entity_id"]): (r["name"], r["armor_class"], r["hitpoints"])
-              for r in rows if r["row_type"] == "roster"}
-    saves: dict = {}
-    for r in sorted((r for r in rows if r["row_type"] == "save"), key=lambda r: r["order_no"]):
-        saves.setdefault(r["ts_us"], []).append(r)
-    events = sorted((r for r in rows if r["row_type"] == "event"), key=lambda r: r["order_no"])
-    advances = {r["order_no"]: r["advances"] for r in rows if r["row_type"] == "segment"}
-    state = _Encounter(stored)
-    for seg in range(len(events) + 1):
-        state.advance(advances.get(seg, 0))
-        if seg < len(events):
-            state.apply(events[seg], saves)
-    out = []
-    for entity, start, init, open_rid, close_rid in (
-            (s[0], s[2], s[3], s[1], s[4]) for s in state.stays):
-        out.append((encounter, "stay", *entity, None, None, None, start, init, open_rid,
-                    close_rid, None, None))
-    for entity, v in state.live.items():
-        if v["state"] == "deleted":
-            continue
-        current = v["state"] == "active" and state.cursor == v.get("key")
-        out.append((encounter, "entity", *entity, v["state"], v["name"], v["ac"], v["base"],
-                    v["init"] if v["state"] == "active" else None, None, None,
-                    bool(current), state.round))
-    return out
-
-
-def fold_partition(batches):
-    """Fold every encounter of one partition (rows clustered by encounter)."""
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches).to_pylist()
-    start = 0
-    for i in range(1, len(rows) + 1):
-        if i == len(rows) or rows[i]["encounter_id"] != rows[start]["encounter_id"]:
-            out = _fold(rows[start:i])
-            if out:
-                yield pa.RecordBatch.from_pylist(
-                    [dict(zip(OUT.fieldNames(), r)) for r in out], schema=_OUT_ARROW)
-            start = i
-
-
-def _null(name: str, dtype: str):
-    return F.lit(None).cast(dtype).alias(name)
-
-
-def replay_encounters(roster: DataFrame, saves: DataFrame, logs: dict[str, DataFrame],
-                      chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
-    """Final entities of every encounter after replaying all of its requests.
-
-    ``roster`` is the typed stored roster, ``saves`` every saved list restored
-    (``restore_snapshots(..., newest_only=False)``) and ``logs`` the seven
-    request logs. Returns ``encounter_id, kind, entity_id, state, name,
-    armor_class, hitpoints, initiative, is_current, round_no`` for every
-    entity that is not deleted.
+        place = 0 if self.cursor is None else bisect.bisect_right(keys, self.cursor)
+        rounds, last = divmod(place + count - 1, len(keys))
+        self.round += rounds
+        self.cursor, self.actor = keys[last], self.members[keys[last]]
+
+    def spawn(self, request: dict) -> None:
+        top = max((who[1] for who, v in self.live.items() if v["state"] != "deleted"), default=0)
+        for i in range(1, request["amount"] + 1):
+            name = request["name"] if request["amount"] == 1 else f"{request['name']} {i}"
+            self.live[CREATURE, top + i] = {"name": name, "armor_class": request["armor_class"],
+                                            "hitpoints": request["hitpoints"], "state": "available"}
+
+    def enrol(self, request: dict) -> None:
+        who = request["kind"], request["entity_id"]
+        found = self.live.get(who)
+        if not request["invalid"] and found and found["state"] == "available":
+            self._enter(who, (-request["initiative"], request["request_id"], 0), found["hitpoints"],
+                        request["request_id"])
+
+    def withdraw(self, request: dict) -> None:
+        who = request["kind"], request["entity_id"]
+        if who in self.open:
+            self.open.pop(who)["close_rid"] = request["request_id"]
+            del self.members[self.live[who]["key"]]
+            self.live[who]["state"] = "available"
+            if not self.members:
+                self._forget_turns()
+
+    def delete(self, request: dict) -> None:
+        found = self.live.get((CREATURE, request["entity_id"]))
+        if found and found["state"] == "available":
+            found["state"] = "deleted"
+
+    def control(self, request: dict) -> bool:
+        """Apply a control request or restart unless it is refused."""
+        op, rid = request["op"], request["request_id"]
+        if op not in ("reset", "restart") and (self.members or op not in ("save", "load")):
+            return False
+        if op == "save":
+            self.stored = {who: {c: v[c] for c in ("name", "armor_class", "hitpoints")}
+                           for who, v in self.live.items() if v["state"] != "deleted"}
+            return True
+        self._reload(rid)
+        if op == "reset":
+            self.cleared = request["ts"]
+            return True
+        for row in self.saved_list(request["ts"]):
+            who = row["kind"], row["entity_id"]
+            found = self.live.setdefault(who, {"hitpoints": row["hitpoints"]})
+            found.update(name=row["name"], armor_class=row["armor_class"])
+            key = -row["initiative"], rid, row["order_no"]
+            self._enter(who, key, row["hitpoints"], rid)
+            if row["is_current"]:
+                self.cursor, self.actor = key, who
+        return True
+
+    def count(self, state: str) -> int:
+        return sum(v["state"] == state for v in self.live.values())
+
+
+def _entity_row(row_type: str, who: tuple, values: dict, **more) -> dict:
+    return {"row_type": row_type, "kind": who[0], "entity_id": who[1], "name": values["name"],
+            "armor_class": values["armor_class"], "hitpoints": values["hitpoints"], **more}
+
+
+def fold_encounter(rows: list[dict]) -> Iterator[dict]:
+    """Fold the requests of one encounter; yields rows of ``FOLDED`` without the encounter."""
+    parts: dict[str, list[dict]] = {"roster": [], "save": [], "request": [], "segment": []}
+    for row in rows:
+        parts[row["row_type"]].append(row)
+    saves: dict = {row["ts"]: [] for row in parts["save"]}
+    for row in sorted((r for r in parts["save"] if r["kind"]), key=itemgetter("order_no")):
+        saves[row["ts"]].append(row)
+    turns = {row["order_no"]: row["amount"] for row in parts["segment"]}
+    now = _Encounter({(r["kind"], r["entity_id"]): {c: r[c] for c in ("name", "armor_class", "hitpoints")}
+                      for r in parts["roster"]}, saves)
+    now.advance(turns.get(0, 0))
+    steps = {"spawn": now.spawn, "enrol": now.enrol, "withdraw": now.withdraw, "delete": now.delete}
+    for number, request in enumerate(sorted(parts["request"], key=itemgetter("request_id")), 1):
+        if request["state"] in steps:
+            steps[request["state"]](request)
+        else:
+            made = {c: request[c] for c in ("request_id", "op", "ts")}
+            applied = now.control(request)
+            yield {"row_type": "control", **made, "applied": applied, "available": now.count("available"),
+                   "active": now.count("active")}
+            if applied and request["op"] == "save":
+                for who, values in now.stored.items():
+                    yield _entity_row("stored", who, values, **made)
+        now.advance(turns.get(number, 0))
+    yield from now.stays
+    for who, values in now.live.items():
+        if values["state"] != "deleted":
+            active = values["state"] == "active"
+            yield _entity_row("entity", who, values, state=values["state"], round_no=now.round,
+                              initiative=values["initiative"] if active else None,
+                              is_current=active and values["key"] == now.cursor)
+    for row in now.saved_list():
+        yield _entity_row("entity", (row["kind"], row["entity_id"]), row, state="saved",
+                          initiative=row["initiative"], is_current=row["is_current"])
+    kind, entity_id = now.actor or (None, None)
+    yield {"row_type": "entity", "kind": kind, "entity_id": entity_id, "state": "cursor", "round_no": now.round}
+
+
+def fold_requests(roster: DataFrame, snapshot_rows: DataFrame, saves: DataFrame, logs: dict[str, DataFrame],
+                  chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """Fold the small request logs of every encounter (columns ``FOLDED``).
+
+    ``roster`` is the typed stored roster, ``snapshot_rows`` the saved lists
+    and ``saves`` all of them restored (``restore_snapshots(...,
+    newest_only=False)``). ``logs`` holds the request logs by name;
+    ``turn_advances`` and ``restarts`` may be left out.
     """
-    def event(df, op, kind, entity_id, init="initiative", invalid=None, name=None, ac=None,
-              hp=None, amount=None):
-        return df.select(
-            "encounter_id", F.lit("event").alias("row_type"), "request_id",
-            F.unix_micros("ts").alias("ts_us"), F.lit(op).alias("op") if op else F.col("op"),
-            kind.alias("kind"), entity_id.alias("entity_id"),
-            (F.col(name) if name else _null("name", "string")).alias("name"),
-            (F.col(ac) if ac else _null("armor_class", "int")).alias("armor_class"),
-            (F.col(hp) if hp else _null("hitpoints", "bigint")).alias("hitpoints"),
-            (F.col(init) if init else _null("initiative", "int")).alias("initiative"),
-            (F.col(amount) if amount else _null("amount", "int")).alias("amount"),
-            (invalid if invalid is not None else F.lit(False)).alias("invalid"))
     enrol = logs["enrol_requests"]
-    events = (event(enrol, "enrol", F.col("kind"), F.col("entity_id"),
-                    invalid=enrol_reject_reason(enrol).isNotNull())
-              .unionByName(event(logs["withdraw_requests"], "withdraw", F.col("kind"),
-                                 F.col("entity_id"), init=None))
-              .unionByName(event(logs["delete_requests"], "delete", F.lit(CREATURE),
-                                 F.col("entity_id"), init=None))
-              .unionByName(event(accepted_spawns(logs["spawn_requests"]), "spawn",
-                                 F.lit(None).cast("string"), F.lit(None).cast("bigint"),
-                                 init=None, name="name", ac="armor_class", hp="hitpoints",
-                                 amount="amount"))
-              .unionByName(event(logs["control_requests"], None, F.lit(None).cast("string"),
-                                 F.lit(None).cast("bigint"), init=None)))
-    adv = logs["turn_advances"].select("encounter_id", "request_id")
-    both = (events.select("encounter_id", "request_id", F.lit(1).alias("is_event"))
-            .unionByName(adv.select("encounter_id", "request_id", F.lit(0).alias("is_event"))))
-    scanned = materialize(running_sums(both, ["encounter_id"], "request_id",
-                                       {"order_no": F.col("is_event").cast("bigint")},
-                                       chunk_bits=chunk_bits, distinct=True), "replay_order")
-    ordered = events.dropDuplicates(["request_id"]).join(
-        scanned.where("is_event = 1").select("encounter_id", "request_id",
-                                              (F.col("order_no") - 1).alias("order_no")),
-        ["encounter_id", "request_id"])
-    segments = (scanned.where("is_event = 0").groupBy("encounter_id", "order_no")
-                .agg(F.count(F.lit(1)).alias("advances")))
-    cols = _IN.fieldNames()
-    fold_in = (ordered.select(*[c if c in ordered.columns else _null(c, _IN[c].dataType.simpleString())
-                                for c in cols])
-               .unionByName(roster.select(
-                   "encounter_id", F.lit("roster").alias("row_type"),
-                   *[_null(c, _IN[c].dataType.simpleString()) for c in ("order_no", "request_id",
-                                                                        "ts_us", "op")],
-                   "kind", "entity_id", "name", "armor_class", "hitpoints",
-                   *[_null(c, _IN[c].dataType.simpleString()) for c in ("initiative", "amount",
-                                                                        "invalid", "is_current",
-                                                                        "advances")]))
-               .unionByName(saves.select(
-                   "encounter_id", F.lit("save").alias("row_type"),
-                   F.col("pos").alias("order_no"), _null("request_id", "bigint"),
-                   F.unix_micros("saved_at").alias("ts_us"), _null("op", "string"), "kind",
-                   "entity_id", "name", "armor_class", "hitpoints", "initiative",
-                   _null("amount", "int"), _null("invalid", "boolean"), "is_current",
-                   _null("advances", "bigint")))
-               .unionByName(segments.select(
-                   "encounter_id", F.lit("segment").alias("row_type"), "order_no",
-                   *[_null(c, _IN[c].dataType.simpleString()) for c in cols[3:15]],
-                   "advances")))
-    folded = materialize(fold_in.repartition("encounter_id")
-                         .sortWithinPartitions("encounter_id")
-                         .mapInArrow(fold_partition, OUT), "replay_fold")
-    stays = folded.where(F.col("row_type") == "stay").select(
-        "encounter_id", "kind", "entity_id", "open_rid", "close_rid",
-        F.col("hitpoints").alias("start_hitpoints"))
-    changes = (logs["hp_changes"].where(F.col("delta").isNotNull())
+    control = logs["control_requests"].select("encounter_id", "request_id", "ts", "op")
+    if "restarts" in logs:
+        control = control.unionByName(logs["restarts"].select("encounter_id", "request_id", "ts",
+                                                              F.lit("restart").alias("op")))
+    request = ["encounter_id", "request_id"]
+    parts = {"spawn": accepted_spawns(logs["spawn_requests"]).select(*request, "name", "armor_class", "hitpoints",
+                                                                     "amount"),
+             "enrol": enrol.select(*request, "kind", "entity_id", "initiative",
+                                   enrol_reject_reason(enrol).isNotNull().alias("invalid")),
+             "withdraw": logs["withdraw_requests"].select(*request, "kind", "entity_id"),
+             "delete": logs["delete_requests"].select(*request, "entity_id"),
+             "control": control}
+    requests = None
+    for state, rows in parts.items():
+        rows = rows.dropDuplicates(["request_id"]).withColumns({"row_type": F.lit("request"), "state": F.lit(state)})
+        requests = rows if requests is None else requests.unionByName(rows, allowMissingColumns=True)
+    rows = [requests,
+            roster.select(F.lit("roster").alias("row_type"), *KEY, "name", "armor_class", "hitpoints"),
+            saves.select(F.lit("save").alias("row_type"), *KEY, "name", "armor_class", "hitpoints", "initiative",
+                         "is_current", F.col("pos").alias("order_no"), F.col("saved_at").alias("ts")),
+            # A save whose rows were all refused still is the newest save.
+            snapshot_rows.select("encounter_id", F.col("saved_at").alias("ts")).distinct()
+            .withColumn("row_type", F.lit("save"))]
+    if "turn_advances" in logs:
+        both = (requests.select(*request, F.lit(1).alias("folded"))
+                .unionByName(logs["turn_advances"].select(*request, F.lit(0).alias("folded"))))
+        placed = running_sums(both, ["encounter_id"], "request_id", {"order_no": F.col("folded").cast("bigint")},
+                              chunk_bits=chunk_bits, distinct=True)
+        rows.append(placed.where("folded = 0").groupBy("encounter_id", "order_no")
+                    .agg(F.count(F.lit(1)).cast("int").alias("amount")).withColumn("row_type", F.lit("segment")))
+    together = rows[0]
+    for more in rows[1:]:
+        together = together.unionByName(more, allowMissingColumns=True)
+    schema = pa.schema([(f.name, {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
+                                  "boolean": pa.bool_(), "timestamp": pa.timestamp("us", "UTC")}
+                        [f.dataType.simpleString()]) for f in together.sparkSession.createDataFrame([], FOLDED).schema])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (row for batch in batches for row in batch.to_pylist())
+        out = ({"encounter_id": encounter, **row} for encounter, own in groupby(arriving, itemgetter("encounter_id"))
+               for row in fold_encounter(list(own)))
+        while part := list(islice(out, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(part, schema=schema)
+
+    return materialize(together.repartition("encounter_id").sortWithinPartitions("encounter_id")
+                       .mapInArrow(fold, FOLDED), "replay_fold")
+
+
+def replay_encounters(folded: DataFrame, hp_changes: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """What every encounter ends with after all of its requests.
+
+    ``folded`` comes from ``fold_requests``. ``state`` tells the rows apart:
+    ``available`` and ``active`` entities with their current values, ``saved``
+    rows of the saved list that a load would restore, and one ``cursor`` row
+    per encounter with its round and last actor (null if there is none).
+    """
+    stays = folded.where("row_type = 'stay'").select(*KEY, "open_rid", "close_rid",
+                                                     F.col("hitpoints").alias("start_hitpoints"))
+    changes = (hp_changes.where(F.col("delta").isNotNull())
                .select(*KEY, "request_id", "delta")
                .join(stays, KEY, "inner")
                .where((F.col("request_id") > F.col("open_rid"))
@@ -290,8 +273,20 @@ def replay_encounters(roster: DataFrame, saves: DataFrame, logs: dict[str, DataF
     open_now = (stays.where(F.col("close_rid").isNull())
                 .join(last, [*KEY, "open_rid"], "left")
                 .select(*KEY, F.coalesce("_last", "start_hitpoints").alias("_current")))
-    entities = folded.where(F.col("row_type") == "entity")
     hp = F.when(F.col("state") == "active", F.col("_current")).otherwise(F.col("hitpoints"))
-    return (entities.join(open_now, KEY, "left")
+    return (folded.where("row_type = 'entity'").join(open_now, KEY, "left")
             .select(*KEY, "state", "name", "armor_class", hp.alias("hitpoints"), "initiative",
                     "is_current", "round_no"))
+
+
+def control_outcomes(folded: DataFrame) -> DataFrame:
+    """Whether each control request took effect, and how many entities it left available and active."""
+    return folded.where("row_type = 'control'").select("request_id", "encounter_id", "op", "applied", "available",
+                                                       "active")
+
+
+def rosters_at_saves(folded: DataFrame) -> DataFrame:
+    """The roster rows that each accepted save request stores."""
+    return folded.where("row_type = 'stored'").select(
+        "encounter_id", F.col("request_id").alias("save_request_id"), F.col("ts").alias("saved_at"), *KEY[1:],
+        "name", "armor_class", "hitpoints")

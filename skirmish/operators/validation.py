@@ -53,11 +53,6 @@ def validate_requests(enrol: DataFrame, spawn: DataFrame) -> DataFrame:
     return e.unionByName(s)
 
 
-def accepted_enrolments(enrol: DataFrame) -> DataFrame:
-    """Enrolments that pass the form bounds."""
-    return enrol.where(enrol_reject_reason(enrol).isNull())
-
-
 def accepted_spawns(spawn: DataFrame) -> DataFrame:
     """Defaulted spawn requests that pass the form bounds."""
     return with_spawn_defaults(spawn).where(spawn_reject_reason().isNull())

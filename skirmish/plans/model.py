@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import board as bd
 from ..operators import hitpoints as hp
 from ..operators import membership as mb
+from ..operators import replay as rp
 from ..operators import spawning as sp
 from ..operators import turns as tn
 from ..plans.scan import DEFAULT_CHUNK_BITS
@@ -113,6 +114,16 @@ class EncounterModel:
     def exported(self) -> DataFrame:
         return bd.export_tagged_table(self.board, tn.last_actors(self.attributed))
 
+    def fold(self, logs: list[str]) -> DataFrame:
+        """The replay that follows loads, saves and resets, over the named logs."""
+        saved = self.inputs.snapshot_rows
+        return rp.fold_requests(self.roster, saved, snapshots.restore_snapshots(saved, newest_only=False),
+                                {name: self.inputs.table(name) for name in logs}, chunk_bits=self.chunk_bits)
+
+    @cached_property
+    def folded(self) -> DataFrame:
+        return self.fold([*rp.MEMBERSHIP_LOGS, "turn_advances"])
+
     def checkpointed(self, saved: DataFrame) -> DataFrame:
         """The snapshot store after saving every encounter's final active list.
 

@@ -43,6 +43,7 @@ HP_CHANGES = _struct(*_REQUEST_HEAD, ("kind", _STR), ("entity_id", _LONG),
                      ("delta", _LONG), *_SESSION)
 TURN_ADVANCES = _struct(*_REQUEST_HEAD, *_SESSION)
 CONTROL_REQUESTS = _struct(*_REQUEST_HEAD, ("op", _STR), *_SESSION)
+RESTARTS = _struct(*_REQUEST_HEAD, *_SESSION)
 
 TABLES: dict[str, T.StructType] = {
     "pool_rows": POOL_ROWS,
@@ -54,6 +55,7 @@ TABLES: dict[str, T.StructType] = {
     "hp_changes": HP_CHANGES,
     "turn_advances": TURN_ADVANCES,
     "control_requests": CONTROL_REQUESTS,
+    "restarts": RESTARTS,
 }
 
 # Request logs and the request_type each one stands for.

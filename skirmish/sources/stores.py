@@ -135,10 +135,3 @@ def clear_reset_encounters(current: DataFrame, resets: DataFrame) -> DataFrame:
     return (current.join(latest, "encounter_id", "left")
             .where(F.col("_reset_ts").isNull() | (F.col("saved_at") > F.col("_reset_ts")))
             .drop("_reset_ts"))
-
-
-def replace_encounters(current: DataFrame, touched: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop every row of ``touched`` encounters and add ``rows`` in their place."""
-    kept = current.join(touched.select("encounter_id").distinct(), "encounter_id", "left_anti")
-    return kept.unionByName(rows)
-

@@ -70,14 +70,18 @@ def floored(start: int, deltas: list[int]) -> list[int]:
     return values
 
 
-def replay(roster, saves, logs) -> list[tuple]:
-    """Every request of every encounter, one at a time, loads, saves and resets included.
+def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], list[tuple]]:
+    """Every request of every encounter, one at a time, loads, saves, resets and restarts included.
 
-    ``roster`` holds typed stored rows, ``saves`` every restored saved list
-    (with ``saved_at``, ``pos``, ``is_current``) and ``logs`` the seven logs
-    as lists of dicts. Returns the final non-deleted entities as
+    ``roster`` holds typed stored rows, ``save_times`` the ``encounter_id``
+    and ``saved_at`` of every saved list, ``saves`` their restored rows (with
+    ``saved_at``, ``pos``, ``is_current``) and ``logs`` the request logs as
+    lists of dicts. Returns the final entities, saved lists and cursors as
     ``(encounter_id, kind, entity_id, state, name, armor_class, hitpoints,
-    initiative, is_current, round_no)``.
+    initiative, is_current, round_no)``, the outcomes of the control requests
+    as ``(request_id, encounter_id, op, applied, available, active)``, and the
+    stored rosters as ``(encounter_id, request_id, saved_at, kind, entity_id,
+    name, armor_class, hitpoints)``.
     """
     requests = defaultdict(dict)
     for name, rows in logs.items():
@@ -88,13 +92,15 @@ def replay(roster, saves, logs) -> list[tuple]:
         stored_by[r["encounter_id"]][(r["kind"], r["entity_id"])] = (
             r["name"], r["armor_class"], r["hitpoints"])
     saves_by = defaultdict(lambda: defaultdict(list))
+    for r in save_times:
+        saves_by[r["encounter_id"]][r["saved_at"]] = []
     for r in sorted(saves, key=lambda r: r["pos"]):
         saves_by[r["encounter_id"]][r["saved_at"]].append(r)
-    out = []
-    for enc in set(requests) | set(stored_by):
+    out, outcomes, kept = [], [], []
+    for enc in set(requests) | set(stored_by) | set(saves_by):
         stored = dict(stored_by[enc])
         live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
-        cursor, rnd, cleared = None, 1, None
+        cursor, rnd, cleared, actor = None, 1, None, None
 
         def active():
             return {v[5]: k for k, v in live.items() if v[3] == "active"}
@@ -108,6 +114,7 @@ def replay(roster, saves, logs) -> list[tuple]:
                     else:
                         later = [k for k in keys if k > cursor]
                         cursor, rnd = (later[0], rnd) if later else (keys[0], rnd + 1)
+                    actor = members[cursor]
             elif name == "hp_changes":
                 e = live.get((r["kind"], r["entity_id"]))
                 if e and e[3] == "active" and r["delta"] is not None:
@@ -134,33 +141,41 @@ def replay(roster, saves, logs) -> list[tuple]:
                 if e and e[3] == "active":
                     e[3], e[4] = "available", None
                     if not active():
-                        cursor, rnd = None, 1
+                        cursor, rnd, actor = None, 1, None
             elif name == "delete_requests":
                 e = live.get(("creature", r["entity_id"]))
                 if e and e[3] == "available":
                     e[3] = "deleted"
-            elif r["op"] == "save" and not active():
-                stored = {k: (v[0], v[1], v[2]) for k, v in live.items() if v[3] != "deleted"}
-            elif r["op"] == "reset":
-                live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
-                cursor, rnd, cleared = None, 1, r["ts"]
-            elif r["op"] == "load" and not active():
-                live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
-                usable = [s for s in saves_by[enc] if s <= r["ts"] and (cleared is None or s > cleared)]
-                if usable:
-                    for s in saves_by[enc][max(usable)]:
-                        k = (s["kind"], s["entity_id"])
-                        if k not in live:
-                            live[k] = [s["name"], s["armor_class"], s["hitpoints"], "available",
-                                       None, None, None]
-                        key = (-s["initiative"], rid, s["pos"])
-                        live[k][3:7] = ["active", s["initiative"], key, s["hitpoints"]]
+            else:
+                op, idle = r.get("op", "restart"), not active()
+                applied = op in ("reset", "restart") or idle and op in ("save", "load")
+                if applied and op == "save":
+                    stored = {k: (v[0], v[1], v[2]) for k, v in live.items() if v[3] != "deleted"}
+                    kept += [(enc, rid, r["ts"], *k, *v) for k, v in stored.items()]
+                elif applied:
+                    live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
+                    cursor, rnd, actor = None, 1, None
+                    if op == "reset":
+                        cleared = r["ts"]
+                    usable = [s for s in saves_by[enc] if s <= r["ts"] and (cleared is None or s > cleared)]
+                    for s in saves_by[enc][max(usable)] if usable and op != "reset" else []:
+                        k, key = (s["kind"], s["entity_id"]), (-s["initiative"], rid, s["pos"])
+                        leaves_with = live[k][2] if k in live else s["hitpoints"]
+                        live[k] = [s["name"], s["armor_class"], leaves_with, "active", s["initiative"], key,
+                                   s["hitpoints"]]
                         if s["is_current"]:
-                            cursor, rnd = key, 1
+                            cursor, actor = key, k
+                states = [v[3] for v in live.values()]
+                outcomes.append((rid, enc, op, applied, states.count("available"), states.count("active")))
         for (kind, eid), v in live.items():
             if v[3] == "deleted":
                 continue
             is_active = v[3] == "active"
             out.append((enc, kind, eid, v[3], v[0], v[1], v[6] if is_active else v[2],
                         v[4] if is_active else None, is_active and v[5] == cursor, rnd))
-    return out
+        usable = [s for s in saves_by[enc] if cleared is None or s > cleared]
+        for s in saves_by[enc][max(usable)] if usable else []:
+            out.append((enc, s["kind"], s["entity_id"], "saved", s["name"], s["armor_class"], s["hitpoints"],
+                        s["initiative"], s["is_current"], None))
+        out.append((enc, *(actor or (None, None)), "cursor", None, None, None, None, None, rnd))
+    return out, outcomes, kept
