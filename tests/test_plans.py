@@ -26,7 +26,7 @@ BATCH_JOBS = [
     "roster_summary", "roster_name_collisions", "roster_drift", "encounter_activity",
     "session_activity", "hourly_activity", "late_arrivals", "top_encounters_daily",
     "approx_distinct_sessions", "approx_damage_quantiles", "restore_encounters",
-    "replay_encounters",
+    "replay_encounters", "control_outcomes", "participant_report", "audit_snapshots",
 ]
 # Jobs whose work needs Python: a Unicode name key, and the turn fold.
 PYTHON_ALLOWED = {"roster_name_collisions", "attribute_turns", "rounds_per_encounter",
