@@ -36,7 +36,6 @@ from .sources import rosters as rs
 from .sources import snapshots as sn
 from .sources import stores as st
 from .sources.requests import distinct_requests
-from .sources.requests import ingest_requests as _ingest
 from .sources.tables import Inputs, table_path
 from .streaming import hitpoints as sh
 from .streaming import requests as sr
@@ -116,7 +115,7 @@ def import_tagged_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed row per distinct request of the seven logs and read the table back."""
-    return materialize(_ingest(Inputs(spark, data_dir)), "requests")
+    return _model(spark, data_dir).requests
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,27 +361,27 @@ def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request traffic per encounter."""
-    return ac.encounter_activity(_ingest(Inputs(spark, data_dir)))
+    return ac.encounter_activity(_model(spark, data_dir).requests)
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request traffic per client session."""
-    return ac.session_activity(_ingest(Inputs(spark, data_dir)))
+    return ac.session_activity(_model(spark, data_dir).requests)
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per encounter and UTC hour."""
-    return ac.hourly_activity(_ingest(Inputs(spark, data_dir)))
+    return ac.hourly_activity(_model(spark, data_dir).requests)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late requests per log and UTC day."""
-    return ac.late_arrivals(_ingest(Inputs(spark, data_dir)))
+    return ac.late_arrivals(_model(spark, data_dir).requests)
 
 
 def top_encounters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten busiest encounters."""
-    return ac.top_encounters_daily(_ingest(Inputs(spark, data_dir)))
+    return ac.top_encounters_daily(_model(spark, data_dir).requests)
 
 
 def approx_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,23 +427,23 @@ def reset_encounters(spark: SparkSession, data_dir: str, store_path: str | None
     return lc.reset_encounters(m.roster, control)
 
 
-def write_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_rosters(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store the current rosters as a new version and read them back."""
-    store = st.roster_store(spark, scratch_path(spark, "roster_store"))
+    store = st.roster_store(spark, store_path or scratch_path(spark, "roster_store"))
     return st.write_rosters(store, load_rosters(spark, data_dir))
 
 
-def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_snapshot(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge all saved lists into a snapshot store; newest save per encounter wins."""
-    store = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
+    store = st.snapshot_store(spark, store_path or scratch_path(spark, "snapshot_store"))
     store.write(st.merge_saves(store.read(), Inputs(spark, data_dir).snapshot_rows))
     return store.read()
 
 
-def clear_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def clear_snapshot(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Apply reset requests to the snapshot store."""
     i = Inputs(spark, data_dir)
-    store = st.snapshot_store(spark, scratch_path(spark, "snapshot_store"))
+    store = st.snapshot_store(spark, store_path or scratch_path(spark, "snapshot_store"))
     store.write(st.merge_saves(store.read(), i.snapshot_rows))
     store.write(st.clear_reset_encounters(store.read(), lc.reset_requests(i.control_requests)))
     return store.read()
@@ -485,6 +484,8 @@ def update_boards(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime
 # Streams ----------------------------------------------------------------------
 # Each job runs its stream over every request stored so far (an available-now
 # trigger), waits for it, and returns the table the stream wrote, read back.
+# ``root`` holds that table and the checkpoint: a second run on the same folder
+# goes on where the first ended. By default it is a fresh one.
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -492,55 +493,60 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Request table written by the streaming ingest."""
-    root = scratch_path(spark, "stream_ingest_requests")
+    root = root or scratch_path(spark, "stream_ingest_requests")
     _run(sr.start_ingest(spark, data_dir, f"{root}/requests", f"{root}/checkpoint"))
     return sr.read_ingested(spark, f"{root}/requests")
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly request counts maintained by the streaming aggregation."""
-    root = scratch_path(spark, "stream_hourly_activity")
+    root = root or scratch_path(spark, "stream_hourly_activity")
     _run(sr.start_hourly_activity(spark, data_dir, f"{root}/hourly", f"{root}/checkpoint"))
     return sr.read_hourly_activity(spark, f"{root}/hourly")
 
 
-def _hitpoint_stream(spark: SparkSession, data_dir: str):
-    """Run the hit-point stream once per model; it writes the history and the alerts."""
+def _hitpoint_stream(spark: SparkSession, data_dir: str, root: str | None):
+    """Run the hit-point stream, which writes the history and the alerts.
+
+    Without a ``root`` of their own, the jobs of one model share one run.
+    """
     m = _model(spark, data_dir)
-    root = getattr(m, "hitpoint_stream_root", None)
+    shared = getattr(m, "hitpoint_stream_root", None)
+    if root is None and shared:
+        return m, shared
+    own = root or scratch_path(spark, "stream_hitpoints")
+    _run(sh.start_hitpoints(spark, data_dir, m.stays, m.baseline, f"{own}/history",
+                            f"{own}/alerts", f"{own}/checkpoint"))
     if root is None:
-        root = scratch_path(spark, "stream_hitpoints")
-        _run(sh.start_hitpoints(spark, data_dir, m.stays, m.baseline, f"{root}/history",
-                                f"{root}/alerts", f"{root}/checkpoint"))
-        m.hitpoint_stream_root = root
-    return m, root
+        m.hitpoint_stream_root = own
+    return m, own
 
 
-def stream_hitpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hitpoints(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Final participants' hit points kept by the streaming job."""
-    m, root = _hitpoint_stream(spark, data_dir)
+    m, root = _hitpoint_stream(spark, data_dir, root)
     return sh.read_final_hitpoints(spark, f"{root}/history", m.participants, m.baseline)
 
 
-def stream_knockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_knockout_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Knockout alerts raised by the streaming job."""
-    _, root = _hitpoint_stream(spark, data_dir)
+    _, root = _hitpoint_stream(spark, data_dir, root)
     return sh.read_alerts(spark, f"{root}/alerts")
 
 
-def stream_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_turns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn attributions emitted by the streaming job."""
     m = _model(spark, data_dir)
-    root = scratch_path(spark, "stream_turns")
+    root = root or scratch_path(spark, "stream_turns")
     _run(st_turns.start_turns(spark, data_dir, m.known, f"{root}/turns", f"{root}/checkpoint"))
     return st_turns.read_turns(spark, f"{root}/turns")
 
 
-def stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Snapshot store after the streaming job has saved every request."""
-    root = scratch_path(spark, "stream_snapshot")
+    root = root or scratch_path(spark, "stream_snapshot")
     _run(st_snap.start_snapshot(spark, data_dir, data_dir, root, f"{root}/checkpoint",
                                 trigger={"availableNow": True}))
     return st_snap.read_snapshot_store(spark, root)

@@ -2,11 +2,11 @@
 
 Jobs share the same chain -- typed rosters, spawned creatures, known
 entities, baselines, the membership replay, hit-point history -- so it is
-built once here. Most tables are lazy DataFrames; the three that many
-branches read -- known entities, the membership log, the hit-point
-history and the attributed turns -- are written once as tables in the checkpoint folder when first
-used, so no plan recomputes them and a lost executor does not replay their
-lineage.
+built once here. Most tables are lazy DataFrames; those that many branches
+read -- the distinct requests, known entities, the replayed membership requests, the membership log,
+the hit-point history and the attributed turns -- are written once as tables
+in the checkpoint folder when first used, so no plan recomputes them and a
+lost executor does not replay their lineage.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ..operators import spawning as sp
 from ..operators import turns as tn
 from ..plans.scan import DEFAULT_CHUNK_BITS
 from ..sources import rosters, snapshots
-from ..sources.requests import distinct_requests
+from ..sources.requests import distinct_requests, ingest_requests
 from ..session import materialize
 from ..sources.tables import Inputs
 
@@ -47,6 +47,10 @@ class EncounterModel:
         return snapshots.restore_snapshots(self.inputs.snapshot_rows)
 
     # Requests ---------------------------------------------------------
+    @cached_property
+    def requests(self) -> DataFrame:
+        return materialize(ingest_requests(self.inputs), "requests")
+
     @cached_property
     def spawn_requests(self) -> DataFrame:
         return distinct_requests(self.inputs.spawn_requests)
@@ -66,8 +70,9 @@ class EncounterModel:
     @cached_property
     def replayed(self) -> DataFrame:
         i = self.inputs
-        return mb.replay_membership(self.known, i.enrol_requests, i.withdraw_requests,
-                                    i.delete_requests, chunk_bits=self.chunk_bits)
+        return materialize(mb.replay_membership(self.known, i.enrol_requests, i.withdraw_requests,
+                                                i.delete_requests, chunk_bits=self.chunk_bits),
+                           "membership_requests")
 
     @cached_property
     def stays(self) -> DataFrame:

@@ -1,16 +1,18 @@
 """Hit points kept current as changes stream in, and knockout alerts.
 
 Changes are applied per stay in ``request_id`` order even when they arrive
-late. State is grouped by encounter; each stay's part is split in two:
+late. State is grouped by encounter and a hash of the entity, so a busy
+encounter is spread over many groups; what a group keeps of a stay is split in
+two:
 
 * a sealed prefix -- the value and count after every change older than the
   watermark (no earlier change can still arrive), and
 * the pending changes newer than the watermark, at most two days' worth.
 
 Each batch merges the new changes into the pending list (dropping copies),
-re-applies the pending list from the sealed value, and emits every pending
-change with its recomputed values; the sink keeps the newest row per
-request. Changes older than the watermark are then folded into the sealed
+re-applies the pending list from the sealed value, and emits the changes from
+the earliest new one on, as only their values can differ from what was emitted
+before; the sink keeps the newest row per request. Changes older than the watermark are then folded into the sealed
 prefix, so state stays bounded by the lateness window. An event-time timeout
 seals a stay that stops receiving changes.
 """
@@ -39,6 +41,9 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("delta", T.LongType()), T.StructField("previous", T.LongType()),
     T.StructField("hitpoints", T.LongType()), T.StructField("change_no", T.LongType())])
 
+#: Groups that the entities of one encounter are spread over.
+ENTITY_GROUPS = 16
+
 _STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
 
 ALERT_SCHEMA = T.StructType([
@@ -61,14 +66,14 @@ def _load(text: str) -> dict:
             for k, value, count, rid, pending in json.loads(text)}
 
 
-def fold_encounter(key, frames, state):
-    """Stateful step for the stays of one encounter; see the module docstring.
+def fold_entities(key, frames, state):
+    """Stateful step for one group of an encounter's entities; see the module docstring.
 
-    State is kept per encounter rather than per stay so that one Python call
-    serves all stays an encounter touches in a batch.
+    State is kept per group rather than per stay so that one Python call
+    serves many of the stays an encounter touches in a batch.
     """
     stays = _load(state.get[0]) if state.exists else {}
-    touched = set()
+    earliest: dict[tuple, int] = {}
     if not state.hasTimedOut:
         for frame in frames:
             cols = [frame[c].tolist() for c in ("kind", "entity_id", "enrol_request_id",
@@ -88,26 +93,27 @@ def fold_encounter(key, frames, state):
                     continue
                 entry["_seen"].add(rid)
                 entry["pending"].append([rid, int(ts), int(delta)])
-                touched.add(stay)
+                earliest[stay] = min(rid, earliest.get(stay, rid))
     out = []
-    for stay in touched:
+    for stay, first in earliest.items():
         entry = stays[stay]
-        entry.pop("_seen", None)
         entry["pending"].sort()
         current = entry["value"]
         for i, (rid, ts, delta) in enumerate(entry["pending"]):
             after = _apply(current, delta)
-            out.append((key[0], *stay, rid, ts, delta, current, after, entry["count"] + i + 1))
+            if rid >= first:
+                out.append((key[0], *stay, rid, ts, delta, current, after, entry["count"] + i + 1))
             current = after
     watermark_us = state.getCurrentWatermarkMs() * 1000
     latest = 0
     for entry in stays.values():
         entry.pop("_seen", None)
         pending = entry["pending"]
-        while pending and pending[0][1] < watermark_us:
-            rid, _, delta = pending.pop(0)
+        settled = next((i for i, p in enumerate(pending) if p[1] >= watermark_us), len(pending))
+        for rid, _, delta in pending[:settled]:
             entry["value"], entry["count"], entry["rid"] = \
                 _apply(entry["value"], delta), entry["count"] + 1, rid
+        pending = entry["pending"] = pending[settled:]
         if pending:
             latest = max(latest, max(p[1] for p in pending))
     state.update((_dump(stays),))
@@ -118,7 +124,7 @@ def fold_encounter(key, frames, state):
 
 def history_stream(spark: SparkSession, source_dir: str, stays: DataFrame, baseline: DataFrame,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming hit-point history: each batch re-emits the pending changes of touched stays."""
+    """Streaming hit-point history: each batch emits the changes whose values are new or corrected."""
     changes = (stream_log(spark, source_dir, "hp_changes", max_files_per_trigger)
                .where(F.col("delta").isNotNull())
                .withWatermark("ts", LATENESS)
@@ -129,9 +135,10 @@ def history_stream(spark: SparkSession, source_dir: str, stays: DataFrame, basel
         (F.col("request_id") > F.col("enrol_request_id"))
         & (F.col("withdraw_request_id").isNull()
            | (F.col("request_id") < F.col("withdraw_request_id"))))
-    return (inside.select(*STAY, "request_id", "ts", "ts_us", "delta", "start_hitpoints")
-            .groupBy("encounter_id")
-            .applyInPandasWithState(fold_encounter, HISTORY_SCHEMA, _STATE_SCHEMA, "update",
+    return (inside.select(*STAY, "request_id", "ts", "ts_us", "delta", "start_hitpoints",
+                          F.pmod(F.hash("kind", "entity_id"), F.lit(ENTITY_GROUPS)).alias("entity_group"))
+            .groupBy("encounter_id", "entity_group")
+            .applyInPandasWithState(fold_entities, HISTORY_SCHEMA, _STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
 
 

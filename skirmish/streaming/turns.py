@@ -4,9 +4,9 @@ State is kept per encounter: a sealed prefix (entity states, members, turn
 cursor, round and turn count after every request older than the watermark)
 and the pending requests newer than it, at most two days' worth. Each batch
 merges new requests into the pending list (dropping copies), replays the
-pending list from the sealed prefix in ``request_id`` order, and emits every
-pending turn request with its actor and round -- or ``acting = false`` when
-the encounter had nobody active at that point. A late request can therefore
+pending list from the sealed prefix in ``request_id`` order, and emits the turn
+requests from the earliest new request on with their actor and round -- or
+``acting = false`` when the encounter had nobody active at that point. A late request can therefore
 correct turns emitted earlier; the sink keeps the newest row per request.
 Requests older than the watermark are then folded into the sealed prefix.
 An encounter that empties keeps no members and no cursor.
@@ -42,7 +42,7 @@ _EVENT = ["request_id", "ts_us", "op", "kind", "entity_id", "initiative", "inval
 
 
 def _fresh() -> dict:
-    return {"entities": {}, "members": {}, "cursor": None, "round": 1, "turn": 0, "rid": None}
+    return {"entities": {}, "members": {}, "order": [], "cursor": None, "round": 1, "turn": 0, "rid": None}
 
 
 def _dump(sealed: dict, pending: list) -> str:
@@ -62,19 +62,22 @@ def _load(text: str) -> tuple[dict, list]:
         entities[(kind, eid)] = (status, tuple(key)) if key else (status,)
     sealed = {"entities": entities,
               "members": {(a, b): (kind, eid) for a, b, kind, eid in raw["members"]},
+              "order": sorted((a, b) for a, b, _, _ in raw["members"]),
               "cursor": tuple(raw["cursor"]) if raw["cursor"] else None,
               "round": raw["round"], "turn": raw["turn"], "rid": raw["rid"]}
     return sealed, [list(e) for e in raw["pending"]]
 
 
 def step(state: dict, event: list):
-    """Apply one request to an encounter's state; a turn request returns its row."""
+    """Apply one request to an encounter's state; a turn request returns its row.
+
+    ``order`` holds the keys of ``members`` in turn order.
+    """
     rid, ts, op, kind, eid, initiative, invalid, known, spawn_rid = event
     if op == "advance":
-        members = state["members"]
+        members, keys = state["members"], state["order"]
         if not members:
             return (rid, ts, None, None, None, None, False)
-        keys = sorted(members)
         if state["cursor"] is None:
             nxt, state["round"] = keys[0], 1
         else:
@@ -94,8 +97,10 @@ def step(state: dict, event: list):
         key = (-initiative, rid)
         state["entities"][entity] = ("active", key)
         state["members"][key] = entity
+        bisect.insort(state["order"], key)
     elif op == "withdraw" and current is not None and current[0] == "active":
         del state["members"][current[1]]
+        del state["order"][bisect.bisect_left(state["order"], current[1])]
         del state["entities"][entity]
         if not state["members"]:
             state["cursor"], state["round"] = None, 1
@@ -107,6 +112,7 @@ def step(state: dict, event: list):
 def fold_encounter(key, frames, state):
     """Stateful step for one encounter; see the module docstring."""
     sealed, pending = _load(state.get[0]) if state.exists else (_fresh(), [])
+    earliest = None
     if not state.hasTimedOut:
         seen = {(e[2], e[0]) for e in pending}
         for frame in frames:
@@ -121,19 +127,21 @@ def fold_encounter(key, frames, state):
                     continue
                 seen.add((event[2], event[0]))
                 pending.append(event)
+                earliest = event[0] if earliest is None else min(earliest, event[0])
         pending.sort(key=lambda e: e[0])
     out = []
-    if not state.hasTimedOut:
+    if earliest is not None:
         replay = _load(_dump(sealed, []))[0]
         for event in pending:
             row = step(replay, event)
-            if row is not None:
+            if row is not None and row[0] >= earliest:
                 out.append((row[0], key[0], *row[1:]))
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    while pending and pending[0][1] < watermark_us:
-        event = pending.pop(0)
+    settled = next((i for i, e in enumerate(pending) if e[1] >= watermark_us), len(pending))
+    for event in pending[:settled]:
         step(sealed, event)
         sealed["rid"] = event[0]
+    pending = pending[settled:]
     state.update((_dump(sealed, pending),))
     if pending:
         state.setTimeoutTimestamp(max(e[1] for e in pending) // 1000 + 1)

@@ -56,3 +56,18 @@ def test_retried_version_replaces_itself(spark, small_dir):
     store.write(roster, version=7)
     assert store.versions() == [7]
     assert spark_rows(store.read()) == spark_rows(roster)
+
+
+def test_store_jobs_add_a_version_to_a_given_store(spark, small_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "rosters")
+    first = spark_rows(jobs.write_rosters(spark, small_dir, path))
+    assert spark_rows(jobs.write_rosters(spark, small_dir, path)) == first
+    assert st.roster_store(spark, path).versions() == [1, 2]
+
+
+def test_a_stream_job_goes_on_from_its_checkpoint(spark, small_dir):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "stream")
+    first = spark_rows(jobs.stream_ingest_requests(spark, small_dir, root))
+    batches = os.listdir(f"{root}/requests")
+    assert first and spark_rows(jobs.stream_ingest_requests(spark, small_dir, root)) == first
+    assert os.listdir(f"{root}/requests") == batches
