@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skirmish.llm import (bpe, decontamination, quality_rules, sharding, simhash, substring_dedup, suffix_dedup,
-                          token_counts, token_files)
+from skirmish.llm import (bpe, decontamination, exact_dedup, quality_rules, sharding, simhash, substring_dedup,
+                          suffix_dedup, token_counts, token_files)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = token_counts.prefix_token_counts(_table(spark, data_dir, "documents"),
                                               tokenizer_file("piece_bpe_32k.model"), tables=False)
     return counts.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_dedup.mark_copies(_table(spark, data_dir, "documents"))
