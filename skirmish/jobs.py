@@ -14,6 +14,7 @@ from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import activity as ac
 from .operators import audit as au
@@ -29,6 +30,7 @@ from .operators import rosters as ro
 from .operators import turns as tn
 from .operators.validation import validate_requests as _validate
 from .plans.model import EncounterModel
+from .plans.state import resume, state_of, state_store
 from .plans.updates import BOARD_STORE_SCHEMA, update_board
 from .schemas import REQUEST_LOGS, TABLES
 from .session import materialize, scratch_path
@@ -461,6 +463,27 @@ def checkpoint_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def resume_play(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Turns played after each encounter's first restart, resumed from the state saved when it closed.
+
+    The state of every encounter, as of its first restart request, is written
+    to the store at ``store_path`` (by default a fresh one). Play goes on from
+    what the store holds and from later requests only. Each turn shows the
+    hit points that its actor has then.
+    """
+    i = Inputs(spark, data_dir)
+    closing = materialize(i.restarts.groupBy("encounter_id").agg(F.min("request_id").alias("closing")), "closing")
+    logs = {name: i.table(name).join(closing, "encounter_id") for name in st_snap.LOGS}
+    earlier = {name: log.where("request_id < closing").drop("closing") for name, log in logs.items()}
+    later = {name: log.where("request_id > closing").drop("closing") for name, log in logs.items()}
+    earlier["pool_rows"] = i.pool_rows.join(closing, "encounter_id", "left_semi")
+    store = state_store(spark, store_path or scratch_path(spark, "encounter_states"))
+    store.write(state_of(EncounterModel(spark, data_dir, inputs=Inputs(spark, data_dir, earlier))))
+    m = resume(spark, store.read(), later)
+    return hp.hitpoints_at(m.attributed.drop("ts"), m.stays, m.baseline, m.history, chunk_bits=m.chunk_bits).select(
+        "request_id", "encounter_id", "turn_no", "round_no", "kind", "entity_id", "hitpoints")
+
+
 def audit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every saved active list agrees with the requests made until it was saved."""
     m = _model(spark, data_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.scan import DEFAULT_CHUNK_BITS, floored_running_values
+from ..plans.scan import DEFAULT_CHUNK_BITS, floored_running_values, nearest_value
 from ..schemas import KEY
 
 STAY = [*KEY, "enrol_request_id"]
@@ -55,6 +55,24 @@ def hp_history(stays: DataFrame, baseline: DataFrame, hp_changes: DataFrame,
                           "enrol_request_id")
 
 
+def hitpoints_at(moments: DataFrame, stays: DataFrame, baseline: DataFrame, history: DataFrame,
+                 chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """``moments`` (an entity, a ``request_id`` and more) with the ``hitpoints`` of that moment.
+
+    For an entity that is active then: the value after its last earlier
+    change, or its baseline if its stay has none yet. One pass in request
+    order over enrolments, changes and moments answers all of them.
+    """
+    own = [c for c in moments.columns if c not in (*KEY, "request_id")]
+    asked = moments.select(*KEY, "request_id", F.struct(F.lit(True).alias("asked"), *own).alias("_moment"))
+    entered = stays_with_baseline(stays, baseline).select(
+        *KEY, F.col("enrol_request_id").alias("request_id"), F.col("start_hitpoints").alias("_value"))
+    changed = history.select(*KEY, "request_id", F.col("hitpoints").alias("_value"))
+    rows = entered.unionByName(changed).unionByName(asked, allowMissingColumns=True)
+    return (nearest_value(rows, KEY, "request_id", F.col("_value"), "hitpoints", chunk_bits=chunk_bits)
+            .where("_moment is not null").select(*KEY, "request_id", *[f"_moment.{c}" for c in own], "hitpoints"))
+
+
 def stay_totals(history: DataFrame) -> DataFrame:
     """Last value and number of changes of each stay that has changes."""
     return history.groupBy(*STAY).agg(

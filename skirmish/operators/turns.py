@@ -8,6 +8,9 @@ wrap-around starts a new round. Downed participants still take turns.
 from __future__ import annotations
 
 import bisect
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -93,6 +96,8 @@ _FOLD_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("kinds", T.ArrayType(T.StringType())),
     T.StructField("ids", T.ArrayType(T.LongType())),
+    T.StructField("initiative", T.IntegerType()),
+    T.StructField("enrol_request_id", T.LongType()),
 ])
 
 
@@ -101,34 +106,42 @@ _FOLD_ARROW = pa.schema([
     pa.field("adv_before", pa.int64()), pa.field("acting_before", pa.int64()),
     pa.field("p", pa.int64()), pa.field("r", pa.int64()), pa.field("n", pa.int64()),
     pa.field("kinds", pa.list_(pa.string())), pa.field("ids", pa.list_(pa.int64())),
+    pa.field("initiative", pa.int32()), pa.field("enrol_request_id", pa.int64()),
 ])
 
+# Where an encounter's turns stand: its number of turns, its round, who acted last and, unless the
+# encounter has emptied since, the place that actor had in the turn order.
+CURSOR_COLUMNS = ["encounter_id", "turn_no", "round_no", "kind", "entity_id", "initiative", "enrol_request_id"]
+ROWS_AT_ONCE = 1000
 
-def fold_segments(table: pa.Table) -> pa.Table:
+
+def fold_segments(rows: list[dict]) -> Iterator[dict]:
     """Carry the turn cursor of one encounter across its membership changes.
 
     Input rows are the encounter's membership changes (``op`` enrol or
-    withdraw, in ``event_no`` order) and, per segment between changes, the
-    number of advances ``advances``. Segment ``s`` is the stretch after the
-    ``s``-th change. Within a segment membership is fixed, so its advances
-    walk round-robin from the cursor; only the segment's start offset
-    ``p``, start round ``r`` and sorted members are needed, and the k-th
-    advance of the segment is member ``(p + k - 1) mod n`` in round
-    ``r + (p + k - 1) div n``. The fold therefore touches one row per
-    membership change, never one per advance. It runs on Arrow tables; no
-    pandas frame is built per encounter.
+    withdraw, in ``event_no`` order), the cursor it starts from, if any
+    (``op`` cursor), and, per segment between changes, the number of advances
+    ``advances``. Segment ``s`` is the stretch after the ``s``-th change.
+    Within a segment membership is fixed, so its advances walk round-robin
+    from the cursor; only the segment's start offset ``p``, start round ``r``
+    and sorted members are needed, and the k-th advance of the segment is
+    member ``(p + k - 1) mod n`` in round ``r + (p + k - 1) div n``. The fold
+    therefore touches one row per membership change, never one per advance.
+    A last row with ``seg_no`` -1 holds the cursor that the encounter ends with.
     """
-    rows = table.to_pylist()
     encounter = rows[0]["encounter_id"]
-    changes = sorted((r for r in rows if r["op"] is not None), key=lambda r: r["event_no"])
+    changes = sorted((r for r in rows if r["op"] in ("enrol", "withdraw")), key=lambda r: r["event_no"])
     advances = {r["seg_no"]: r["advances"] for r in rows if r["op"] is None}
     keys: list[tuple[int, int]] = []
     who: dict[tuple[int, int], tuple[str, int]] = {}
-    cursor = None
+    cursor, last_actor = None, (None, None)
     rnd = 1
     adv_before = 0
     acting_before = 0
-    out: dict[str, list] = {f.name: [] for f in _FOLD_SCHEMA.fields}
+    for start in (r for r in rows if r["op"] == "cursor"):
+        acting_before, rnd, last_actor = start["advances"], start["round_no"], (start["kind"], start["entity_id"])
+        if start["enrol_request_id"] is not None:
+            cursor = (-start["initiative"], start["enrol_request_id"])
     for seg in range(len(changes) + 1):
         count = advances.get(seg, 0)
         if count:
@@ -138,14 +151,12 @@ def fold_segments(table: pa.Table) -> pa.Table:
                     p, r = 0, 1
                 else:
                     p, r = bisect.bisect_right(keys, cursor), rnd
-                for name, value in (("encounter_id", encounter), ("seg_no", seg),
-                                    ("adv_before", adv_before), ("acting_before", acting_before),
-                                    ("p", p), ("r", r), ("n", n),
-                                    ("kinds", [who[x][0] for x in keys]),
-                                    ("ids", [who[x][1] for x in keys])):
-                    out[name].append(value)
+                yield {"encounter_id": encounter, "seg_no": seg, "adv_before": adv_before,
+                       "acting_before": acting_before, "p": p, "r": r, "n": n,
+                       "kinds": [who[x][0] for x in keys], "ids": [who[x][1] for x in keys]}
                 last = p + count - 1
                 cursor = keys[last % n]
+                last_actor = who[cursor]
                 rnd = r + last // n
                 acting_before += count
             adv_before += count
@@ -160,62 +171,33 @@ def fold_segments(table: pa.Table) -> pa.Table:
                 del who[key]
                 if not keys:
                     cursor, rnd = None, 1
-    return pa.Table.from_pydict(out, schema=_FOLD_ARROW)
+    yield {"encounter_id": encounter, "seg_no": -1, "acting_before": acting_before, "r": rnd,
+           "kinds": [last_actor[0]], "ids": [last_actor[1]],
+           "initiative": None if cursor is None else -cursor[0],
+           "enrol_request_id": None if cursor is None else cursor[1]}
 
 
-def fold_partition(batches):
-    """Run ``fold_segments`` for every encounter of one partition.
+def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run ``fold_segments`` for every encounter of one partition, one encounter in memory at a time."""
+    arriving = (row for batch in batches for row in batch.to_pylist())
+    out = (row for _, own in groupby(arriving, itemgetter("encounter_id")) for row in fold_segments(list(own)))
+    while part := list(islice(out, ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(part, schema=_FOLD_ARROW)
 
-    The fold's input is one row per membership change or per segment, so a
-    partition's share fits in memory; folding all its encounters in one
-    Python call avoids a round trip per encounter.
-    """
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    if table.num_rows == 0:
-        return
-    ids = table.column("encounter_id").to_numpy()
-    starts = [0] + [i for i in range(1, len(ids)) if ids[i] != ids[i - 1]] + [len(ids)]
-    for a, b in zip(starts, starts[1:]):
-        yield from fold_segments(table.slice(a, b - a)).to_batches()
 
+def turn_segments(stays: DataFrame, turn_advances: DataFrame, cursors: DataFrame | None = None,
+                  chunk_bits: int = DEFAULT_CHUNK_BITS) -> tuple[DataFrame, DataFrame]:
+    """Advances with their segment and number, and the folded segments of each encounter.
 
-def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
-                    chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
-    """Actor and round of each advance while participants join and leave.
-
-    Successor rule: members are ordered by ``(-initiative, enrol_request_id)``;
-    the next actor has the smallest key above the last actor's (which may
-    have left since), else the smallest key in the next round; with no
-    cursor the smallest key acts in round 1, and emptying an encounter drops
-    the cursor.
-
-    Plan: (1) a chunked running count over the encounter's membership changes
-    and advances gives each advance its segment and number; (2) advances are
-    counted per segment (partial aggregation); (3) ``fold_segments`` carries
-    the cursor across one encounter's segments, over membership changes
-    only, for all encounters of a partition in one Arrow call after the
-    fold's small input is clustered by encounter; (4) an equi-join on ``(encounter_id, seg_no)`` and arithmetic
-    label every advance in parallel.
+    ``cursors`` says where the turns stood before the first of these
+    advances; without it every encounter begins with its first turn.
     """
-    enrol = stays.select("encounter_id", F.col("enrol_request_id").alias("request_id"),
-                         F.lit("enrol").alias("op"), "initiative", "enrol_request_id", "kind",
-                         "entity_id")
+    change = ["encounter_id", "initiative", "enrol_request_id", "kind", "entity_id"]
+    enrol = stays.select(*change, F.col("enrol_request_id").alias("request_id"), F.lit("enrol").alias("op"))
     leave = (stays.where(F.col("withdraw_request_id").isNotNull())
-             .select("encounter_id", F.col("withdraw_request_id").alias("request_id"),
-                     F.lit("withdraw").alias("op"), "initiative", "enrol_request_id", "kind",
-                     "entity_id"))
-    changes = enrol.unionByName(leave)
-    adv = turn_advances.select("encounter_id", "request_id", "ts")
-    both = (changes.withColumn("ts", F.lit(None).cast("timestamp"))
-            .unionByName(adv.select("encounter_id", "request_id", "ts",
-                                    F.lit(None).cast("string").alias("op"),
-                                    F.lit(None).cast("int").alias("initiative"),
-                                    F.lit(None).cast("bigint").alias("enrol_request_id"),
-                                    F.lit(None).cast("string").alias("kind"),
-                                    F.lit(None).cast("bigint").alias("entity_id"))))
+             .select(*change, F.col("withdraw_request_id").alias("request_id"), F.lit("withdraw").alias("op")))
+    both = enrol.unionByName(leave).unionByName(
+        turn_advances.select("encounter_id", "request_id", "ts"), allowMissingColumns=True)
     is_change = F.col("op").isNotNull().cast("bigint")
     scanned = materialize(running_sums(both, ["encounter_id"], "request_id",
                                        {"seg_no": is_change, "adv_no": (1 - is_change)},
@@ -225,20 +207,19 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
         "encounter_id", "request_id", "ts", "seg_no", "adv_no")
     per_segment = advances.groupBy("encounter_id", "seg_no").agg(
         F.count(F.lit(1)).alias("advances"))
-    fold_in = (scanned.where(F.col("op").isNotNull())
-               .select("encounter_id", F.col("seg_no").alias("event_no"), "op", "initiative",
-                       "enrol_request_id", "kind", "entity_id",
-                       F.lit(None).cast("bigint").alias("seg_no"),
-                       F.lit(None).cast("bigint").alias("advances"))
-               .unionByName(per_segment.select(
-                   "encounter_id", F.lit(None).cast("bigint").alias("event_no"),
-                   F.lit(None).cast("string").alias("op"), F.lit(None).cast("int").alias("initiative"),
-                   F.lit(None).cast("bigint").alias("enrol_request_id"),
-                   F.lit(None).cast("string").alias("kind"),
-                   F.lit(None).cast("bigint").alias("entity_id"), "seg_no", "advances")))
-    segments = (fold_in.repartition("encounter_id")
-                .sortWithinPartitions("encounter_id")
-                .mapInArrow(fold_partition, _FOLD_SCHEMA))
+    fold_in = (scanned.where(F.col("op").isNotNull()).select(*change, "op", F.col("seg_no").alias("event_no"))
+               .unionByName(per_segment, allowMissingColumns=True)
+               .withColumn("round_no", F.lit(None).cast("bigint")))
+    if cursors is not None:
+        fold_in = fold_in.unionByName(cursors.withColumnRenamed("turn_no", "advances")
+                                      .withColumn("op", F.lit("cursor")), allowMissingColumns=True)
+    return advances, (fold_in.repartition("encounter_id")
+                      .sortWithinPartitions("encounter_id")
+                      .mapInArrow(fold_partition, _FOLD_SCHEMA))
+
+
+def label_turns(advances: DataFrame, segments: DataFrame) -> DataFrame:
+    """Actor, turn and round of each advance, by an equi-join with its segment and arithmetic."""
     x = F.col("p") + F.col("k") - 1
     idx = (F.pmod(x, F.col("n")) + 1).cast("int")
     return (advances.join(segments, ["encounter_id", "seg_no"], "inner")
@@ -250,12 +231,30 @@ def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
                     F.element_at("ids", idx).alias("entity_id")))
 
 
-def last_actors(attributed: DataFrame) -> DataFrame:
-    """The actor of each encounter's last attributed turn."""
-    return (attributed.groupBy("encounter_id")
-            .agg(F.max_by(F.struct("kind", "entity_id"), "turn_no").alias("_a"))
-            .select("encounter_id", F.col("_a.kind").alias("kind"),
-                    F.col("_a.entity_id").alias("entity_id")))
+def closing_cursors(segments: DataFrame) -> DataFrame:
+    """Where the turns of each encounter stand after its last segment."""
+    return segments.where("seg_no = -1").select(
+        "encounter_id", F.col("acting_before").alias("turn_no"), F.col("r").alias("round_no"),
+        F.col("kinds")[0].alias("kind"), F.col("ids")[0].alias("entity_id"), "initiative", "enrol_request_id")
+
+
+def attribute_turns(stays: DataFrame, turn_advances: DataFrame,
+                    chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """Actor and round of each advance while participants join and leave.
+
+    Successor rule: members are ordered by ``(-initiative, enrol_request_id)``;
+    the next actor has the smallest key above the last actor's (which may
+    have left since), else the smallest key in the next round; with no
+    cursor the smallest key acts in round 1, and emptying an encounter drops
+    the cursor.
+
+    Plan: (1) a chunked running count over the encounter's membership changes
+    and advances gives each advance its segment and number; (2) advances are
+    counted per segment (partial aggregation); (3) ``fold_segments`` carries
+    the cursor across one encounter's segments, over membership changes
+    only; (4) ``label_turns`` labels every advance in parallel.
+    """
+    return label_turns(*turn_segments(stays, turn_advances, chunk_bits=chunk_bits))
 
 
 def encounter_cursors(encounters: DataFrame, stays: DataFrame, attributed: DataFrame,

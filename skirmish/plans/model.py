@@ -32,8 +32,13 @@ class EncounterModel:
     """Derived tables over the stored sheets and request logs of one folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 chunk_bits: int = DEFAULT_CHUNK_BITS, inputs: Inputs | None = None):
+                 chunk_bits: int = DEFAULT_CHUNK_BITS, inputs: Inputs | None = None,
+                 roster: DataFrame | None = None, cursors: DataFrame | None = None):
+        """``roster`` and ``cursors`` take the place of the stored sheets when play resumes from a saved state."""
         self.spark = spark
+        self.opening_cursors = cursors
+        if roster is not None:
+            self.roster = roster
         self.inputs = inputs or Inputs(spark, data_dir)
         self.chunk_bits = chunk_bits
 
@@ -110,14 +115,32 @@ class EncounterModel:
     def board(self) -> DataFrame:
         return bd.encounter_board(self.order, self.known, self.final_hp)
 
+    @cached_property
+    def turns(self) -> tuple[DataFrame, DataFrame]:
+        advances, segments = tn.turn_segments(self.stays, self.inputs.turn_advances, self.opening_cursors,
+                                              chunk_bits=self.chunk_bits)
+        return advances, materialize(segments, "folded_segments")
+
     @cached_property
     def attributed(self) -> DataFrame:
-        return materialize(tn.attribute_turns(self.stays, self.inputs.turn_advances,
-                                              chunk_bits=self.chunk_bits), "attributed_turns")
+        return materialize(tn.label_turns(*self.turns), "attributed_turns")
+
+    @cached_property
+    def cursors(self) -> DataFrame:
+        """Where each encounter's turns stand after all requests."""
+        return tn.closing_cursors(self.turns[1])
 
     @cached_property
     def exported(self) -> DataFrame:
-        return bd.export_tagged_table(self.board, tn.last_actors(self.attributed))
+        return bd.export_tagged_table(self.board, self.cursors)
+
+    @cached_property
+    def played(self) -> DataFrame:
+        """Encounters that somebody has taken part in."""
+        ids = self.stays.select("encounter_id")
+        if self.opening_cursors is not None:
+            ids = ids.union(self.opening_cursors.select("encounter_id"))
+        return ids.distinct()
 
     def fold(self, logs: list[str]) -> DataFrame:
         """The replay that follows loads, saves and resets, over the named logs."""
@@ -136,6 +159,5 @@ class EncounterModel:
         Encounters with any stay are replaced by their exported rows (none
         when every stay closed); the others keep what ``saved`` holds.
         """
-        touched = self.stays.select("encounter_id")
-        kept = saved.join(touched.distinct(), "encounter_id", "left_anti")
+        kept = saved.join(self.played, "encounter_id", "left_anti")
         return kept.unionByName(self.exported)

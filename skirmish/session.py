@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_passing_tables: list[list[str]] = []
+
 
 def build_session(master: str | None = None, app_name: str = "skirmish",
                   shuffle_partitions: int | None = None,
@@ -81,10 +85,30 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"tables/{name}")
+    if _passing_tables:
+        _passing_tables[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside this block when it ends.
+
+    For jobs that run again and again in one session, such as a stream's
+    saves. Nothing built inside the block may be read after it.
+    """
+    made: list[str] = []
+    _passing_tables.append(made)
+    try:
+        yield
+    finally:
+        _passing_tables.remove(made)
+        for path in made:
+            hpath, fs = _hadoop_path(spark, path)
+            fs.delete(hpath, True)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

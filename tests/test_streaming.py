@@ -132,12 +132,23 @@ def test_turns_equal_batch_attribution(spark, parts, odd_dir):
 
 
 def test_snapshot_store_after_stream_equals_checkpoint(spark, parts, odd_dir):
+    """Saves start from the stored state: requests that it covers may be gone."""
     run = _scratch()
-
-    def start(source, **kw):
-        return st_snap.start_snapshot(spark, source, odd_dir, run, f"{run}/checkpoint",
-                                      trigger={"availableNow": True}, max_files_per_trigger=2)
-    _run_twice(start, parts)
+    live, deliver = parts
+    for half in ("first", "rest"):
+        deliver(half)
+        query = st_snap.start_snapshot(spark, live, odd_dir, run, f"{run}/checkpoint",
+                                       trigger={"availableNow": True}, max_files_per_trigger=2)
+        query.awaitTermination()
+        assert query.exception() is None
+        saver = st_snap.SnapshotSaver(spark, odd_dir, run)
+        covered = saver.states.versions()[-1]
+        assert covered > 0
+        for name in st_snap.LOGS:
+            for batch in range(covered):
+                shutil.rmtree(f"{run}/landing/{name}/batch_id={batch:012d}", ignore_errors=True)
+        left = {name: log.agg({"ts": "min"}).first()[0] for name, log in saver.unsettled().items()}
+        assert any(left.values())
     assert spark_rows(st_snap.read_snapshot_store(spark, run)) == \
         spark_rows(jobs.checkpoint_encounters(spark, odd_dir))
 
