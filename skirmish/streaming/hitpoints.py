@@ -1,38 +1,36 @@
 """Hit points kept current as changes stream in, and knockout alerts.
 
 Changes are applied per stay in ``request_id`` order even when they arrive
-late. State is grouped by encounter and a hash of the entity, so a busy
-encounter is spread over many groups; what a group keeps of a stay is split in
-two:
+late. Each stay has its own state:
 
-* a sealed prefix -- the value and count after every change older than the
-  watermark (no earlier change can still arrive), and
+* its value and count after every change older than the watermark (no earlier
+  change can still arrive), and
 * the pending changes newer than the watermark, at most two days' worth.
 
-Each batch merges the new changes into the pending list (dropping copies),
-re-applies the pending list from the sealed value, and emits the changes from
-the earliest new one on, as only their values can differ from what was emitted
-before; the sink keeps the newest row per request. Changes older than the watermark are then folded into the sealed
-prefix, so state stays bounded by the lateness window. An event-time timeout
-seals a stay that stops receiving changes.
+Each batch merges the new changes into the pending ones (dropping copies),
+applies them again from the settled value, and emits the changes from the
+earliest new one on, as only their values can differ from what was emitted
+before; the sink keeps the newest row per request. A timer settles a stay that
+stops receiving changes, and removes the state of a closed stay once the
+watermark has passed its end.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from ..operators.hitpoints import STAY, stays_with_baseline, status_of
 from ..schemas import KEY
 from .requests import LATENESS
 from .sinks import BatchLog
 from .sources import stream_log
+from .states import after_hour, start_with_state
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("encounter_id", T.LongType()), T.StructField("kind", T.StringType()),
@@ -41,10 +39,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("delta", T.LongType()), T.StructField("previous", T.LongType()),
     T.StructField("hitpoints", T.LongType()), T.StructField("change_no", T.LongType())])
 
-#: Groups that the entities of one encounter are spread over.
-ENTITY_GROUPS = 16
-
-_STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
+_HISTORY_ROW = Row(*HISTORY_SCHEMA.fieldNames())
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("encounter_id", T.LongType()),
@@ -56,70 +51,61 @@ def _apply(value: int, delta: int) -> int:
     return max(0, value + delta) if delta < 0 else value + delta
 
 
-def _dump(stays: dict) -> str:
-    return json.dumps([[list(k), v["value"], v["count"], v["rid"], v["pending"]]
-                       for k, v in stays.items()])
-
-
-def _load(text: str) -> dict:
-    return {tuple(k): {"value": value, "count": count, "rid": rid, "pending": pending}
-            for k, value, count, rid, pending in json.loads(text)}
-
-
-def fold_entities(key, frames, state):
-    """Stateful step for one group of an encounter's entities; see the module docstring.
-
-    State is kept per group rather than per stay so that one Python call
-    serves many of the stays an encounter touches in a batch.
-    """
-    stays = _load(state.get[0]) if state.exists else {}
-    earliest: dict[tuple, int] = {}
-    if not state.hasTimedOut:
-        for frame in frames:
-            cols = [frame[c].tolist() for c in ("kind", "entity_id", "enrol_request_id",
-                                                "request_id", "ts_us", "delta",
-                                                "start_hitpoints")]
-            for kind, eid, enrol, rid, ts, delta, start in zip(*cols):
-                stay = (kind, int(eid), int(enrol))
-                entry = stays.get(stay)
-                if entry is None:
-                    entry = stays[stay] = {"value": int(start), "count": 0, "rid": None,
-                                           "pending": []}
-                rid = int(rid)
-                if entry["rid"] is not None and rid <= entry["rid"]:
-                    continue
-                entry.setdefault("_seen", {p[0] for p in entry["pending"]})
-                if rid in entry["_seen"]:
-                    continue
-                entry["_seen"].add(rid)
-                entry["pending"].append([rid, int(ts), int(delta)])
-                earliest[stay] = min(rid, earliest.get(stay, rid))
-    out = []
-    for stay, first in earliest.items():
-        entry = stays[stay]
-        entry["pending"].sort()
-        current = entry["value"]
-        for i, (rid, ts, delta) in enumerate(entry["pending"]):
+class StayHitpoints(StatefulProcessor):
+    """Stateful step for one stay; see the module docstring."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.settled = handle.getValueState("settled", "value bigint, changes bigint, request_id bigint, end_us bigint")
+        self.pending = handle.getListState("pending", "request_id bigint, ts_us bigint, delta bigint")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        value, changes, last, end_us = self.settled.get() or (None, 0, None, None)
+        pending = {p[0]: tuple(p) for p in self.pending.get()} if value is not None else {}
+        earliest = None
+        for row in rows:
+            if value is None:
+                value, end_us = row.start_hitpoints, row.end_us
+            if row.request_id in pending or (last is not None and row.request_id <= last):
+                continue
+            pending[row.request_id] = (row.request_id, row.ts_us, row.delta)
+            earliest = row.request_id if earliest is None else min(earliest, row.request_id)
+        if earliest is None:
+            return
+        ordered = [pending[rid] for rid in sorted(pending)]
+        current = value
+        for n, (rid, ts_us, delta) in enumerate(ordered, changes + 1):
             after = _apply(current, delta)
-            if rid >= first:
-                out.append((key[0], *stay, rid, ts, delta, current, after, entry["count"] + i + 1))
+            if rid >= earliest:
+                yield _HISTORY_ROW(*key, rid, ts_us, delta, current, after, n)
             current = after
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    latest = 0
-    for entry in stays.values():
-        entry.pop("_seen", None)
-        pending = entry["pending"]
-        settled = next((i for i, p in enumerate(pending) if p[1] >= watermark_us), len(pending))
-        for rid, _, delta in pending[:settled]:
-            entry["value"], entry["count"], entry["rid"] = \
-                _apply(entry["value"], delta), entry["count"] + 1, rid
-        pending = entry["pending"] = pending[settled:]
-        if pending:
-            latest = max(latest, max(p[1] for p in pending))
-    state.update((_dump(stays),))
-    if latest:
-        state.setTimeoutTimestamp(latest // 1000 + 1)
-    yield pd.DataFrame(out, columns=HISTORY_SCHEMA.fieldNames())
+        self._settle((value, changes, last, end_us), ordered, timerValues)
+        self.handle.registerTimer(after_hour(max(p[1] for p in ordered) if end_us is None else end_us))
+
+    def _settle(self, settled: tuple, ordered: list[tuple], timer_values) -> None:
+        """Apply the changes before the watermark for good and store the rest as pending."""
+        value, changes, last, end_us = settled
+        watermark_us = timer_values.getCurrentWatermarkInMs() * 1000
+        n = next((i for i, p in enumerate(ordered) if p[1] >= watermark_us), len(ordered))
+        for rid, _, delta in ordered[:n]:
+            value, changes, last = _apply(value, delta), changes + 1, rid
+        self.settled.update((value, changes, last, end_us))
+        if ordered[n:]:
+            self.pending.put(ordered[n:])
+        else:
+            self.pending.clear()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        settled = self.settled.get()
+        if settled and settled[3] is None:
+            self._settle(tuple(settled), sorted(tuple(p) for p in self.pending.get()), timerValues)
+        elif settled:
+            self.settled.clear()
+            self.pending.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass
 
 
 def history_stream(spark: SparkSession, source_dir: str, stays: DataFrame, baseline: DataFrame,
@@ -129,17 +115,14 @@ def history_stream(spark: SparkSession, source_dir: str, stays: DataFrame, basel
                .where(F.col("delta").isNotNull())
                .withWatermark("ts", LATENESS)
                .select(*KEY, "request_id", "ts", F.unix_micros("ts").alias("ts_us"), "delta"))
-    starts = stays_with_baseline(stays, baseline).select(*STAY, "withdraw_request_id",
-                                                         "start_hitpoints")
+    starts = stays_with_baseline(stays, baseline).select(
+        *STAY, "withdraw_request_id", F.unix_micros("withdraw_ts").alias("end_us"), "start_hitpoints")
     inside = changes.join(starts, KEY, "inner").where(
         (F.col("request_id") > F.col("enrol_request_id"))
         & (F.col("withdraw_request_id").isNull()
            | (F.col("request_id") < F.col("withdraw_request_id"))))
-    return (inside.select(*STAY, "request_id", "ts", "ts_us", "delta", "start_hitpoints",
-                          F.pmod(F.hash("kind", "entity_id"), F.lit(ENTITY_GROUPS)).alias("entity_group"))
-            .groupBy("encounter_id", "entity_group")
-            .applyInPandasWithState(fold_entities, HISTORY_SCHEMA, _STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return (inside.select(*STAY, "request_id", "ts", "ts_us", "delta", "start_hitpoints", "end_us")
+            .groupBy(*STAY).transformWithState(StayHitpoints(), HISTORY_SCHEMA, "Update", "EventTime"))
 
 
 def start_hitpoints(spark: SparkSession, source_dir: str, stays: DataFrame, baseline: DataFrame,
@@ -164,9 +147,9 @@ def start_hitpoints(spark: SparkSession, source_dir: str, stays: DataFrame, base
             ((F.col("previous") > 0) & (F.col("hitpoints") == 0)).alias("alert")), batch_id)
         batch.unpersist()
 
-    return (rows.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_with_state(spark, rows.writeStream.outputMode("update").foreachBatch(write)
+                            .option("checkpointLocation", checkpoint)
+                            .trigger(**(trigger or {"availableNow": True})))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:

@@ -9,26 +9,28 @@ requests from the earliest new request on with their actor and round -- or
 ``acting = false`` when the encounter had nobody active at that point. A late request can therefore
 correct turns emitted earlier; the sink keeps the newest row per request.
 Requests older than the watermark are then folded into the sealed prefix.
-An encounter that empties keeps no members and no cursor.
+An encounter that empties keeps no members and no cursor. A timer removes the
+state of an encounter that has ended, which is taken for granted once no
+request has come for ``ENDED_AFTER_DAYS``.
 """
 
 from __future__ import annotations
 
 import bisect
-import json
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from ..operators.validation import enrol_reject_reason
 from ..schemas import CREATURE, KEY
 from .requests import LATENESS
 from .sinks import BatchLog
 from .sources import stream_log
+from .states import after_hour, start_with_state
 
 TURN_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("encounter_id", T.LongType()),
@@ -36,39 +38,39 @@ TURN_SCHEMA = T.StructType([
     T.StructField("round_no", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("entity_id", T.LongType()), T.StructField("acting", T.BooleanType())])
 
-_STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
-_EVENT = ["request_id", "ts_us", "op", "kind", "entity_id", "initiative", "invalid", "known",
-          "spawn_request_id"]
+_TURN_ROW = Row(*TURN_SCHEMA.fieldNames())
 
+ENDED_AFTER_DAYS = 30
+_DAY_US = 86_400_000_000
 
-def _fresh() -> dict:
-    return {"entities": {}, "members": {}, "order": [], "cursor": None, "round": 1, "turn": 0, "rid": None}
+# What is sealed: participants and deleted creatures (without an enrolment), the last actor's place in
+# the turn order, round, turns so far, and the newest request's id and time.
+_SEALED = ("entities array<struct<kind:string,entity_id:bigint,initiative:int,enrol_request_id:bigint>>, "
+           "cursor array<bigint>, round bigint, turn bigint, request_id bigint, ts_us bigint")
+_EVENT = ["request_id", "ts_us", "op", "kind", "entity_id", "initiative", "invalid", "known",
+          "spawn_request_id"]
+_PENDING = ("request_id bigint, ts_us bigint, op string, kind string, entity_id bigint, initiative int, "
+            "invalid boolean, known boolean, spawn_request_id bigint")
 
 
-def _dump(sealed: dict, pending: list) -> str:
-    return json.dumps({
-        "entities": [[k[0], k[1], v[0], list(v[1]) if len(v) > 1 else None]
-                     for k, v in sealed["entities"].items()],
-        "members": [[k[0], k[1], v[0], v[1]] for k, v in sealed["members"].items()],
-        "cursor": list(sealed["cursor"]) if sealed["cursor"] else None,
-        "round": sealed["round"], "turn": sealed["turn"], "rid": sealed["rid"],
-        "pending": pending})
+def _stored(state: dict) -> tuple:
+    """An encounter's sealed state as the value of its state variable."""
+    entities = [(*who, *((-known[1][0], known[1][1]) if known[0] == "active" else (None, None)))
+                for who, known in state["entities"].items()]
+    return entities, state["cursor"] and list(state["cursor"]), state["round"], state["turn"], state["rid"], state["ts"]
 
 
-def _load(text: str) -> tuple[dict, list]:
-    raw = json.loads(text)
-    entities = {}
-    for kind, eid, status, key in raw["entities"]:
-        entities[(kind, eid)] = (status, tuple(key)) if key else (status,)
-    sealed = {"entities": entities,
-              "members": {(a, b): (kind, eid) for a, b, kind, eid in raw["members"]},
-              "order": sorted((a, b) for a, b, _, _ in raw["members"]),
-              "cursor": tuple(raw["cursor"]) if raw["cursor"] else None,
-              "round": raw["round"], "turn": raw["turn"], "rid": raw["rid"]}
-    return sealed, [list(e) for e in raw["pending"]]
+def _loaded(value: tuple | None) -> dict:
+    """The state that ``step`` works on; a new encounter has nobody in it."""
+    entities, cursor, rnd, turn, rid, ts = value or ([], None, 1, 0, None, 0)
+    active = {(kind, eid): (-initiative, enrol) for kind, eid, initiative, enrol in entities if enrol is not None}
+    return {"entities": {(e[0], e[1]): ("active", active[e[0], e[1]]) if e[3] is not None else ("deleted",)
+                         for e in entities},
+            "members": {key: who for who, key in active.items()}, "order": sorted(active.values()),
+            "cursor": cursor and tuple(cursor), "round": rnd, "turn": turn, "rid": rid, "ts": ts}
 
 
-def step(state: dict, event: list):
+def step(state: dict, event: tuple):
     """Apply one request to an encounter's state; a turn request returns its row.
 
     ``order`` holds the keys of ``members`` in turn order.
@@ -109,43 +111,62 @@ def step(state: dict, event: list):
     return None
 
 
-def fold_encounter(key, frames, state):
+class EncounterTurns(StatefulProcessor):
     """Stateful step for one encounter; see the module docstring."""
-    sealed, pending = _load(state.get[0]) if state.exists else (_fresh(), [])
-    earliest = None
-    if not state.hasTimedOut:
-        seen = {(e[2], e[0]) for e in pending}
-        for frame in frames:
-            for row in frame[_EVENT].itertuples(index=False):
-                event = [None if pd.isna(v) else v for v in row]
-                event[0], event[1] = int(event[0]), int(event[1])
-                for i in (4, 5, 8):
-                    event[i] = None if event[i] is None else int(event[i])
-                event[6], event[7] = bool(event[6]), bool(event[7])
-                if (sealed["rid"] is not None and event[0] <= sealed["rid"]) \
-                        or (event[2], event[0]) in seen:
-                    continue
-                seen.add((event[2], event[0]))
-                pending.append(event)
-                earliest = event[0] if earliest is None else min(earliest, event[0])
-        pending.sort(key=lambda e: e[0])
-    out = []
-    if earliest is not None:
-        replay = _load(_dump(sealed, []))[0]
-        for event in pending:
-            row = step(replay, event)
-            if row is not None and row[0] >= earliest:
-                out.append((row[0], key[0], *row[1:]))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    settled = next((i for i, e in enumerate(pending) if e[1] >= watermark_us), len(pending))
-    for event in pending[:settled]:
-        step(sealed, event)
-        sealed["rid"] = event[0]
-    pending = pending[settled:]
-    state.update((_dump(sealed, pending),))
-    if pending:
-        state.setTimeoutTimestamp(max(e[1] for e in pending) // 1000 + 1)
-    yield pd.DataFrame(out, columns=TURN_SCHEMA.fieldNames())
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.sealed = handle.getValueState("sealed", _SEALED)
+        self.pending = handle.getListState("pending", _PENDING)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        value = self.sealed.get()
+        state = _loaded(value)
+        pending = {(e[2], e[0]): tuple(e) for e in self.pending.get()} if value else {}
+        earliest = None
+        for row in rows:
+            event = tuple(row[name] for name in _EVENT)
+            if (state["rid"] is not None and event[0] <= state["rid"]) or (event[2], event[0]) in pending:
+                continue
+            pending[event[2], event[0]] = event
+            earliest = event[0] if earliest is None else min(earliest, event[0])
+        if earliest is None:
+            return
+        ordered = sorted(pending.values(), key=lambda e: e[0])
+        replay = _loaded(value)
+        for event in ordered:
+            turn = step(replay, event)
+            if turn is not None and turn[0] >= earliest:
+                yield _TURN_ROW(turn[0], *key, *turn[1:])
+        state["ts"] = max(state["ts"], max(e[1] for e in ordered))
+        self._seal(state, ordered, timerValues)
+        self.handle.registerTimer(after_hour(state["ts"]))
+        self.handle.registerTimer(after_hour(state["ts"] + ENDED_AFTER_DAYS * _DAY_US))
+
+    def _seal(self, state: dict, ordered: list[tuple], timer_values) -> None:
+        """Fold the requests before the watermark into the state and store the rest as pending."""
+        watermark_us = timer_values.getCurrentWatermarkInMs() * 1000
+        n = next((i for i, e in enumerate(ordered) if e[1] >= watermark_us), len(ordered))
+        for event in ordered[:n]:
+            step(state, event)
+            state["rid"] = event[0]
+        self.sealed.update(_stored(state))
+        if ordered[n:]:
+            self.pending.put(ordered[n:])
+        else:
+            self.pending.clear()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        value = self.sealed.get()
+        if value and timerValues.getCurrentWatermarkInMs() * 1000 > value[5] + ENDED_AFTER_DAYS * _DAY_US:
+            self.sealed.clear()
+            self.pending.clear()
+        elif value:
+            self._seal(_loaded(value), sorted((tuple(e) for e in self.pending.get()), key=lambda e: e[0]), timerValues)
+        yield from ()
+
+    def close(self) -> None:
+        pass
 
 
 def event_stream(spark: SparkSession, source_dir: str, known: DataFrame,
@@ -185,16 +206,14 @@ def start_turns(spark: SparkSession, source_dir: str, known: DataFrame, table_pa
     """Run the turn stream into a log of per-request attributions."""
     log = BatchLog(spark, table_path, TURN_SCHEMA)
     rows = (event_stream(spark, source_dir, known, max_files_per_trigger)
-            .groupBy("encounter_id")
-            .applyInPandasWithState(fold_encounter, TURN_SCHEMA, _STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .groupBy("encounter_id").transformWithState(EncounterTurns(), TURN_SCHEMA, "Update", "EventTime"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
 
-    return (rows.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_with_state(spark, rows.writeStream.outputMode("update").foreachBatch(write)
+                            .option("checkpointLocation", checkpoint)
+                            .trigger(**(trigger or {"availableNow": True})))
 
 
 def read_turns(spark: SparkSession, table_path: str) -> DataFrame:

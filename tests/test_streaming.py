@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from skirmish import jobs
 from skirmish.plans.model import EncounterModel
-from skirmish.schemas import REQUEST_LOGS
+from skirmish.schemas import KEY, REQUEST_LOGS
 from skirmish.streaming import hitpoints as sh
 from skirmish.streaming import requests as sr
 from skirmish.streaming import snapshot as st_snap
@@ -116,6 +118,13 @@ def test_hitpoints_and_alerts_equal_batch(spark, parts, odd_dir):
     assert spark_rows(final) == spark_rows(jobs.final_hitpoints(spark, odd_dir))
     assert spark_rows(sh.read_alerts(spark, f"{run}/alerts")) == \
         spark_rows(jobs.knockouts(spark, odd_dir))
+    stored = {tuple(r.key) for r in spark.read.format("statestore").option("stateVarName", "settled")
+              .load(f"{run}/checkpoint").select("key").collect()}
+    newest = m.inputs.hp_changes.agg({"ts": "max"}).first()[0]
+    ended = {tuple(r) for r in m.stays.where(F.col("withdraw_ts") < newest - timedelta(days=2, hours=1)).select(
+        *KEY, "enrol_request_id").collect()}
+    touched = {tuple(r) for r in m.history.select(*KEY, "enrol_request_id").collect()}
+    assert stored and touched & ended and not stored & ended
     shutil.rmtree(run)
 
 
