@@ -8,7 +8,7 @@ under the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import reduce
 from itertools import pairwise
@@ -19,30 +19,35 @@ from pyspark.sql import functions as F
 from .operators import activity as ac
 from .operators import audit as au
 from .operators import board as bd
+from .operators import characters as ch
 from .operators import entities as en
 from .operators import hitpoints as hp
 from .operators import lifecycle as lc
 from .operators import membership as mb
 from .operators import replay as rp
 from .operators import report as re
+from .operators import rewind as rw
 from .operators import risk as rk
 from .operators import rosters as ro
 from .operators import turns as tn
 from .operators.validation import validate_requests as _validate
+from .plans.hp_index import HitpointIndex
 from .plans.model import EncounterModel
 from .plans.state import resume, state_of, state_store
-from .plans.updates import BOARD_STORE_SCHEMA, update_board
+from .plans.updates import BOARD_STORE_SCHEMA, CHANGE_SCHEMA, publish_changes, read_changes, update_board
 from .schemas import REQUEST_LOGS, TABLES
 from .session import materialize, scratch_path
 from .sources import rosters as rs
 from .sources import snapshots as sn
 from .sources import stores as st
+from .sources import workbooks as wb
 from .sources.requests import distinct_requests
 from .sources.tables import Inputs, table_path
 from .streaming import hitpoints as sh
 from .streaming import requests as sr
 from .streaming import snapshot as st_snap
 from .streaming import turns as st_turns
+from .streaming.sinks import BatchLog
 
 
 #: Tables whose encounters count as known; restarts alone make none.
@@ -206,6 +211,12 @@ def order_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tn.order_changed(m.restored, tn.turn_order(m.participants))
 
 
+def order_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined, who left and how few changed place since each encounter's newest save."""
+    m = _model(spark, data_dir)
+    return tn.order_moves(m.restored, tn.turn_order(m.participants))
+
+
 def rounds_per_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns, rounds and actors per encounter."""
     return tn.rounds_per_encounter(_model(spark, data_dir).attributed)
@@ -257,6 +268,25 @@ def participant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return re.participant_report(m.stays, m.attributed, m.history, chunk_bits=m.chunk_bits)
 
 
+def rewind_boards(spark: SparkSession, data_dir: str, moments: DataFrame | None = None) -> DataFrame:
+    """The board at each of ``moments``: ``op``, ``request_id`` and ``encounter_id`` of distinct requests.
+
+    By default these are all loads, saves, resets and restarts. The hit-point
+    index that answers them is written once for all calls over one folder.
+    """
+    m = _model(spark, data_dir)
+    if moments is None:
+        restarts = m.inputs.restarts.withColumn("op", F.lit("restart"))
+        moments = m.inputs.control_requests.select(*rw.MOMENT).union(restarts.select(*rw.MOMENT)).distinct()
+    return rw.boards_at(moments, m.stays, m.baseline, m.known, m.hp_index)
+
+
+def battle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was standing on each side, and with how many hit points, as every turn began."""
+    m = _model(spark, data_dir)
+    return rw.battle_timeline(m.stays, m.baseline, m.history, m.attributed, chunk_bits=m.chunk_bits)
+
+
 def encounter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing and downed participants per encounter and kind."""
     return hp.encounter_outcomes(_model(spark, data_dir).final_hp)
@@ -354,6 +384,17 @@ def roster_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.roster_name_collisions(_model(spark, data_dir).roster)
 
 
+def similar_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character names that are probably spellings of one name."""
+    return ch.similar_characters(_model(spark, data_dir).roster)
+
+
+def character_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each character name's turns, damage, falls and longest streak over all encounters."""
+    m = _model(spark, data_dir)
+    return ch.character_careers(participant_report(spark, data_dir), m.known, chunk_bits=m.chunk_bits)
+
+
 def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities added, removed or changed between consecutive roster sheets."""
     return ro.roster_drift(Inputs(spark, data_dir).pool_rows)
@@ -491,6 +532,13 @@ def audit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.audit_snapshots(saved, sn.restore_snapshots(saved, newest_only=False), m.stays, m.baseline, m.history)
 
 
+def _update_runs(store: st.VersionedStore, data_dir: str, cutoffs: Sequence[datetime]) -> Iterator[int]:
+    """Bring the stored board up to each cutoff in turn, and then to the end."""
+    for run, (since, until) in enumerate(pairwise([None, *cutoffs, None]), 1):
+        update_board(store, data_dir, run, since, until)
+        yield run
+
+
 def update_boards(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = BOARD_CUTOFFS,
                   store_path: str | None = None) -> DataFrame:
     """Bring a stored board up to date in successive runs, one up to each cutoff and one for the rest.
@@ -499,11 +547,40 @@ def update_boards(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime
     holds are not repeated.
     """
     store = st.VersionedStore(spark, store_path or scratch_path(spark, "board_store"), BOARD_STORE_SCHEMA)
-    for run, (since, until) in enumerate(pairwise([None, *cutoffs, None]), 1):
-        update_board(store, data_dir, run, since, until)
+    for _ in _update_runs(store, data_dir, cutoffs):
+        pass
     return store.read()
 
 
+def board_changes(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = BOARD_CUTOFFS,
+                  root: str | None = None) -> DataFrame:
+    """What each run of ``update_boards`` changed, as rows to delete and to insert.
+
+    The board store and the feed of changes are kept below ``root`` (by
+    default a fresh folder).
+    """
+    root = root or scratch_path(spark, "board_changes")
+    store = st.VersionedStore(spark, f"{root}/board", BOARD_STORE_SCHEMA)
+    feed = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
+    for run in _update_runs(store, data_dir, cutoffs):
+        publish_changes(store, feed, run)
+    return read_changes(feed)
+
+
+def open_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export all encounters as workbooks and load rosters and active lists from these files alone.
+
+    Refused rows go to the table ``rejects`` beside the files below ``root``
+    (by default a fresh folder).
+    """
+    i = Inputs(spark, data_dir)
+    root = root or scratch_path(spark, "workbooks")
+    wb.write_workbooks(i.pool_rows, i.snapshot_rows, f"{root}/files")
+    pool, saved = wb.read_workbooks(spark, f"{root}/files")
+    wb.workbook_rejects(pool, saved).write.parquet(f"{root}/rejects")
+    return wb.workbook_entities(pool, saved)
+
+
 # Streams ----------------------------------------------------------------------
 # Each job runs its stream over every request stored so far (an available-now
 # trigger), waits for it, and returns the table the stream wrote, read back.

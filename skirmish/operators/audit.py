@@ -5,28 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.scan import running_max
 from ..schemas import KEY
 from .hitpoints import STAY
 
 SAVE = ["encounter_id", "saved_at"]
 
 
-def expected_lists(saves: DataFrame, stays: DataFrame, baseline: DataFrame, history: DataFrame) -> DataFrame:
-    """Who was active at each save, with the initiative and hit points of that moment.
+#: Times are ordered in half microseconds; a chunk of the scan is about nine minutes.
+TIME_CHUNK_BITS = 30
+
+
+def values_at(moments: DataFrame, history: DataFrame) -> DataFrame:
+    """``moments`` (a stay and a ``saved_at``) with the hit points after the last request made by then.
 
-    An encounter has few saves, so pairing them with its stays and changes
-    stays near the size of those logs.
+    The changes of a stay are taken in the order of their times, and the value
+    of the greatest request so far is carried along, so each change is read
+    once, however many saves follow it. Null if there is no change by then.
     """
+    half = F.unix_micros("ts") * 2
+    rows = (history.select(*STAY, half.alias("at"), F.struct("request_id", "hitpoints").alias("change"))
+            .unionByName(moments.select(*STAY, "saved_at", (F.unix_micros("saved_at") * 2 + 1).alias("at")),
+                         allowMissingColumns=True))
+    return (running_max(rows, STAY, "at", F.col("change"), "last", chunk_bits=TIME_CHUNK_BITS)
+            .where(F.col("saved_at").isNotNull())
+            .select("saved_at", *STAY, F.col("last.hitpoints").alias("last_hitpoints")))
+
+
+def expected_lists(saves: DataFrame, stays: DataFrame, baseline: DataFrame, history: DataFrame) -> DataFrame:
+    """Who was active at each save, with the initiative and hit points of that moment."""
     at = F.col("saved_at")
     present = (saves.join(stays, "encounter_id")
                .where((F.col("enrol_ts") <= at) & (F.col("withdraw_ts").isNull() | (F.col("withdraw_ts") > at)))
                .groupBy(*SAVE, *KEY[1:])
                .agg(F.max("enrol_request_id").alias("enrol_request_id"),
                     F.max_by("initiative", "enrol_request_id").alias("expected_initiative")))
-    last = (present.select("saved_at", *STAY).join(history.select(*STAY, "request_id", "ts", "hitpoints"), STAY)
-            .where(F.col("ts") <= at)
-            .groupBy("saved_at", *STAY).agg(F.max_by("hitpoints", "request_id").alias("last_hitpoints")))
-    return (present.join(last, ["saved_at", *STAY], "left")
+    return (present.join(values_at(present, history), ["saved_at", *STAY], "left")
             .join(baseline.select(*KEY, F.col("hitpoints").alias("start_hitpoints")), KEY, "left")
             .select(*SAVE, *KEY[1:], "expected_initiative",
                     F.coalesce("last_hitpoints", "start_hitpoints").alias("expected_hitpoints")))

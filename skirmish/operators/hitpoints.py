@@ -31,24 +31,31 @@ def stays_with_baseline(stays: DataFrame, baseline: DataFrame) -> DataFrame:
                       KEY, "inner")
 
 
+def changes_of_stays(stays: DataFrame, hp_changes: DataFrame) -> DataFrame:
+    """The changes that each stay takes, with the columns of both; copies are still present.
+
+    A stay takes the changes of its key with a non-null delta made after its
+    enrolment and, if closed, before its withdrawal. The interval condition is
+    a filter on the equi-join by entity key; each key has only a handful of
+    stays, so the join does not multiply rows.
+    """
+    changes = hp_changes.where(F.col("delta").isNotNull()).select(*KEY, "request_id", "ts", "delta")
+    return changes.join(stays, KEY, "inner").where(
+        (F.col("request_id") > F.col("enrol_request_id"))
+        & (F.col("withdraw_request_id").isNull()
+           | (F.col("request_id") < F.col("withdraw_request_id"))))
+
+
 def hp_history(stays: DataFrame, baseline: DataFrame, hp_changes: DataFrame,
                chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
     """Hit points after every applied change, one row per change.
 
-    A stay takes the distinct changes of its key with a non-null delta made
-    after its enrolment and, if closed, before its withdrawal. The interval
-    condition is a filter on the equi-join by entity key; each key has only
-    a handful of stays, so the join does not multiply rows. Keeps
-    ``enrol_request_id`` so results can be grouped per stay.
+    Copies of a change count once. Keeps ``enrol_request_id`` so results can
+    be grouped per stay.
     """
-    changes = hp_changes.where(F.col("delta").isNotNull()).select(
-        *KEY, "request_id", "ts", "delta")
     starts = stays_with_baseline(stays, baseline).select(
         *STAY, "withdraw_request_id", "start_hitpoints")
-    inside = changes.join(starts, KEY, "inner").where(
-        (F.col("request_id") > F.col("enrol_request_id"))
-        & (F.col("withdraw_request_id").isNull()
-           | (F.col("request_id") < F.col("withdraw_request_id"))))
+    inside = changes_of_stays(starts, hp_changes)
     applied = floored_running_values(inside, STAY, "request_id", "delta", "start_hitpoints",
                                      chunk_bits=chunk_bits, distinct=True)
     return applied.select(*HISTORY_COLUMNS[:6], "previous", F.col("value").alias("hitpoints"),

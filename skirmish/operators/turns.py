@@ -13,7 +13,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -334,6 +334,36 @@ def order_changed(before: DataFrame, after: DataFrame) -> DataFrame:
             .groupBy("encounter_id").agg(F.max(differs).alias("changed")))
 
 
+def _longest_rising(values: Column) -> Column:
+    """Length of the longest rising subsequence of an array of distinct numbers.
+
+    ``ends`` holds, for each length, the smallest number that a rising
+    subsequence of that length can end with so far.
+    """
+    def add(ends: Column, value: Column) -> Column:
+        shorter = F.size(F.filter(ends, lambda end: end < value))
+        return F.concat(F.slice(ends, F.lit(1), shorter), F.array(value),
+                        F.slice(ends, shorter + 2, F.size(ends)))
+    return F.size(F.aggregate(values, F.array().cast("array<bigint>"), add))
+
+
+def order_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Who joined, who left and how few participants changed place between two orders.
+
+    Inputs as for ``order_changed``. Of the participants in both, the most
+    that can have stayed in place form the longest rising subsequence of their
+    old positions, read in the new order; the others moved.
+    """
+    both = (before.select(*KEY, F.col("pos").alias("old"))
+            .join(after.select(*KEY, F.col("pos").alias("new")), KEY, "full"))
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    stayed = F.array_sort(F.collect_list(F.when(old & new, F.struct("new", "old"))))
+    return (both.groupBy("encounter_id")
+            .agg(F.count_if(~old).alias("joined"), F.count_if(~new).alias("departed"), stayed.alias("stayed"))
+            .select("encounter_id", "joined", "departed",
+                    (F.size("stayed") - _longest_rising(F.col("stayed.old"))).cast("bigint").alias("moved")))
+
+
 def rounds_per_encounter(attributed: DataFrame) -> DataFrame:
     """Turns, rounds and distinct actors of each encounter's attributed turns."""
     return attributed.groupBy("encounter_id").agg(

@@ -22,9 +22,10 @@ from ..operators import replay as rp
 from ..operators import spawning as sp
 from ..operators import turns as tn
 from ..plans.scan import DEFAULT_CHUNK_BITS
+from .hp_index import HitpointIndex
 from ..sources import rosters, snapshots
 from ..sources.requests import distinct_requests, ingest_requests
-from ..session import materialize
+from ..session import materialize, scratch_path
 from ..sources.tables import Inputs
 
 
@@ -102,6 +103,13 @@ class EncounterModel:
         return materialize(hp.hp_history(self.stays, self.baseline, self.inputs.hp_changes,
                                          chunk_bits=self.chunk_bits), "hp_history")
 
+    @cached_property
+    def hp_index(self) -> HitpointIndex:
+        """Answers what anyone's hit points were at any moment."""
+        index = HitpointIndex(self.spark, scratch_path(self.spark, "hp_index"), chunk_bits=self.chunk_bits)
+        index.write(self.stays, self.inputs.hp_changes)
+        return index
+
     @cached_property
     def final_hp(self) -> DataFrame:
         return hp.final_hitpoints(self.participants, self.baseline, self.history)

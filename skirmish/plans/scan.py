@@ -150,3 +150,23 @@ def nearest_value(df: DataFrame, keys: Sequence[str], order: str, value: Column,
     joined = _join_back(rows, edges, keys)
     return (joined.withColumn(name, F.coalesce(F.col("_local"), F.col("_prior")))
             .drop(_CHUNK, "_v", "_local", "_prior"))
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: Column, name: str,
+                chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """Add ``name``: the largest ``value`` of each row and those before it in ``order``, per key.
+
+    ``value`` may be a struct, which compares by its fields in turn; nulls are
+    skipped. A maximum of maxima is the maximum of all, so this goes through
+    the same two-level scan as ``running_sums``.
+    """
+    keys = list(keys)
+    rows = _chunked(df.withColumn("_v", value), order, chunk_bits).repartition(
+        *[F.col(k) for k in keys], F.col(_CHUNK))
+    local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_local", F.max("_v").over(local))
+    prior = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    edges = rows.groupBy(*keys, _CHUNK).agg(F.max("_v").alias("_top")).select(
+        *keys, _CHUNK, F.max("_top").over(prior).alias("_prior"))
+    return (_join_back(rows, edges, keys).withColumn(name, F.greatest("_local", "_prior"))
+            .drop(_CHUNK, "_v", "_local", "_prior"))

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.board import BOARD_COLUMNS
 from ..session import materialize
 from ..sources.stores import VersionedStore
 from ..sources.tables import Inputs
+from ..streaming.sinks import BATCH, BatchLog
 from .model import EncounterModel
 
 BOARD_LOGS = ["spawn_requests", "enrol_requests", "withdraw_requests", "delete_requests", "hp_changes"]
@@ -22,6 +24,8 @@ BOARD_STORE_SCHEMA = T.StructType([
     T.StructField("initiative", T.IntegerType()), T.StructField("hitpoints", T.LongType()),
     T.StructField("status", T.StringType()), T.StructField("updated_run", T.IntegerType())])
 
+CHANGE_SCHEMA = T.StructType([T.StructField("change", T.StringType()), *BOARD_STORE_SCHEMA.fields[:-1]])
+
 
 def _new_requests(log: DataFrame, since: datetime | None) -> DataFrame:
     """Encounters of the requests that first arrived at ``since`` or later."""
@@ -52,3 +56,24 @@ def update_board(store: VersionedStore, data_dir: str, run: int, since: datetime
     board = EncounterModel(spark, data_dir, inputs=Inputs(spark, data_dir, own)).board
     kept = store.read().join(touched, "encounter_id", "left_anti")
     store.write(kept.unionByName(board.withColumn("updated_run", F.lit(run))), version=run)
+
+
+def publish_changes(store: VersionedStore, feed: BatchLog, run: int) -> None:
+    """Write what run ``run`` changed on the board to the feed: rows to delete and rows to insert.
+
+    Taking the deletes out of the version before the run and adding the
+    inserts gives the run's version. Only encounters that the run worked out
+    again are compared, and those with the same board as before have no rows.
+    Publishing a run again replaces its rows by equal ones.
+    """
+    now = store.read(run)
+    untouched = now.where(F.col("updated_run") < run).select("encounter_id").distinct()
+    rows = (now.where(F.col("updated_run") == run).withColumn("side", F.lit(1))
+            .unionByName(store.read(run - 1).join(untouched, "encounter_id", "left_anti").withColumn("side", F.lit(-1))))
+    differing = rows.groupBy(*BOARD_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
+    feed.write(differing.withColumn("change", F.when(F.col("side") > 0, "insert").otherwise("delete")), run)
+
+
+def read_changes(feed: BatchLog) -> DataFrame:
+    """Every published change with the ``run`` that made it."""
+    return feed.read().select(F.col(BATCH).cast("int").alias("run"), *CHANGE_SCHEMA.fieldNames())

@@ -71,9 +71,9 @@ class VersionedStore:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
-    def read(self) -> DataFrame:
-        """The newest committed version; an empty frame when there is none."""
-        done = self.versions()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest committed version (or the newest up to ``version``); an empty frame when there is none."""
+        done = [v for v in self.versions() if version is None or v <= version]
         if not done:
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self._version_path(done[-1]))
