@@ -117,7 +117,9 @@ def row_proofs(docs: DataFrame, *carried: str) -> DataFrame:
     Repeated ids are ordered by their leaves, so the root does not depend on
     how the rows are stored. An empty table has no rows and no root.
     """
-    leaves = docs.select("doc_id", "lang", leaf_digest([docs[c] for c in FIELDS]).alias("node"), *carried)
+    # Finding the bounds of the ranges reads the leaves once more, so the texts are hashed before.
+    leaves = materialize(docs.select("doc_id", "lang", leaf_digest([docs[c] for c in FIELDS]).alias("node"), *carried),
+                         "manifest")
     rows = _tiers(_placed(leaves, "lang", ["doc_id", "node"]), "lang", ["doc_id", *carried])
     languages = rows[-1].select("lang", F.col("id").alias("block_id"), F.col("top").alias("node"), F.lit(0).alias("all"))
     above = None
