@@ -93,12 +93,14 @@ def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Code the ids (each below 2^18 - 1, at most 2^18 different ones)."""
+    """Code the ids (each below 2^18 - 1)."""
     if not len(ids):
         return struct.pack("<III", 0, 0, 0)
+    if ids.max() >= (1 << ORDER0_BITS) - 1:
+        raise ValueError(f"ids must be below {(1 << ORDER0_BITS) - 1}")
     blocks = -(-len(ids) // BLOCK_IDS)
     steps = min(BLOCK_IDS, len(ids))
-    padded = np.full(blocks * steps, ids[-1], np.int64)
+    padded = np.full(blocks * steps, ids[-1], np.uint32)
     padded[:len(ids)] = ids
     table = padded.reshape(blocks, steps)
     sums = np.array([zlib.crc32(b) for b in table.astype("<u4")], "<u4")
@@ -109,6 +111,7 @@ def compress(ids: np.ndarray) -> bytes:
     low, width = np.zeros(blocks, U), np.full(blocks, 2**64 - 1, U)
     out, size = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
     for now in np.ascontiguousarray(table.T):
+        now = now.astype(np.int64)
         model.predict()
         start, share = model.interval(now)
         width >>= U(TOTAL_BITS)
@@ -144,7 +147,7 @@ def decompress(data: bytes) -> np.ndarray:
     place = np.cumsum(size.astype(np.int64)) - size
     code = body[place].astype(U) << U(32) | body[place + 1]
     place += 2
-    table = np.zeros((steps, blocks), np.int64)
+    table = np.zeros((steps, blocks), "<u4")
     for step in range(steps):
         model.predict()
         width >>= U(TOTAL_BITS)
@@ -165,7 +168,7 @@ def decompress(data: bytes) -> np.ndarray:
         width[ready] <<= U(32)
         model.learn(now)
         table[step] = now
-    ids = np.ascontiguousarray(table.T.astype("<u4"))
+    ids = np.ascontiguousarray(table.T)
     if [zlib.crc32(b) for b in ids] != sums.tolist():
         raise ValueError("the coded ids are damaged")
     return ids.ravel()[:n]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +23,32 @@ from skirmish.llm.shared_keys import count_bytes, range_block
 from skirmish.llm.word_cache import LATIN, UNUSUAL, WordCache, slices
 from skirmish.session import scratch_path
 
-FILE_BYTES = 12_000_000
+FILE_BYTES = 4_000_000
 SPECIAL = re.compile(r"<\|endoftext\|>|" + UNUSUAL)
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\\s0-9{LATIN}]+|\\s+(?!\\S)|\\s+")
 FILE = "block int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
 class TextEncoder:
-    """Ids of texts by a byte-level BPE tokenizer; repeated words are merged once."""
+    """Ids of texts by a byte-level BPE tokenizer; repeated words are merged once.
+
+    Ids are kept as little-endian 32-bit integers in bytes, which take a
+    fraction of the memory of Python lists.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = tokenizer(path)
         self.cache = WordCache(self._merge)
 
-    def _merge(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _merge(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [None if SPECIAL.search(t) else PIECES.findall(t) for t in texts]
         self.cache.learn([words for words in split if words])
         for text, words in zip(texts, split):
-            ids = self._merge([text])[0] if words is None else chain.from_iterable(
-                map(self.cache.__getitem__, words))
-            yield np.fromiter(ids, np.int64)
+            ids = self._merge([text])[0] if words is None else b"".join(map(self.cache.__getitem__, words))
+            yield np.frombuffer(ids, "<u4")
 
 
 @cache
@@ -65,7 +67,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     def encode(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id") if not table["doc_id"].null_count else table.take(
             pa.compute.sort_indices(table, [("doc_id", "ascending")], null_placement="at_start"))
-        found = [np.append(ids, end_id) for _, texts in slices(table.to_batches())
+        end = np.array([end_id], "<u4")
+        found = [np.concatenate([ids, end]) for _, texts in slices(table.to_batches())
                  for ids in encoder(tokenizer_path).encode(texts)]
         ids = np.concatenate(found)
         return pa.table({"block": table["block"][:1].cast(pa.int32()), "n_ids": pa.array([len(ids)], pa.int64()),
