@@ -130,4 +130,4 @@ def shard_documents(docs: DataFrame, n_shards: int = 24, seed: int = 0) -> DataF
                          F.crc32(text.cast("binary")).alias("text_crc32"))
     return shuffle_into_shards(narrow, n_shards, seed).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-        F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -14,9 +14,11 @@ need no further recursion.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from skirmish.llm.shared_keys import BLOCK_BYTES, SpanHashes, count_bytes, shared_strings, texts_of
 from skirmish.llm.text import document_key
@@ -179,6 +181,12 @@ def string_digest(docs: DataFrame, length: int = 200) -> DataFrame:
         F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept", "whole").alias("kept_sha256"))
 
 
+@F.pandas_udf(StringType())
+def _whole_characters(texts: pd.Series) -> pd.Series:
+    """Texts without the bytes of incomplete characters."""
+    return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with the strings that ``string_digest`` counts cut out of ``text``.
 
@@ -186,8 +194,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     brought up to date.
     """
     keyed = docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"), F.struct("*").alias("document"))
-    whole = F.replace(F.make_valid_utf8(F.col("kept_text").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed").isNull(), F.col("document.text")).otherwise(whole)
+    text = F.when(F.col("n_removed").isNull(), F.col("document.text")).otherwise(_whole_characters("kept_text"))
     joined = keyed.join(shortened_texts(docs, length), "key", "left").select("document", "n_removed", text.alias("new"))
     changed = {"text": F.col("new"), "n_chars": F.when(F.col("n_removed").isNull(), F.col("document.n_chars"))
                .otherwise(F.char_length("new"))} if "n_chars" in docs.columns else {"text": F.col("new")}

@@ -9,7 +9,7 @@ import pytest
 
 from skirmish.llm import shared_keys
 from skirmish.llm.substring_dedup import passage_digest
-from skirmish.llm.suffix_dedup import COVER, PERIOD, string_digest
+from skirmish.llm.suffix_dedup import COVER, PERIOD, string_digest, without_repeated_strings
 
 
 def texts() -> list[tuple[int, str | None, str]]:
@@ -86,3 +86,12 @@ def test_empty_tables(spark):
 
 def test_cover_reaches_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
+
+
+def test_cut_texts_keep_their_own_replacement_characters(spark):
+    """Only characters that a cut breaks are dropped; made-up texts share one string."""
+    shared = "é" * 150
+    docs = spark.createDataFrame([(1, "a\ufffdb " + shared), (2, shared + " c\ufffd"), (3, "x" + shared[:100] + "\ufffd")],
+                                 "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in without_repeated_strings(docs).collect()}
+    assert got == {1: "a\ufffdb ", 2: " c\ufffd", 3: "x\ufffd"}
