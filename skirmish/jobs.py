@@ -33,7 +33,7 @@ from .operators import turns as tn
 from .operators.validation import validate_requests as _validate
 from .plans.hp_index import HitpointIndex
 from .plans.model import EncounterModel
-from .plans.state import resume, state_of, state_store
+from .plans.state import reset_states, resume, state_of, state_store
 from .plans.updates import BOARD_STORE_SCHEMA, CHANGE_SCHEMA, publish_changes, read_changes, update_board
 from .schemas import REQUEST_LOGS, TABLES
 from .session import materialize, scratch_path
@@ -93,9 +93,18 @@ def _model(spark: SparkSession, data_dir: str) -> EncounterModel:
 
 # Stored sheets --------------------------------------------------------------
 
-def load_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current stored roster of every encounter and kind, typed."""
-    return rs.load_rosters(Inputs(spark, data_dir).pool_rows)
+def load_rosters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the current roster of every encounter, typed and partitioned by kind, and read it back.
+
+    Refused rows go to the table ``rejects`` beside it below ``root`` (by
+    default a fresh folder).
+    """
+    pool_rows = Inputs(spark, data_dir).pool_rows
+    root = root or scratch_path(spark, "rosters")
+    roster = rs.load_rosters(pool_rows)
+    roster.write.partitionBy("kind").parquet(f"{root}/rosters")
+    rs.roster_rejects(pool_rows).write.parquet(f"{root}/rejects")
+    return spark.read.schema(roster.schema).parquet(f"{root}/rosters").select(*roster.columns)
 
 
 def roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +134,16 @@ def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).requests
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolment and spawn requests checked against the form bounds."""
+def validate_requests(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Enrolment and spawn requests checked against the form bounds.
+
+    The rejected ones are also written to ``rejects_path`` (by default a fresh
+    folder), for whoever has to answer them.
+    """
     i = Inputs(spark, data_dir)
-    return _validate(distinct_requests(i.enrol_requests), distinct_requests(i.spawn_requests))
+    checked = _validate(distinct_requests(i.enrol_requests), distinct_requests(i.spawn_requests))
+    checked.where("reason is not null").write.parquet(rejects_path or scratch_path(spark, "rejected_requests"))
+    return checked
 
 
 # Entities and membership ----------------------------------------------------
@@ -454,17 +469,23 @@ def restore_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
                                  distinct_requests(m.inputs.control_requests))
 
 
-def reset_encounters(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def reset_encounters(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                     states_path: str | None = None) -> DataFrame:
     """Stored rosters of encounters whose last control request is a reset.
 
     The saved lists of those encounters are cleared in a new version of the
     snapshot store at ``store_path`` (by default a fresh one under the
-    checkpoint folder); a list saved after the reset stays.
+    checkpoint folder); a list saved after the reset stays. The state store at
+    ``states_path`` gets every encounter's state, with the participants,
+    cursors and rounds of the reset ones cleared.
     """
     m = _model(spark, data_dir)
     control = distinct_requests(m.inputs.control_requests)
     store = st.snapshot_store(spark, store_path or scratch_path(spark, "snapshot_store"))
-    resets = lc.reset_requests(control).join(lc.chosen_encounters(control, "reset"), "encounter_id", "left_semi")
+    chosen = lc.chosen_encounters(control, "reset").select("encounter_id")
+    resets = lc.reset_requests(control).join(chosen, "encounter_id", "left_semi")
+    states = state_store(spark, states_path or scratch_path(spark, "encounter_states"))
+    states.write(reset_states(state_of(m), m.roster, chosen))
     saves = st.merge_saves(store.read(), m.inputs.snapshot_rows)
     store.write(st.clear_reset_encounters(saves, resets))
     return lc.reset_encounters(m.roster, control)
@@ -473,7 +494,7 @@ def reset_encounters(spark: SparkSession, data_dir: str, store_path: str | None
 def write_rosters(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store the current rosters as a new version and read them back."""
     store = st.roster_store(spark, store_path or scratch_path(spark, "roster_store"))
-    return st.write_rosters(store, load_rosters(spark, data_dir))
+    return st.write_rosters(store, rs.load_rosters(Inputs(spark, data_dir).pool_rows))
 
 
 def write_snapshot(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

@@ -134,7 +134,7 @@ class _Encounter:
             return True
         self._reload(rid)
         if op == "reset":
-            self.cleared = request["ts"]
+            self.cleared = max(self.cleared or request["ts"], request["ts"])
             return True
         for row in self.saved_list(request["ts"]):
             who = row["kind"], row["entity_id"]

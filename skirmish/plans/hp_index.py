@@ -9,7 +9,7 @@ whatever came before it.
 The index holds those summaries, one small row for each stay and chunk, and
 for each change the two numbers of its chunk up to there. A question reads the
 summaries of its stay and the one chunk it falls into. The changes are stored
-in folders of about a day and a half, and only the folders asked about are
+in folders of about six days, and only the folders asked about are
 read. A late change alters its own chunk and nothing else.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.hitpoints import STAY, changes_of_stays
 from .scan import DEFAULT_CHUNK_BITS
 
-FOLDER_BITS = 49
+FOLDER_BITS = 51
 
 _STEP = ("encounter_id bigint, kind string, entity_id bigint, enrol_request_id bigint, chunk bigint, total bigint, "
          "least bigint")
@@ -55,7 +55,8 @@ class HitpointIndex:
         so_far = Window.partitionBy(*STAY, "chunk").orderBy("request_id").rowsBetween(Window.unboundedPreceding, 0)
         rows = (rows.withColumn("total", F.sum("delta").over(so_far))
                 .withColumn("least", F.col("total") - F.min(F.when(F.col("delta") < 0, F.col("total"))).over(so_far)))
-        (rows.select(*STAY, "request_id", "chunk", "folder", "total", "least")
+        # Rebalancing gives each folder a few files of good size, and a busy one more of them.
+        (rows.select(*STAY, "request_id", "chunk", "folder", "total", "least").hint("rebalance", "folder")
          .write.partitionBy("folder").parquet(f"{self.path}/changes"))
         last = F.max_by(F.struct("total", "least"), "request_id").alias("last")
         (self._changes().groupBy(*STAY, "chunk").agg(last)

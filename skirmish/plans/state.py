@@ -52,6 +52,12 @@ def first_state(roster: DataFrame) -> DataFrame:
     return _complete(roster.select(*ROSTER))
 
 
+def reset_states(state: DataFrame, roster: DataFrame, encounters: DataFrame) -> DataFrame:
+    """``state`` with the named encounters back at their stored rosters, without participants, cursor or round."""
+    return (state.join(encounters, "encounter_id", "left_anti")
+            .unionByName(first_state(roster.join(encounters, "encounter_id", "left_semi"))))
+
+
 def state_of(model: EncounterModel) -> DataFrame:
     """The state that all requests of ``model`` lead to."""
     active = model.participants.select(*KEY, F.lit("enrol").alias("op"), F.col("enrol_request_id").alias("request_id"),

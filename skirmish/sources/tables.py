@@ -7,6 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import TABLES
+from ..session import path_exists
+
+#: Before the first save there is no table of saved lists.
+MAY_BE_ABSENT = {"snapshot_rows"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,7 +19,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored sheet or request log with its declared schema."""
+    """Read one stored sheet or request log with its declared schema.
+
+    Absent saved lists count as empty; any other absent table is an error.
+    """
+    if name in MAY_BE_ABSENT and not path_exists(spark, table_path(data_dir, name)):
+        return spark.createDataFrame([], TABLES[name])
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -156,7 +156,7 @@ def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], l
                     live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
                     cursor, rnd, actor = None, 1, None
                     if op == "reset":
-                        cleared = r["ts"]
+                        cleared = max(cleared or r["ts"], r["ts"])
                     usable = [s for s in saves_by[enc] if s <= r["ts"] and (cleared is None or s > cleared)]
                     for s in saves_by[enc][max(usable)] if usable and op != "reset" else []:
                         k, key = (s["kind"], s["entity_id"]), (-s["initiative"], rid, s["pos"])

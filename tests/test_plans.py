@@ -27,10 +27,12 @@ BATCH_JOBS = [
     "session_activity", "hourly_activity", "late_arrivals", "top_encounters_daily",
     "approx_distinct_sessions", "approx_damage_quantiles", "restore_encounters",
     "replay_encounters", "control_outcomes", "participant_report", "audit_snapshots",
+    "resume_play", "rewind_boards", "battle_timeline", "order_moves", "character_careers",
 ]
 # Jobs whose work needs Python: a Unicode name key, and the turn fold.
 PYTHON_ALLOWED = {"roster_name_collisions", "attribute_turns", "rounds_per_encounter",
-                  "turn_durations", "export_tagged_table", "replay_encounters"}
+                  "turn_durations", "export_tagged_table", "replay_encounters", "resume_play",
+                  "character_careers"}
 
 
 def _first_window_arguments(plan: str) -> list[str]:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from skirmish import jobs
 from skirmish.plans.model import EncounterModel
-from skirmish.plans.state import first_state, resume, state_of
+from skirmish.plans.state import first_state, resume, state_of, state_store
 from skirmish.schemas import KEY
-from skirmish.session import materialize
+from skirmish.session import materialize, scratch_path
 from skirmish.sources.tables import Inputs
 from skirmish.streaming.snapshot import LOGS
 
@@ -69,3 +71,31 @@ def test_no_requests_and_no_rosters(spark, odd_dir):
     roster = EncounterModel(spark, odd_dir).roster
     idle = resume(spark, first_state(roster), {})
     assert spark_rows(state_of(idle)) == spark_rows(first_state(roster))
+
+
+def test_reset_clears_participants_and_rounds(spark, odd_dir):
+    path = scratch_path(spark, "states")
+    reset = {r.encounter_id for r in jobs.reset_encounters(spark, odd_dir, states_path=path).collect()}
+    rows = listed(state_store(spark, path).read())
+    assert reset and all(r["op"] is None for r in rows if r["encounter_id"] in reset)
+    assert {r["op"] for r in rows if r["encounter_id"] not in reset} == {None, "enrol", "delete", "cursor"}
+
+
+def test_first_start_without_saved_lists(spark, odd_dir):
+    """Absent saved lists count as empty; an absent request log is an error."""
+    folder = scratch_path(spark, "no_saves")
+    for name in ("pool_rows", "control_requests"):
+        Inputs(spark, odd_dir).table(name).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.restore_snapshots(spark, folder).count() == jobs.write_snapshot(spark, folder).count() == 0
+    with pytest.raises(AnalysisException):
+        jobs.late_arrivals(spark, folder)
+
+
+def test_refused_rows_are_set_aside(spark, odd_dir):
+    root = scratch_path(spark, "refused")
+    rosters = jobs.load_rosters(spark, odd_dir, root)
+    assert spark_rows(rosters.where("kind = 'creature'")) == spark_rows(
+        spark.read.parquet(f"{root}/rosters/kind=creature").withColumn("kind", F.lit("creature")).select(*rosters.columns))
+    assert spark_rows(spark.read.parquet(f"{root}/rejects")) == spark_rows(jobs.roster_rejects(spark, odd_dir))
+    checked = jobs.validate_requests(spark, odd_dir, f"{root}/requests")
+    assert spark_rows(spark.read.parquet(f"{root}/requests")) == spark_rows(checked.where("reason is not null"))
