@@ -700,3 +700,10 @@ def control_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load, save, reset and restart took effect, and what it left."""
     m = _model(spark, data_dir)
     return rp.control_outcomes(m.fold([*rp.MEMBERSHIP_LOGS, "restarts"]))
+
+
+def restart_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each restart cost its players: participants, hit points, creatures and rounds."""
+    m = _model(spark, data_dir)
+    folded = m.fold([*rp.MEMBERSHIP_LOGS, "turn_advances", "restarts"])
+    return rp.restart_losses(folded, m.inputs.hp_changes, chunk_bits=m.chunk_bits)

@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from datetime import datetime
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -47,7 +48,7 @@ from .validation import accepted_spawns, enrol_reject_reason
 FOLDED = ("encounter_id bigint, row_type string, kind string, entity_id bigint, state string, name string, "
           "armor_class int, hitpoints bigint, initiative int, open_rid bigint, close_rid bigint, "
           "is_current boolean, round_no bigint, request_id bigint, op string, applied boolean, "
-          "available bigint, active bigint, ts timestamp")
+          "available bigint, active bigint, ts timestamp, creatures_gone bigint, restored_at timestamp")
 ROWS_AT_ONCE = 10_000
 MEMBERSHIP_LOGS = ["spawn_requests", "enrol_requests", "withdraw_requests", "delete_requests", "control_requests"]
 
@@ -62,10 +63,10 @@ class _Encounter:
         self.cleared = None
         self._reload()
 
-    def _reload(self, rid: int | None = None) -> None:
-        """Everybody stored is available and nobody is active."""
+    def _reload(self, rid: int | None = None, op: str | None = None) -> None:
+        """Everybody stored is available and nobody is active; open stays end with request ``rid``."""
         for stay in self.open.values():
-            stay["close_rid"] = rid
+            stay.update(close_rid=rid, op=op)
         self.open, self.members = {}, {}
         self.live = {who: {**values, "state": "available"} for who, values in self.stored.items()}
         self._forget_turns()
@@ -73,18 +74,17 @@ class _Encounter:
     def _forget_turns(self) -> None:
         self.cursor, self.actor, self.round = None, None, 1
 
-    def _enter(self, who: tuple, key: tuple, hitpoints: int, rid: int) -> None:
+    def _enter(self, who: tuple, key: tuple, hitpoints: int, rid: int, op: str = "enrol") -> None:
         self.members[key] = who
         self.live[who].update(state="active", initiative=-key[0], key=key)
         self.open[who] = {"row_type": "stay", "kind": who[0], "entity_id": who[1], "hitpoints": hitpoints,
-                          "initiative": -key[0], "open_rid": rid}
+                          "initiative": -key[0], "open_rid": rid, "state": op}
         self.stays.append(self.open[who])
 
-    def saved_list(self, until=None) -> list[dict]:
-        """The newest saved list after the last reset and not after ``until``."""
-        usable = [at for at in self.saves if (until is None or at <= until)
-                  and (self.cleared is None or at > self.cleared)]
-        return self.saves[max(usable)] if usable else []
+    def newest_save(self, until=None) -> datetime | None:
+        """When the newest list after the last reset and not after ``until`` was saved, if there is one."""
+        return max((at for at in self.saves if (until is None or at <= until)
+                    and (self.cleared is None or at > self.cleared)), default=None)
 
     def advance(self, count: int) -> None:
         keys = sorted(self.members)
@@ -132,20 +132,30 @@ class _Encounter:
             self.stored = {who: {c: v[c] for c in ("name", "armor_class", "hitpoints")}
                            for who, v in self.live.items() if v["state"] != "deleted"}
             return True
-        self._reload(rid)
+        self._reload(rid, op)
         if op == "reset":
             self.cleared = max(self.cleared or request["ts"], request["ts"])
             return True
-        for row in self.saved_list(request["ts"]):
+        for row in self.saves.get(self.newest_save(request["ts"]), ()):
             who = row["kind"], row["entity_id"]
             found = self.live.setdefault(who, {"hitpoints": row["hitpoints"]})
             found.update(name=row["name"], armor_class=row["armor_class"])
             key = -row["initiative"], rid, row["order_no"]
-            self._enter(who, key, row["hitpoints"], rid)
+            self._enter(who, key, row["hitpoints"], rid, op)
             if row["is_current"]:
                 self.cursor, self.actor = key, who
         return True
 
+    def restart(self, request: dict) -> dict:
+        """Apply a restart; returns what it cost beyond the stays that it ended."""
+        before, round_no = self.creatures(), self.round
+        self.control(request)
+        return {"round_no": round_no, "creatures_gone": len(before - self.creatures()),
+                "restored_at": self.newest_save(request["ts"])}
+
+    def creatures(self) -> set[tuple]:
+        return {who for who, v in self.live.items() if who[0] == CREATURE and v["state"] != "deleted"}
+
     def count(self, state: str) -> int:
         return sum(v["state"] == state for v in self.live.values())
 
@@ -173,9 +183,10 @@ def fold_encounter(rows: list[dict]) -> Iterator[dict]:
             steps[request["state"]](request)
         else:
             made = {c: request[c] for c in ("request_id", "op", "ts")}
-            applied = now.control(request)
+            cost = now.restart(request) if request["op"] == "restart" else {}
+            applied = bool(cost) or now.control(request)
             yield {"row_type": "control", **made, "applied": applied, "available": now.count("available"),
-                   "active": now.count("active")}
+                   "active": now.count("active"), **cost}
             if applied and request["op"] == "save":
                 for who, values in now.stored.items():
                     yield _entity_row("stored", who, values, **made)
@@ -187,7 +198,7 @@ def fold_encounter(rows: list[dict]) -> Iterator[dict]:
             yield _entity_row("entity", who, values, state=values["state"], round_no=now.round,
                               initiative=values["initiative"] if active else None,
                               is_current=active and values["key"] == now.cursor)
-    for row in now.saved_list():
+    for row in now.saves.get(now.newest_save(), ()):
         yield _entity_row("entity", (row["kind"], row["entity_id"]), row, state="saved",
                           initiative=row["initiative"], is_current=row["is_current"])
     kind, entity_id = now.actor or (None, None)
@@ -201,7 +212,9 @@ def fold_requests(roster: DataFrame, snapshot_rows: DataFrame, saves: DataFrame,
     ``roster`` is the typed stored roster, ``snapshot_rows`` the saved lists
     and ``saves`` all of them restored (``restore_snapshots(...,
     newest_only=False)``). ``logs`` holds the request logs by name;
-    ``turn_advances`` and ``restarts`` may be left out.
+    ``turn_advances`` and ``restarts`` may be left out. A stay's ``state``
+    names what began it (enrol, load or restart) and its ``op`` the reset, load
+    or restart that ended it; a restart's ``round_no`` is the round before it.
     """
     enrol = logs["enrol_requests"]
     control = logs["control_requests"].select("encounter_id", "request_id", "ts", "op")
@@ -252,6 +265,20 @@ def fold_requests(roster: DataFrame, snapshot_rows: DataFrame, saves: DataFrame,
                        .mapInArrow(fold, FOLDED), "replay_fold")
 
 
+def _stays_with_last_hitpoints(stays: DataFrame, hp_changes: DataFrame, chunk_bits: int) -> DataFrame:
+    """Folded ``stays`` with the hit points that each ended with or has now (``last_hitpoints``)."""
+    bounds = stays.select(*KEY, "open_rid", "close_rid", F.col("hitpoints").alias("start_hitpoints"))
+    changes = (hp_changes.where(F.col("delta").isNotNull())
+               .select(*KEY, "request_id", "delta")
+               .join(bounds, KEY, "inner")
+               .where((F.col("request_id") > F.col("open_rid"))
+                      & (F.col("close_rid").isNull() | (F.col("request_id") < F.col("close_rid")))))
+    last = (floored_running_values(changes, [*KEY, "open_rid"], "request_id", "delta",
+                                   "start_hitpoints", chunk_bits=chunk_bits, distinct=True)
+            .groupBy(*KEY, "open_rid").agg(F.max_by("value", "request_id").alias("_last")))
+    return stays.join(last, [*KEY, "open_rid"], "left").withColumn("last_hitpoints", F.coalesce("_last", "hitpoints"))
+
+
 def replay_encounters(folded: DataFrame, hp_changes: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
     """What every encounter ends with after all of its requests.
 
@@ -260,19 +287,9 @@ def replay_encounters(folded: DataFrame, hp_changes: DataFrame, chunk_bits: int
     rows of the saved list that a load would restore, and one ``cursor`` row
     per encounter with its round and last actor (null if there is none).
     """
-    stays = folded.where("row_type = 'stay'").select(*KEY, "open_rid", "close_rid",
-                                                     F.col("hitpoints").alias("start_hitpoints"))
-    changes = (hp_changes.where(F.col("delta").isNotNull())
-               .select(*KEY, "request_id", "delta")
-               .join(stays, KEY, "inner")
-               .where((F.col("request_id") > F.col("open_rid"))
-                      & (F.col("close_rid").isNull() | (F.col("request_id") < F.col("close_rid")))))
-    last = (floored_running_values(changes, [*KEY, "open_rid"], "request_id", "delta",
-                                   "start_hitpoints", chunk_bits=chunk_bits, distinct=True)
-            .groupBy(*KEY, "open_rid").agg(F.max_by("value", "request_id").alias("_last")))
-    open_now = (stays.where(F.col("close_rid").isNull())
-                .join(last, [*KEY, "open_rid"], "left")
-                .select(*KEY, F.coalesce("_last", "start_hitpoints").alias("_current")))
+    open_stays = folded.where("row_type = 'stay' and close_rid is null")
+    open_now = _stays_with_last_hitpoints(open_stays, hp_changes, chunk_bits).select(
+        *KEY, F.col("last_hitpoints").alias("_current"))
     hp = F.when(F.col("state") == "active", F.col("_current")).otherwise(F.col("hitpoints"))
     return (folded.where("row_type = 'entity'").join(open_now, KEY, "left")
             .select(*KEY, "state", "name", "armor_class", hp.alias("hitpoints"), "initiative",
@@ -285,6 +302,33 @@ def control_outcomes(folded: DataFrame) -> DataFrame:
                                                        "active")
 
 
+def restart_losses(folded: DataFrame, hp_changes: DataFrame, chunk_bits: int = DEFAULT_CHUNK_BITS) -> DataFrame:
+    """What each restart cost: the encounter just before it against just after it.
+
+    ``folded`` must come from logs with ``restarts`` and ``turn_advances``. A
+    participant is ``lost`` if only the stay that the restart ended has it,
+    and ``returned`` if only the restored list has it. Restarts that changed
+    nothing have a row of zeros; ``saved_at`` is null if there was no save.
+    """
+    stays = folded.where("row_type = 'stay'")
+    ended = (_stays_with_last_hitpoints(stays.where("op = 'restart'"), hp_changes, chunk_bits)
+             .select(*KEY, F.col("close_rid").alias("request_id"), F.col("last_hitpoints").alias("before")))
+    began = stays.where("state = 'restart'").select(*KEY, F.col("open_rid").alias("request_id"),
+                                                    F.col("hitpoints").alias("after"))
+    restart = ["encounter_id", "request_id"]
+    members = (ended.unionByName(began, allowMissingColumns=True).groupBy(*restart, "kind", "entity_id")
+               .agg(F.max("before").alias("before"), F.max("after").alias("after")))
+    counted = members.groupBy(*restart).agg(
+        F.count("before").alias("active_before"), F.count("after").alias("active_after"),
+        F.count_if(F.col("after").isNull()).alias("lost"), F.count_if(F.col("before").isNull()).alias("returned"),
+        F.count_if(F.col("before") != F.col("after")).alias("changed_hitpoints"))
+    restarts = folded.where("row_type = 'control' and op = 'restart'").select(
+        *restart, "creatures_gone", (F.col("round_no") - 1).alias("rounds_lost"), F.col("restored_at").alias("saved_at"))
+    counts = ["active_before", "active_after", "lost", "returned", "changed_hitpoints"]
+    return (restarts.join(counted, restart, "left").na.fill(0, counts)
+            .select("request_id", "encounter_id", *counts, "creatures_gone", "rounds_lost", "saved_at"))
+
+
 def rosters_at_saves(folded: DataFrame) -> DataFrame:
     """The roster rows that each accepted save request stores."""
     return folded.where("row_type = 'stored'").select(

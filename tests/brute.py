@@ -70,7 +70,7 @@ def floored(start: int, deltas: list[int]) -> list[int]:
     return values
 
 
-def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], list[tuple]]:
+def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], list[tuple], list[tuple]]:
     """Every request of every encounter, one at a time, loads, saves, resets and restarts included.
 
     ``roster`` holds typed stored rows, ``save_times`` the ``encounter_id``
@@ -79,9 +79,11 @@ def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], l
     lists of dicts. Returns the final entities, saved lists and cursors as
     ``(encounter_id, kind, entity_id, state, name, armor_class, hitpoints,
     initiative, is_current, round_no)``, the outcomes of the control requests
-    as ``(request_id, encounter_id, op, applied, available, active)``, and the
+    as ``(request_id, encounter_id, op, applied, available, active)``, the
     stored rosters as ``(encounter_id, request_id, saved_at, kind, entity_id,
-    name, armor_class, hitpoints)``.
+    name, armor_class, hitpoints)``, and what each restart cost as
+    ``(request_id, encounter_id, active_before, active_after, lost, returned,
+    changed_hitpoints, creatures_gone, rounds_lost, saved_at)``.
     """
     requests = defaultdict(dict)
     for name, rows in logs.items():
@@ -96,7 +98,7 @@ def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], l
         saves_by[r["encounter_id"]][r["saved_at"]] = []
     for r in sorted(saves, key=lambda r: r["pos"]):
         saves_by[r["encounter_id"]][r["saved_at"]].append(r)
-    out, outcomes, kept = [], [], []
+    out, outcomes, kept, costs = [], [], [], []
     for enc in set(requests) | set(stored_by) | set(saves_by):
         stored = dict(stored_by[enc])
         live = {k: [v[0], v[1], v[2], "available", None, None, None] for k, v in stored.items()}
@@ -148,6 +150,8 @@ def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], l
                     e[3] = "deleted"
             else:
                 op, idle = r.get("op", "restart"), not active()
+                old = {k: v[6] for k, v in live.items() if v[3] == "active"}
+                creatures, old_round = {k for k, v in live.items() if k[0] == "creature" and v[3] != "deleted"}, rnd
                 applied = op in ("reset", "restart") or idle and op in ("save", "load")
                 if applied and op == "save":
                     stored = {k: (v[0], v[1], v[2]) for k, v in live.items() if v[3] != "deleted"}
@@ -165,6 +169,11 @@ def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], l
                                    s["hitpoints"]]
                         if s["is_current"]:
                             cursor, actor = key, k
+                if name == "restarts":
+                    new = {k: v[6] for k, v in live.items() if v[3] == "active"}
+                    costs.append((rid, enc, len(old), len(new), len(old.keys() - new), len(new.keys() - old),
+                                  sum(old[k] != new[k] for k in old.keys() & new), len(creatures - live.keys()),
+                                  old_round - rnd, max(usable, default=None)))
                 states = [v[3] for v in live.values()]
                 outcomes.append((rid, enc, op, applied, states.count("available"), states.count("active")))
         for (kind, eid), v in live.items():
@@ -178,4 +187,4 @@ def replay(roster, save_times, saves, logs) -> tuple[list[tuple], list[tuple], l
             out.append((enc, s["kind"], s["entity_id"], "saved", s["name"], s["armor_class"], s["hitpoints"],
                         s["initiative"], s["is_current"], None))
         out.append((enc, *(actor or (None, None)), "cursor", None, None, None, None, None, rnd))
-    return out, outcomes, kept
+    return out, outcomes, kept, costs

@@ -31,18 +31,20 @@ def simulated(spark, data_dir, names):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_replay_matches_simulation(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    final, _, stored = simulated(spark, data_dir, REQUEST_LOGS)
+    final, _, stored, _ = simulated(spark, data_dir, REQUEST_LOGS)
     for job, expected in (jobs.replay_encounters, final), (jobs.save_rosters_on_request, stored):
         got = job(spark, data_dir).toArrow().to_pylist()
         assert comparable(tuple(r.values()) for r in got) == comparable(expected)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_control_outcomes_match_simulation(spark, request, which):
+def test_control_outcomes_and_restart_losses_match_simulation(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    _, outcomes, _ = simulated(spark, data_dir, [*REQUEST_LOGS, "restarts"])
-    got = jobs.control_outcomes(spark, data_dir).toArrow().to_pylist()
-    assert comparable(tuple(r.values()) for r in got) == comparable(outcomes)
+    _, outcomes, _, costs = simulated(spark, data_dir, [*REQUEST_LOGS, "restarts"])
+    assert any(lost for _, _, _, _, lost, *_ in costs)
+    for job, expected in (jobs.control_outcomes, outcomes), (jobs.restart_losses, costs):
+        got = job(spark, data_dir).toArrow().to_pylist()
+        assert comparable(tuple(r.values()) for r in got) == comparable(expected)
 
 
 def at(minute: int) -> dt.datetime:
