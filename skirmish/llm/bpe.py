@@ -14,7 +14,6 @@ import re
 import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skirmish.llm.word_cache import LATIN, UNUSUAL, WordCache, slices
+from skirmish.llm.word_cache import LATIN, UNUSUAL, WordCache, per_worker, slices
+from skirmish.session import materialize
 
 LEXICON_WORDS = 100_000
 SPECIAL = re.compile(r"<\|startoftext\|>|<\|endoftext\|>|" + UNUSUAL)
 WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^\\s0-9{LATIN}]+")
 
 
-@cache
 def tokenizer(path: str) -> Tokenizer:
-    """One tokenizer per worker and file; Spark already runs the workers in parallel."""
+    """The tokenizer at ``path``, without threads of its own: Spark already runs the workers in parallel."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(path)
 
@@ -117,7 +116,11 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words of all texts."""
+    """The most frequent words of all texts, at most ``limit``.
+
+    Words of about equal frequency are taken or left together, so a few
+    hundred totals settle which words the driver fetches.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()),
@@ -133,16 +136,23 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
         yield flush()
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    top = (texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(limit))
-    return [r.word for r in top.collect()]
+    level = F.floor(F.log2("n") * 16).cast("int").alias("level")
+    repeated = materialize(texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+                           .where("n > 1").select("word", level), "words")
+    lowest, taken = None, 0
+    for row in sorted(repeated.groupBy("level").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > limit:
+            break
+        lowest = row.level
+    return [] if lowest is None else sorted(r.word for r in repeated.where(F.col("level") >= lowest).collect())
 
 
 class Encoder:
     """Ids of texts from the lexicon, or from the tokenizer where it has no entry."""
 
     def __init__(self, path: str, compiled: np.ndarray):
-        self.tokenizer, self.lexicon = tokenizer(path), Lexicon(compiled)
+        self.tokenizer, self.lexicon = per_worker(tokenizer, path), Lexicon(compiled)
         self.cache = WordCache(self._spell)
 
     def _merge(self, texts: list[str]) -> list[list[int]]:

@@ -65,10 +65,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact token counts, and which documents exceed a context of 4096 tokens."""
+    """Exact token counts, which documents exceed a context of 4096 tokens, and how much of each fits."""
     counts = token_counts.prefix_token_counts(_table(spark, data_dir, "documents"),
-                                              tokenizer_file("piece_bpe_32k.model"), tables=False)
-    return counts.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+                                              tokenizer_file("piece_bpe_32k.model"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", "over_limit", "n_fitting")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

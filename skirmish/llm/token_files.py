@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from skirmish.llm.bpe import tokenizer
 from skirmish.llm.id_coder import compress, decompress
 from skirmish.llm.shared_keys import count_bytes, range_block
-from skirmish.llm.word_cache import LATIN, UNUSUAL, WordCache, slices
+from skirmish.llm.word_cache import LATIN, UNUSUAL, WordCache, per_worker, slices
 from skirmish.session import scratch_path
 
 FILE_BYTES = 4_000_000
@@ -51,12 +50,6 @@ class TextEncoder:
             yield np.frombuffer(ids, "<u4")
 
 
-@cache
-def encoder(path: str) -> TextEncoder:
-    """One encoder per worker and tokenizer file."""
-    return TextEncoder(path)
-
-
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0) -> None:
     """Encode every document, add ``end_id``, and write the coded files to ``path``.
 
@@ -69,7 +62,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             pa.compute.sort_indices(table, [("doc_id", "ascending")], null_placement="at_start"))
         end = np.array([end_id], "<u4")
         found = [np.concatenate([ids, end]) for _, texts in slices(table.to_batches())
-                 for ids in encoder(tokenizer_path).encode(texts)]
+                 for ids in per_worker(TextEncoder, tokenizer_path).encode(texts)]
         ids = np.concatenate(found)
         return pa.table({"block": table["block"][:1].cast(pa.int32()), "n_ids": pa.array([len(ids)], pa.int64()),
                          "doc_ids": pa.array([table["doc_id"].to_pylist()], pa.list_(pa.int64())),

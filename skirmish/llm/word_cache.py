@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +17,20 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 UNUSUAL = f"[^\\t\\n\\r\\x20-\\x7e¡¿{LATIN}]"
 
 
+def per_worker(make: Callable[[str], Any], path: str) -> Any:
+    """``make(path)``, built once by each Python worker and kept for its later tasks.
+
+    A module of its own holds the objects, because this package's functions
+    are sent by value, each time with fresh globals, to workers that need not
+    have the package.
+    """
+    kept = sys.modules.setdefault("skirmish_worker_objects", ModuleType("skirmish_worker_objects")).__dict__
+    key = f"{make.__qualname__} {path}"
+    if key not in kept:
+        kept[key] = make(path)
+    return kept[key]
+
+
 class WordCache(dict):
     """Values by word; ``fill(words)`` gives the values of a list of new words."""
 

@@ -18,7 +18,8 @@ COLUMNS = {
     "document_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, "
                        "grown_shard int",
     "repeated_passages": "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
-    "document_token_counts": "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
+    "document_token_counts": "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean, "
+                             "n_fitting bigint",
     "exact_copies": "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
 }
 

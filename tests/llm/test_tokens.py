@@ -51,17 +51,29 @@ def test_lexicon_is_exact_and_shares_suffixes():
 def test_prefix_counts_equal_the_tokenizer(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    rows = {r.doc_id: r for r in token_counts.prefix_token_counts(docs, path).collect()}
+    rows = {r.doc_id: r for r in token_counts.prefix_token_counts(docs, path, limit=20).collect()}
     for i, text in enumerate(texts):
         assert rows[i].n_tokens == len(model.encode(text or "")), repr(text)[:80]
         if text:
             assert rows[i].ends[-1] == len(text)
-    counter = token_counts.counter(path)
+        assert rows[i].over_limit == (rows[i].n_tokens > 20)
+        fitting = rows[i].n_fitting
+        if rows[i].over_limit:
+            # Nothing longer fits, up to the end of the word that the cut falls into.
+            end = next(e for e in rows[i].ends if e > fitting)
+            assert len(model.encode(text[:fitting])) <= 20
+            if "▁" not in text and text[:end].strip(" "):
+                assert all(len(model.encode(text[:k])) > 20 for k in range(fitting + 1, end + 1)), repr(text)[:80]
+        else:
+            assert fitting == len(text or "")
+    counter = token_counts.PrefixCounter(path)
     for text in [t for t in texts if t and "▁" not in t][::25] + ODD[2:5]:
         for word in counter.split(text)[:20]:
             if word.strip(" "):
                 counts = counter.word(word)
                 assert counts[1:] == [len(model.encode("a" + word[:k])) - 1 for k in range(1, len(word) + 1)], word
+        words = counter.split(text)
+        counter.words.learn([words])
         for budget in (0, 1, 7, 50):
-            cut = counter.cut(text, budget)
+            cut = counter.cut(words, counter.table(words), budget)
             assert len(model.encode(text[:cut])) <= budget
