@@ -410,6 +410,12 @@ def character_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.character_careers(participant_report(spark, data_dir), m.known, chunk_bits=m.chunk_bits)
 
 
+def companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters who usually play together, over all encounters."""
+    m = _model(spark, data_dir)
+    return ch.companions(m.stays, m.known)
+
+
 def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities added, removed or changed between consecutive roster sheets."""
     return ro.roster_drift(Inputs(spark, data_dir).pool_rows)

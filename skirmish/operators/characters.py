@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from ..session import materialize
 SHARED, OF_ALL = 3, 4
 PIECE = 3
 
+#: Companions have met in at least this share of all encounters, and in two of them.
+COMPANION_SHARE = 1 / 5000
+
 
 def character_names(entities: DataFrame) -> DataFrame:
     """``entities`` of kind character with their ``name_key``; those without a readable name are left out."""
@@ -78,3 +84,29 @@ def character_careers(report: DataFrame, known: DataFrame, chunk_bits: int = DEF
         *[F.sum(c).alias(c) for c in sums])
     return runs.groupBy("name_key").agg(F.sum("encounters").alias("encounters"), *[F.sum(c).alias(c) for c in sums],
                                         F.max("streak").alias("longest_streak"))
+
+
+def companions(stays: DataFrame, known: DataFrame, min_share: float = COMPANION_SHARE,
+               min_confidence: float = 0.5) -> DataFrame:
+    """Characters who usually join the encounters that certain others take part in.
+
+    One row for each group ``present`` of names and a further name ``joins``
+    that took part in at least ``min_confidence`` of the group's encounters:
+    in how many (``encounters``), the share (``confidence``), and how much
+    more often than that name takes part anywhere (``lift``). Names are
+    compared by ``name_key``; a name counts once per encounter. Encounters
+    without a named character count for nothing.
+    """
+    took_part = stays.select(*KEY).distinct().join(character_names(known).select(*KEY, "name_key"), KEY)
+    parties = materialize(took_part.groupBy("encounter_id").agg(F.collect_set("name_key").alias("names")), "parties")
+    total = parties.count()
+    # Half an encounter less keeps rounding from asking for one more than is meant.
+    least = max(2, math.ceil(min_share * total)) - 0.5
+    if total < 2:
+        rules = parties.sparkSession.createDataFrame(
+            [], "antecedent array<string>, consequent array<string>, confidence double, lift double, support double")
+    else:
+        rules = FPGrowth(itemsCol="names", minSupport=least / total, minConfidence=min_confidence).fit(
+            parties).associationRules
+    return rules.select(F.array_sort("antecedent").alias("present"), F.col("consequent")[0].alias("joins"),
+                        F.round(F.col("support") * total).cast("bigint").alias("encounters"), "confidence", "lift")

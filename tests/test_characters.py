@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -10,7 +11,7 @@ import pytest
 
 from skirmish import jobs
 from skirmish.functions.names import name_key_text
-from skirmish.operators.characters import similar_characters
+from skirmish.operators.characters import companions, similar_characters
 from skirmish.operators.turns import order_moves
 
 
@@ -103,3 +104,56 @@ def test_moves_agree_with_changed_orders(spark, small_dir):
     changed = {r.encounter_id: r.changed for r in jobs.order_changed(spark, small_dir).collect()}
     moves = {r[0]: any(r[1:]) for r in jobs.order_moves(spark, small_dir).collect()}
     assert moves == changed and any(moves.values())
+
+
+def expected_companions(parties: list[set], least: int, min_confidence: float) -> set[tuple]:
+    met = defaultdict(int)
+    for party in parties:
+        for size in range(1, len(party) + 1):
+            for group in combinations(sorted(party), size):
+                met[group] += 1
+    out = set()
+    for group, n in met.items():
+        for name in group if n >= least and len(group) > 1 else ():
+            rest = tuple(x for x in group if x != name)
+            if n / met[rest] >= min_confidence:
+                confidence = n / met[rest]
+                out.add((rest, name, n, round(confidence, 9), round(confidence * len(parties) / met[name,], 9)))
+    return out
+
+
+def found_companions(df) -> list[tuple]:
+    return [(tuple(r.present), r.joins, r.encounters, round(r.confidence, 9), round(r.lift, 9)) for r in df.collect()]
+
+
+@pytest.mark.parametrize("share", [0.0, 0.1])
+def test_companions(spark, share):
+    """Made-up parties of up to five names, some of them unnamed or present twice."""
+    rng = random.Random(8)
+    names = ["Ana", "ana ", "Bo", "Cy", "Di", "Eve", "Flo", None]
+    rows = [(e, "character", i, rng.choice(names)) for e in range(40) for i in range(rng.randint(0, 5))]
+    rows += [(e, "creature", 1, "Bo") for e in range(40)]
+    known = spark.createDataFrame(rows, "encounter_id long, kind string, entity_id long, name string")
+    parties = defaultdict(set)
+    for encounter, kind, _, name in rows:
+        if kind == "character" and name:
+            parties[encounter].add(name_key_text(name))
+    least = max(2, math.ceil(share * len(parties)))
+    got = found_companions(companions(known.union(known), known, min_share=share))
+    assert set(got) == expected_companions(list(parties.values()), least, 0.5) and len(got) == len(set(got)) > 5
+    assert companions(known.limit(0), known).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_companions_of_stored_encounters(spark, data_root, folder):
+    m = jobs._model(spark, f"{data_root}/{folder}")
+    names = {(r["encounter_id"], r["entity_id"]): name_key_text(r["name"]) for r in listed(m.known)
+             if r["kind"] == "character"}
+    parties = defaultdict(set)
+    for r in listed(m.stays):
+        name = names.get((r["encounter_id"], r["entity_id"])) if r["kind"] == "character" else None
+        if name:
+            parties[r["encounter_id"]].add(name)
+    got = found_companions(jobs.companions(spark, f"{data_root}/{folder}"))
+    print(folder, len(got))
+    assert set(got) == expected_companions(list(parties.values()), 2, 0.5) and len(got) == len(set(got))
