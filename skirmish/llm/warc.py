@@ -7,30 +7,20 @@ are therefore read in parallel, and no task holds more than one record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION_LINE = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
-ARCHIVE_BYTES = 128 << 20
+#: Spark puts the id of the writing job into file names; copies of a file are matched without it.
+JOB_ID = "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
-def archive_count(pages: DataFrame) -> int:
-    """How many files of about ``ARCHIVE_BYTES`` the pages need."""
-    return 1 + (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // ARCHIVE_BYTES
+def write_archives(pages: DataFrame, folder: str, date: str) -> None:
+    """Write ``page_id``, ``url`` and ``html`` as uncompressed WARC files, one for each partition of ``pages``.
 
-
-def archive_of(page_id: Column, n_archives: int) -> Column:
-    """The number of the file that a page is written to."""
-    return F.pmod(F.xxhash64(page_id), F.lit(n_archives)).cast("int")
-
-
-def write_archives(pages: DataFrame, folder: str, n_archives: int, date: str) -> None:
-    """Write ``page_id``, ``url`` and ``html`` as uncompressed WARC files, one in each folder ``archive=<n>``.
-
-    Records stand in the order of their ids and carry ``date``. A null text is
-    an empty record, a null address has no target line, and white space in an
-    address is escaped.
+    Records carry ``date``. A null text is an empty record, a null address has
+    no target line, and white space in an address is escaped.
     """
     body = F.coalesce("html", F.lit(""))
     address = F.regexp_replace("url", r"\s", "%20")
@@ -40,9 +30,7 @@ def write_archives(pages: DataFrame, folder: str, n_archives: int, date: str) ->
         F.coalesce(F.concat(F.lit("WARC-Target-URI: "), address, F.lit("\r\n")), F.lit("")),
         F.lit("Content-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
         F.lit(RECORD_END), body)
-    (pages.select("page_id", archive_of(F.col("page_id"), n_archives).alias("archive"), record.alias("record"))
-     .repartition("archive").sortWithinPartitions("archive", "page_id", "record").drop("page_id")
-     .write.option("lineSep", RECORD_END).partitionBy("archive").text(folder))
+    pages.select(record).write.option("lineSep", RECORD_END).text(folder)
 
 
 def record_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +38,17 @@ def record_index(spark: SparkSession, folder: str) -> DataFrame:
 
     Records are told apart by their version lines, whatever lengths they
     state, so damaged files can be read too. A page that quotes a version line
-    has an entry for each part.
+    has an entry for each part. ``archive`` is the name of the file.
     """
-    file = F.col("_metadata.file_path")
     lines = (spark.read.schema("value string").option("lineSep", VERSION_LINE).text(folder)
-             .select(F.regexp_extract(file, r"archive=(\d+)/", 1).cast("int").alias("archive"), "value",
-                     file.alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                     F.monotonically_increasing_id().alias("line")))
+             .select("value", F.regexp_replace("_metadata.file_name", JOB_ID, "").alias("archive"),
+                     F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")))
     header = F.substring_index("value", RECORD_END, 1)
-    found = lines.select("archive", "file", "split", "line", F.octet_length("value").cast("bigint").alias("n_bytes"),
+    found = lines.select("archive", "split", "line", F.octet_length("value").cast("bigint").alias("n_bytes"),
                          F.regexp_extract(header, r"WARC-Record-ID: <([^>\r\n]*)>", 1).alias("record_id"),
                          F.regexp_extract(header, r"WARC-Target-URI: ([^\r\n]*)", 1).alias("url"),
                          F.sha2(F.col("value").cast("binary"), 256).alias("sha256"))
-    before = (Window.partitionBy("archive").orderBy("file", "split", "line")
+    before = (Window.partitionBy("archive").orderBy("split", "line")
               .rowsBetween(Window.unboundedPreceding, -1))
     passed = F.coalesce(F.sum(F.col("n_bytes") + len(VERSION_LINE)).over(before), F.lit(0))
     # What stands before the first version line is empty in a sound file.

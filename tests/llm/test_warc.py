@@ -17,9 +17,9 @@ PAGES = [(i, f"http://a.example/{i}", f"<p>page {i}</p>\r\n\r\n" * (i % 50)) for
     (1003, "v", "before WARC/1.0\r\nafter"), (None, "w", "no id")]
 
 
-def _files(folder) -> dict[int, tuple[str, bytes]]:
-    paths = glob.glob(f"{folder}/archive=*/part-*")
-    return {int(re.search(r"archive=(\d+)", p)[1]): (p, open(p, "rb").read()) for p in paths}
+def _files(folder) -> dict[str, tuple[str, bytes]]:
+    paths = glob.glob(f"{folder}/part-*")
+    return {re.sub(r"(part-\d+)-.*(-c\d+)", r"\1\2", os.path.basename(p)): (p, open(p, "rb").read()) for p in paths}
 
 
 def _records(data: bytes) -> list[tuple[int, bytes, bytes]]:
@@ -35,7 +35,7 @@ def _records(data: bytes) -> list[tuple[int, bytes, bytes]]:
 
 
 def test_files_hold_all_pages_at_the_indexed_offsets(spark, tmp_path):
-    write_archives(spark.createDataFrame(PAGES, SCHEMA), f"{tmp_path}/a", 3, DATE)
+    write_archives(spark.createDataFrame(PAGES, SCHEMA).repartition(3, "page_id"), f"{tmp_path}/a", DATE)
     files = _files(f"{tmp_path}/a")
     records = {(n, at): content for n, (_, data) in files.items() for at, _, content in _records(data)}
     assert sorted(records.values()) == sorted((html or "").encode() for _, _, html in PAGES)
@@ -52,9 +52,9 @@ def test_files_hold_all_pages_at_the_indexed_offsets(spark, tmp_path):
 
 
 def test_audit_finds_changed_and_lost_bytes(spark, tmp_path):
-    pages = spark.createDataFrame(PAGES, SCHEMA)
+    pages = spark.createDataFrame(PAGES, SCHEMA).repartition(3, "page_id")
     for name in "ab":
-        write_archives(pages, f"{tmp_path}/{name}", 3, DATE)
+        write_archives(pages, f"{tmp_path}/{name}", DATE)
     assert audit_archives(spark, f"{tmp_path}/a", f"{tmp_path}/b").count() == 0
     expected = set()
     for n, (path, data) in _files(f"{tmp_path}/b").items():
@@ -63,7 +63,7 @@ def test_audit_finds_changed_and_lost_bytes(spark, tmp_path):
         damaged = bytearray(data)
         damaged[at + len(head) + 6] ^= 1
         expected.add((n, at, "changed"))
-        if n == 1:
+        if n.startswith("part-00001"):
             last = _records(data)[-1][0]
             del damaged[last:]
             expected.add((n, last, "missing"))
@@ -78,5 +78,5 @@ def test_audit_finds_changed_and_lost_bytes(spark, tmp_path):
 
 def test_empty_archives(spark, tmp_path):
     for name in "ab":
-        write_archives(spark.createDataFrame([], SCHEMA), f"{tmp_path}/{name}", 1, DATE)
+        write_archives(spark.createDataFrame([], SCHEMA), f"{tmp_path}/{name}", DATE)
     assert audit_archives(spark, f"{tmp_path}/a", f"{tmp_path}/b").count() == 0
