@@ -105,8 +105,22 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _passing_tables.remove(made)
         for path in made:
-            hpath, fs = _hadoop_path(spark, path)
-            fs.delete(hpath, True)
+            _remove(spark, path)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder below the checkpoint root that is removed when this block ends."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
