@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skirmish.llm.warc import record_index
 from skirmish.session import materialize
 
 RANGE_BITS = 4
@@ -72,14 +71,16 @@ def damaged_records(original: DataFrame, replica: DataFrame, order: str, files:
                             .when(F.col("digest").isNull(), "extra").otherwise("changed").alias("state"))
 
 
-def audit_archives(spark: SparkSession, original: str, replica: str) -> DataFrame:
-    """Which records of the WARC files below ``replica`` are not as below ``original``.
+def audit_archives(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """Which records of a replica's WARC files are not as in the original.
 
+    Both sides are stored results of ``warc.record_index``. An index kept from
+    the day of writing is enough; the original files need not be read again.
     Returns ``archive``, ``offset``, ``state``, and the ``record_id`` and
     ``url`` of the page to fetch again (null for extra records). The files are
     compared byte by byte in place, so a byte too many moves, and thereby
     damages, all that follows it in its file.
     """
-    ours, theirs = (materialize(record_index(spark, folder), "records") for folder in (original, replica))
-    found = damaged_records(ours, theirs, "offset", ["archive"], OFFSET_BITS).withColumnRenamed("record", "offset")
-    return found.join(ours, ["archive", "offset"], "left").select("archive", "offset", "state", "record_id", "url")
+    found = damaged_records(original, replica, "offset", ["archive"], OFFSET_BITS)
+    return (found.withColumnRenamed("record", "offset").join(original, ["archive", "offset"], "left")
+            .select("archive", "offset", "state", "record_id", "url"))

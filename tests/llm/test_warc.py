@@ -34,6 +34,10 @@ def _records(data: bytes) -> list[tuple[int, bytes, bytes]]:
     return out
 
 
+def _audit(spark, folder):
+    return audit_archives(*(record_index(spark, f"{folder}/{name}") for name in "ab"))
+
+
 def test_files_hold_all_pages_at_the_indexed_offsets(spark, tmp_path):
     write_archives(spark.createDataFrame(PAGES, SCHEMA).repartition(3, "page_id"), f"{tmp_path}/a", DATE)
     files = _files(f"{tmp_path}/a")
@@ -55,7 +59,7 @@ def test_audit_finds_changed_and_lost_bytes(spark, tmp_path):
     pages = spark.createDataFrame(PAGES, SCHEMA).repartition(3, "page_id")
     for name in "ab":
         write_archives(pages, f"{tmp_path}/{name}", DATE)
-    assert audit_archives(spark, f"{tmp_path}/a", f"{tmp_path}/b").count() == 0
+    assert _audit(spark, tmp_path).count() == 0
     expected = set()
     for n, (path, data) in _files(f"{tmp_path}/b").items():
         records = [r for r in _records(data) if b"quoted" not in r[2] and r[2]]
@@ -71,7 +75,7 @@ def test_audit_finds_changed_and_lost_bytes(spark, tmp_path):
             file.write(damaged)
         # The file system's own checksum would refuse the damaged file.
         os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
-    found = audit_archives(spark, f"{tmp_path}/a", f"{tmp_path}/b").collect()
+    found = _audit(spark, tmp_path).collect()
     assert {(r.archive, r.offset, r.state) for r in found} == expected
     assert all(r.record_id.startswith("urn:page:") for r in found)
 
@@ -79,4 +83,4 @@ def test_audit_finds_changed_and_lost_bytes(spark, tmp_path):
 def test_empty_archives(spark, tmp_path):
     for name in "ab":
         write_archives(spark.createDataFrame([], SCHEMA), f"{tmp_path}/{name}", DATE)
-    assert audit_archives(spark, f"{tmp_path}/a", f"{tmp_path}/b").count() == 0
+    assert _audit(spark, tmp_path).count() == 0
