@@ -161,7 +161,8 @@ def rejects(rules: list[tuple[Condition, ...]]) -> Column:
     return decision
 
 
-FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
+MIN_WORDS = 50
+FAILED = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"
 
 
 def fitted_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Column:

@@ -55,11 +55,13 @@ def _expanded(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - np.r_[0, np.cumsum(sizes)[:-1]], sizes) if len(sizes) else first
 
 
-def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
+def shortened_texts(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
     """The documents that lose something: ``key``, ``n_removed``, ``n_spans``, ``kept_text`` (binary).
 
     Every byte covered by a ``length``-byte string that starts anywhere else
-    too is removed. ``key`` is the document's ``document_key``.
+    too is removed. With ``keep_first`` one place of each string, the first in
+    an order of all documents, keeps it; rows equal in id and text then count
+    as one document. ``key`` is the document's ``document_key``.
     """
     if length < PERIOD + 16:
         raise ValueError(f"length must be at least {PERIOD + 16}")
@@ -86,7 +88,7 @@ def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
         """The texts with repeated names, and the ranges of their strings that need comparing."""
         copied = {i: f for i, f in zip(notes["doc_id"].to_pylist(), notes["first"].to_pylist()) if f is not None}
         ids = table["key"].to_pylist()
-        kept, ranges, least = [], [], []
+        kept, ranges, least, seen = [], [], [], set()
         if len(ids):
             at, doc, keys = _sampled(table, length)
             _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
@@ -97,7 +99,8 @@ def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
             last = np.minimum(at + 1, bounds[doc + 1] - length + 1) - bounds[doc]
             cuts = np.searchsorted(doc, np.arange(len(ids) + 1))
             for i in range(len(ids)):
-                if cuts[i] < cuts[i + 1] and copied.get(ids[i], True):
+                if cuts[i] < cuts[i + 1] and copied.get(ids[i], True) and ids[i] not in seen:
+                    seen.add(ids[i])
                     runs = _joined_runs(first[cuts[i]:cuts[i + 1]], last[cuts[i]:cuts[i + 1]])
                     kept.append(i)
                     ranges.append(np.stack(runs).astype(np.int64).tobytes())
@@ -134,16 +137,23 @@ def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
     def remove(table: pa.Table, shared: np.ndarray, _: pa.Table) -> pa.Table:
         out = []
         if table.num_rows:
+            table = table.sort_by("key")
             data, bounds = texts_of(table)
             at, keys = compared(table)
-            _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-            at = at[shared[which] | (counts[which] > 1)]
+            _, places, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            start, hit = at, shared[which] | (counts[which] > 1)
+            if keep_first:
+                # A string that overlaps its own first place leaves that place whole.
+                hit = shared[which] | (places[which] < np.arange(len(at)))
+                start = np.where(shared[which], at, np.maximum(at, at[places[which]] + length))
+            at, start = at[hit], start[hit]
             cuts = np.searchsorted(at, bounds)
             for i, copied in enumerate(table["copied"].to_pylist()):
                 size = int(bounds[i + 1] - bounds[i])
-                own = at[cuts[i]:cuts[i + 1]]
-                first, last = _joined_runs(own, own + length)
-                if copied or not len(first):
+                own = slice(cuts[i], cuts[i + 1])
+                order = np.argsort(start[own], kind="stable")
+                first, last = _joined_runs(start[own][order], at[own][order] + length)
+                if copied and not keep_first or not len(first):
                     continue
                 text, edges = data[bounds[i]:bounds[i + 1]].tobytes(), [0]
                 for a, b in zip((first - bounds[i]).tolist(), (last - bounds[i]).tolist()):
@@ -157,8 +167,8 @@ def shortened_texts(docs: DataFrame, length: int = 200) -> DataFrame:
                          "kept_text": pa.array(columns[3], pa.binary())})
 
     removed = shared_strings(gathered, strings, remove, "key bigint, n_removed bigint, n_spans bigint, "
-                             "kept_text binary", n_keys=total // 5)
-    return removed.unionByName(copies.select(
+                             "kept_text binary", n_keys=total // 5, earlier=keep_first)
+    return removed.unionByName(copies.where(~F.col("first") if keep_first else F.lit(True)).select(
         F.col("doc_id").alias("key"), F.col("size").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"),
         F.lit("").cast("binary").alias("kept_text")))
 
@@ -187,16 +197,23 @@ def _whole_characters(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
 
 
-def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = False,
+                             min_words: int = 0) -> DataFrame:
     """``docs`` with the strings that ``string_digest`` counts cut out of ``text``.
 
     Characters that a cut leaves incomplete go too. A column ``n_chars`` is
-    brought up to date.
+    brought up to date. With ``keep_first`` one place of each string keeps it.
+    Documents that a cut leaves with fewer than ``min_words`` words are
+    dropped; those without a cut stay, however short, empty or null.
     """
     keyed = docs.select(document_key(docs["doc_id"], docs["text"]).alias("key"), F.struct("*").alias("document"))
-    text = F.when(F.col("n_removed").isNull(), F.col("document.text")).otherwise(_whole_characters("kept_text"))
-    joined = keyed.join(shortened_texts(docs, length), "key", "left").select("document", "n_removed", text.alias("new"))
-    changed = {"text": F.col("new"), "n_chars": F.when(F.col("n_removed").isNull(), F.col("document.n_chars"))
+    uncut = F.col("n_removed").isNull()
+    text = F.when(uncut, F.col("document.text")).otherwise(_whole_characters("kept_text"))
+    joined = keyed.join(shortened_texts(docs, length, keep_first), "key", "left").select(
+        "document", "n_removed", text.alias("new"))
+    if min_words:
+        joined = joined.where(uncut | (F.regexp_count("new", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words))
+    changed = {"text": F.col("new"), "n_chars": F.when(uncut, F.col("document.n_chars"))
                .otherwise(F.char_length("new"))} if "n_chars" in docs.columns else {"text": F.col("new")}
     return joined.select(*[changed.get(c, F.col(f"document.`{c}`")).cast(docs.schema[c].dataType).alias(c)
                            for c in docs.columns])

@@ -10,6 +10,7 @@ import pytest
 from skirmish.llm import shared_keys
 from skirmish.llm.substring_dedup import passage_digest
 from skirmish.llm.suffix_dedup import COVER, PERIOD, string_digest, without_repeated_strings
+from skirmish.llm.text import document_key
 
 
 def texts() -> list[tuple[int, str | None, str]]:
@@ -79,6 +80,41 @@ def test_repeated_strings_match_brute_force(spark, block_bytes):
     assert got == expected
 
 
+def test_one_place_of_each_string_stays(spark, block_bytes):
+    rows = texts()
+    docs = frame(spark, rows + rows[:9])
+    kept = {r.doc_id: r.text for r in without_repeated_strings(docs, keep_first=True).collect()}
+    passage = max((t for _, t, _ in rows if t and len(t) > 250), key=lambda t: sum(t in (u or "") for _, u, _ in rows))
+    assert sum(passage in (t or "") for _, t, _ in rows) > 10
+    assert sum(passage in (t or "") for t in kept.values()) == 1
+    if block_bytes < 4_000_000:
+        return
+    # In one block the order of the documents is that of their keys.
+    keyed = frame(spark, rows)
+    keys = keyed.select(document_key(keyed["doc_id"], keyed["text"]).alias("key"), "doc_id")
+    ids = [r.doc_id for r in keys.orderBy("key").collect()]
+    by_id, first = {i: t for i, t, _ in rows}, {}
+    for i in ids:
+        data = (by_id[i] or "").encode()
+        gone = bytearray(len(data))
+        for k in range(len(data) - 199):
+            doc, at = first.setdefault(data[k:k + 200], (i, k))
+            if (doc, at) != (i, k):
+                start = max(k, at + 200) if doc == i else k
+                gone[start:k + 200] = b"\1" * (k + 200 - start)
+        left = bytes(b for b, g in zip(data, gone) if not g).decode("utf-8", "ignore")
+        assert kept[i] == (left if by_id[i] is not None else None)
+
+
+def test_texts_cut_short_are_dropped(spark):
+    """Made-up texts that share one string; the short one without a cut stays."""
+    shared = "many words " * 30
+    docs = spark.createDataFrame([(1, "own " * 9 + shared), (2, "few " * 8 + shared), (3, "short"),
+                                  (4, None), (5, shared)], "doc_id bigint, text string")
+    got = without_repeated_strings(docs, min_words=9)
+    assert {r.doc_id for r in got.collect()} == {1, 3, 4}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert passage_digest(empty).count() == string_digest(empty).count() == 0
