@@ -41,8 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes or more that occur elsewhere out of the texts."""
-    return suffix_dedup.without_repeated_strings(_keyed(docs).select("document.*"))
+    """Leave strings of 200 bytes or more in one place only, and drop documents that this makes too short."""
+    return suffix_dedup.without_repeated_strings(_keyed(docs).select("document.*"), keep_first=True,
+                                                 min_words=quality_rules.MIN_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
