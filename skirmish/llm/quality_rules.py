@@ -173,7 +173,8 @@ def fitted_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELL
     """
     known = materialize(labels.where("quality is not null").select("doc_id", "quality")
                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows), "labels")
-    labelled = docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi")
+    # Written first: Spark would otherwise work out the statistics of all documents to filter them before the join.
+    labelled = materialize(docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi"), "labels")
     rows = (text_statistics(labelled).where(f"not ({FAILED})").join(known, "doc_id")
             .select(*[F.expr(e).cast("double").alias(k) for k, e in FEATURES.items()],
                     (F.col("quality") == 0).cast("int").alias("bad"), "doc_id")
