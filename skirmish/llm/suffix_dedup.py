@@ -197,6 +197,10 @@ def _whole_characters(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
 
 
+# So marked, it runs once for a row, even where its result is both filtered and returned.
+_whole_characters = _whole_characters.asNondeterministic()
+
+
 def without_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool = False,
                              min_words: int = 0) -> DataFrame:
     """``docs`` with the strings that ``string_digest`` counts cut out of ``text``.
