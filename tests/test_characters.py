@@ -7,10 +7,13 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from skirmish import jobs
 from skirmish.functions.names import name_key_text
+from skirmish.operators import characters
 from skirmish.operators.characters import companions, similar_characters
 from skirmish.operators.turns import order_moves
 
@@ -55,6 +58,21 @@ def test_similar_names(spark):
     assert similar_characters(roster.limit(0)).count() == 0
 
 
+def test_many_names_with_the_same_pieces(spark, monkeypatch):
+    """Made-up names of a few words each: all similar pairs are found, and no comparison takes in all names at once."""
+    monkeypatch.setattr(characters, "BLOCK", 20)
+    rng = random.Random(8)
+    names = {" ".join(rng.choices(["salt", "gate", "lantern", "keeper", "seven"], k=rng.randint(3, 12))) for _ in range(150)}
+    rows = [(n, name) for n, name in enumerate(sorted(names))]
+    roster = spark.createDataFrame([(e, "character", n) for e, n in rows], "encounter_id long, kind string, name string")
+    assert {tuple(r) for r in similar_characters(roster).collect()} == expected_groups(rows)
+    monkeypatch.setattr(characters, "_similar_in_block", lambda key, table: pa.table(
+        {"item": [str(table.num_rows)], "other": [""]}))
+    most = max(int(r["item"]) for r in characters.similar_names(
+        roster.select(F.col("name").alias("name_key"))).where("item <> ''").collect())
+    assert most < 100
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_names_and_careers_of_stored_encounters(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
