@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 from pyspark.sql import Row
 
 from skirmish.streaming import hitpoints, turns
@@ -31,6 +33,9 @@ class _List(_Value):
 
     put = _Value.update
 
+    def appendList(self, values):
+        self.value = [*self.value, *values]
+
 
 class _Keyed:
     """Runs a stateful processor for one key, as the streaming engine does."""
@@ -144,6 +149,22 @@ def test_a_late_enrolment_corrects_the_later_turns():
     assert _turns(state, _request(5, "withdraw", 7)) == [(6, 2, 1, 9)]
 
 
+def test_a_long_encounter_takes_little_memory():
+    """Each pending turn request costs far less than a row, and reaches the state store in parts."""
+    state, n, longest = _encounter(), 50_000, []
+    _turns(state, _request(1, "enrol", 7, 5), _request(2, "enrol", 8, 9))
+    pending = state.variables["pending"]
+    pending.put = lambda values: longest.append(len(values))
+    pending.appendList = pending.put
+    tracemalloc.start()
+    rows = (Row(**_request(rid, "advance")) for rid in range(n + 2, 2, -1))
+    turns_taken = sum(r.acting for r in state.processor.handleInputRows(state.key, rows, state))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert turns_taken == n and sum(longest) == n + 2 and max(longest) <= turns.STORED_AT_ONCE
+    assert peak < 150 * n
+
+
 def test_ended_encounters_are_forgotten():
     state = _encounter()
     _turns(state, _request(1, "enrol", 7, 5), _request(2, "enrol", 8, 5), _request(3, "delete", 9), _request(4, "advance"))
