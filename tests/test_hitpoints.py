@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,3 +80,15 @@ def test_nearest_value_against_brute_force(spark, after, chunk_bits):
         for i, (rid, _) in enumerate(seq):
             others = seq[i + 1:] if after else list(reversed(seq[:i]))
             assert got[(k, rid)] == next((x for _, x in others if x is not None), None)
+
+
+def test_copies_are_dropped_in_order(spark):
+    """Repeated changes count once, and no hash table has to hold all changes of a partition."""
+    changes = spark.createDataFrame([(1, 6, 2, 10), (1, 5, -3, 10), (1, 5, -3, 10), (2, 5, -30, 10), (1, 6, 2, 10)],
+                                    "stay long, request_id long, delta long, start long")
+    applied = floored_running_values(changes, ["stay"], "request_id", "delta", "start", distinct=True)
+    assert sorted(tuple(r) for r in applied.select("stay", "request_id", "previous", "value").collect()) == [
+        (1, 5, 10, 7), (1, 6, 7, 9), (2, 5, 10, 0)]
+    plan = applied._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
+    assert grouped and not any("request_id" in keys for keys in grouped)
