@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from skirmish.operators import membership as mb
+from skirmish.plans.model import EncounterModel
 from skirmish.schemas import DELETE_REQUESTS, ENROL_REQUESTS, WITHDRAW_REQUESTS
 
 T0 = dt.datetime(2026, 1, 1)
@@ -57,3 +58,22 @@ def test_reject_reasons_and_stays(spark):
     }
     assert stays == [("character", 1, 10, 20), ("character", 1, 90, None),
                      ("creature", 3, 60, None)]
+
+
+def test_logs_and_sheets_are_read_once(spark, small_dir, monkeypatch):
+    """The replay and the known entities have several branches, which read written tables."""
+    plans, write = [], mb.materialize
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def written(df, name):
+        plans.append(plan(df))
+        return write(df, name)
+
+    monkeypatch.setattr(mb, "materialize", written)
+    m = EncounterModel(spark, small_dir)
+    i = m.inputs
+    plans.append(plan(mb.replay_membership(m.known, i.enrol_requests, i.withdraw_requests, i.delete_requests)))
+    assert "".join(plans).count("withdraw_requests.parquet") == 1
+    assert "Window" not in plan(m.roster)
