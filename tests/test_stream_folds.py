@@ -120,6 +120,21 @@ def test_timers_settle_open_stays_and_forget_closed_ones():
     assert not closed.stored()
 
 
+def test_a_stay_takes_few_exchanges_with_the_state_store():
+    """One value per stay, and a timer only for closed stays and for many pending changes."""
+    few, many, closed = _stay(), _stay(), _stay()
+    _hitpoints(few, _change(10, -4), _change(11, 1))
+    _hitpoints(closed, _change(10, -4, end=15))
+    _hitpoints(many, *[_change(rid, 1) for rid in range(10, 11 + hitpoints.FEW_PENDING)])
+    assert [list(s.variables) for s in (few, many, closed)] == [["settled"]] * 3
+    assert [len(s.timers) for s in (few, many, closed)] == [0, 1, 1]
+    pending = len(many.variables["settled"].value[-1])
+    many.advance(200 * HOUR_US // 1000)
+    assert pending and not many.variables["settled"].value[-1]
+    assert _hitpoints(many, _change(300, -5)) == [(300, 11 + hitpoints.FEW_PENDING, 6 + hitpoints.FEW_PENDING,
+                                                   2 + hitpoints.FEW_PENDING)]
+
+
 def _request(rid, op, entity=None, initiative=None):
     return dict(
         request_id=rid, ts_us=rid * HOUR_US, op=op, kind="creature" if entity else None, entity_id=entity,
