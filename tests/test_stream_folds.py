@@ -135,6 +135,25 @@ def test_a_stay_takes_few_exchanges_with_the_state_store():
                                                    2 + hitpoints.FEW_PENDING)]
 
 
+def test_stays_share_a_state_value_and_a_timer():
+    """Made-up changes of two participants; the second has left at hour 15."""
+    state = _Keyed(hitpoints.SharedHitpoints(), (1,))
+
+    def send(*changes):
+        texts = [f"1,{entity},1,{rid},{rid * HOUR_US},{delta},10,{end},a, b" for entity, rid, delta, end in changes]
+        rows = state.send(*[{"group": 1, "change": text} for text in texts])
+        assert {r["kind"] for r in rows} == {"a, b"}
+        return [(r["entity_id"], r["request_id"], r["previous"], r["hitpoints"]) for r in rows]
+
+    assert send((7, 10, -4, ""), (8, 11, -12, 15 * HOUR_US), (7, 12, 1, "")) == [
+        (7, 10, 10, 6), (7, 12, 6, 7), (8, 11, 10, 0)]
+    assert list(state.variables) == ["group"] and len(state.timers) == 1
+    both = len(state.variables["group"].value[0])
+    state.advance(16 * HOUR_US // 1000)
+    assert len(state.variables["group"].value[0]) < both and not state.timers
+    assert send((7, 20, -1, "")) == [(7, 20, 7, 6)]
+
+
 def _request(rid, op, entity=None, initiative=None):
     return dict(
         request_id=rid, ts_us=rid * HOUR_US, op=op, kind="creature" if entity else None, entity_id=entity,
