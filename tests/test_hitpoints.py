@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 import brute
-from skirmish.plans.scan import floored_running_values, nearest_value, running_sums
+from skirmish.plans.model import EncounterModel
+from skirmish.plans.scan import floored_final_values, floored_running_values, nearest_value, running_sums
 from pyspark.sql import functions as F
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("rid", T.LongType()),
@@ -92,3 +93,23 @@ def test_copies_are_dropped_in_order(spark):
     plan = applied._jdf.queryExecution().executedPlan().toString()
     grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
     assert grouped and not any("request_id" in keys for keys in grouped)
+
+
+@pytest.mark.parametrize("chunk_bits", [0, 3, 40])
+def test_final_values_equal_the_last_running_ones(spark, chunk_bits):
+    import random
+    rng = random.Random(5)
+    stays = {k: (rng.randint(-20, 40), [rng.randint(-30, 30) for _ in range(rng.randint(1, 30))]) for k in range(40)}
+    rows = [(k, i, d, start) for k, (start, deltas) in stays.items() for i, d in enumerate(deltas)]
+    df = spark.createDataFrame(rows + rows[::3], SCHEMA)
+    out = floored_final_values(df, ["k"], "rid", "delta", "start", last=["delta"], chunk_bits=chunk_bits)
+    assert sorted(tuple(r) for r in out.select("k", "value", "changes", "rid", "delta").collect()) == [
+        (k, brute.floored(start, deltas)[-1], len(deltas), len(deltas) - 1, deltas[-1])
+        for k, (start, deltas) in stays.items()]
+
+
+def test_boards_need_no_history(spark, small_dir):
+    """Current hit points come from the changes alone; the value after every change is not written."""
+    model = EncounterModel(spark, small_dir)
+    assert model.board.count() > 0
+    assert "history" not in vars(model)
