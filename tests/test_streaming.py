@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import shutil
 import tempfile
 from datetime import timedelta
@@ -118,8 +119,9 @@ def test_hitpoints_and_alerts_equal_batch(spark, parts, odd_dir):
     assert spark_rows(final) == spark_rows(jobs.final_hitpoints(spark, odd_dir))
     assert spark_rows(sh.read_alerts(spark, f"{run}/alerts")) == \
         spark_rows(jobs.knockouts(spark, odd_dir))
-    stored = {tuple(r.key) for r in spark.read.format("statestore").option("stateVarName", "settled")
-              .load(f"{run}/checkpoint").select("key").collect()}
+    groups = (spark.read.format("statestore").option("stateVarName", "group").load(f"{run}/checkpoint")
+              .select("value.stays").collect())
+    stored = {stay for group in groups for stay in pickle.loads(bytes(group.stays))}
     newest = m.inputs.hp_changes.agg({"ts": "max"}).first()[0]
     ended = {tuple(r) for r in m.stays.where(F.col("withdraw_ts") < newest - timedelta(days=2, hours=1)).select(
         *KEY, "enrol_request_id").collect()}
